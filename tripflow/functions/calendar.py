@@ -74,3 +74,20 @@ def weekday_rush_hour(ts: Column | str, mode: str = "calendar") -> Column:
     t = _col(ts)
     rush = ~is_weekend(t, mode) & F.hour(t).isin(*config.RUSH_HOURS)
     return F.when(rush, "Rush Hour").otherwise("Normal")
+
+
+def event_time(ts: Column | str) -> Column:
+    """A zone-less local time as a ``timestamp`` instant (the wall clock read
+    as UTC), for streaming watermarks, which need a zoned type.  Independent
+    of the session time zone."""
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                             _col(ts))
+    return F.timestamp_micros(micros)
+
+
+def local_time(instant: Column | str) -> Column:
+    """The inverse of ``event_time``: back to a zone-less local time."""
+    epoch = F.timestamp_micros(F.lit(0))
+    micros = F.timestamp_diff("MICROSECOND", epoch, _col(instant))
+    return F.timestamp_add("MICROSECOND", micros,
+                          F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
