@@ -14,8 +14,8 @@ from pyspark.sql import Column, functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # An optionally signed whole number.
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-# yyyy-MM-dd HH:mm:ss
-DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+# yyyy-MM-dd HH:mm:ss, hours 00-23, minutes and seconds 00-59
+DATETIME_PATTERN = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$")
 # M/d/yyyy H:mm, no zero padding required
 HOUR_KEY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
 

@@ -16,9 +16,11 @@ from tripflow.schemas import CSV_TRIP_COLUMNS
 HEADER = ",".join(CSV_TRIP_COLUMNS)
 BOM = "\ufeff"
 
-# One field per match: a double-quoted run (commas inside allowed) or any run
-# without commas, each preceded by the line start or a comma.
-FIELD_PATTERN = r'(?:^|,)("[^"]*"|[^,]*)'
+# One field per match over the line with a comma put in front: a comma, then
+# either a double-quoted run (commas inside allowed, any text after the closing
+# quote kept) or a run without commas.  Every match starts with a comma, so no
+# match is empty and every engine splits the same way.
+FIELD_PATTERN = r',("[^"]*"[^,]*|[^,]*)'
 
 INT_FIELDS = {"vendor_id": "int", "passenger_count": "int", "trip_duration": "bigint"}
 DECIMAL_FIELDS = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
@@ -54,8 +56,8 @@ def prepared_value(value: Column | str = "value") -> Column:
 def quoted_fields(line: Column) -> Column:
     """Quote-aware split; quotes around a field are removed and every field is
     trimmed of spaces."""
-    raw = F.regexp_extract_all(line, F.lit(FIELD_PATTERN), 1)
-    return F.transform(raw, lambda f: F.trim(F.regexp_replace(f, r'^"(.*)"$', "$1")))
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    return F.transform(raw, lambda f: F.trim(F.regexp_replace(f, r'(?s)^"(.*)"$', "$1")))
 
 
 def _typed(name: str, raw: Column) -> tuple[Column, Column]:

@@ -35,3 +35,23 @@ def split_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train before the cutoff date, test from it on."""
     return derive.with_split(common.kept_trips(spark, tables_dir)).select(
         "id", "pickup_datetime", "split")
+
+
+# Reference SQL (DuckDB) stating what each job above returns.
+
+TRIP_CALENDAR_SQL = f"""WITH {common.KEPT_TRIPS_SQL}
+SELECT id, pickup_datetime, {common.calendar_sql('pickup_datetime')} FROM kept"""
+
+TRIP_CALENDAR_LEGACY_SQL = f"""WITH {common.KEPT_TRIPS_SQL}
+SELECT id, pickup_datetime, {common.calendar_sql('pickup_datetime', 'legacy')} FROM kept"""
+
+TRIP_DISTANCE_SQL = f"""WITH {common.KEPT_TRIPS_SQL}
+SELECT id, {common.GREAT_CIRCLE_KM_SQL} AS great_circle_km,
+       ln({common.GREAT_CIRCLE_KM_SQL}) AS log_great_circle, ln(trip_duration) AS log_duration
+FROM kept"""
+
+SPLIT_BY_DAY_SQL = f"""WITH {common.KEPT_TRIPS_SQL}
+SELECT id, pickup_datetime,
+       CASE WHEN CAST(pickup_datetime AS DATE) < DATE '2025-06-24' THEN 'train' ELSE 'test' END
+         AS split
+FROM kept"""

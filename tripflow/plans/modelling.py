@@ -263,3 +263,74 @@ def legacy_linear_report(spark: SparkSession, tables_dir: str,
         return _report(spark, study, "Linear Regression", pred, out_dir)
     finally:
         study.close()
+
+
+# Reference SQL (DuckDB) stating what the deterministic jobs above return.
+
+_FEATURE_BASE = f"""WITH {common.KEPT_TRIPS_SQL}, {common.KEPT_NUMBERED_SQL}, {common.TYPED_WEATHER_SQL},
+{common.WEATHER_LOOKUP_SQL}"""
+
+
+def _feature_select(mode: str) -> str:
+    t = "k.pickup_datetime"
+    if mode == "calendar":
+        dow, wk, rush = f"dayname({t})", common.WEEKEND_SQL, common.RUSH_HOUR_SQL
+    else:
+        dow, wk, rush = common.LEGACY_WEEKDAY_SQL, common.LEGACY_WEEKEND_SQL, common.LEGACY_RUSH_HOUR_SQL
+    return f"""k.id, k.passenger_count, k.pickup_longitude, k.pickup_latitude, k.dropoff_longitude,
+       k.dropoff_latitude, k.trip_duration, l.temperature, l.pressure, l.precipitation,
+       CAST(day({t}) AS INTEGER) AS day_of_month, {dow.format(t=t)} AS day_of_week,
+       {common.PART_OF_DAY_SQL.format(t=t)} AS part_of_day, {wk.format(t=t)} AS weekend_or_weekday,
+       {rush.format(t=t)} AS weekday_rush_hour, ln({common.GREAT_CIRCLE_KM_SQL}) AS log_great_circle"""
+
+
+_FEATURE_FROM = "FROM kept_n k LEFT JOIN lookup l ON l.hour = date_trunc('hour', k.pickup_datetime)"
+
+TRIP_FEATURES_SQL = f"{_FEATURE_BASE} SELECT {_feature_select('calendar')} {_FEATURE_FROM}"
+
+TRIP_FEATURES_LEGACY_SQL = f"{_FEATURE_BASE} SELECT {_feature_select('legacy')} {_FEATURE_FROM}"
+
+# Model rows, their category index over the training rows, and the slots.
+_MODEL_CTES = f"""{_FEATURE_BASE},
+model_rows AS (
+    SELECT k.rn, {_feature_select('calendar')},
+           CASE WHEN CAST(k.pickup_datetime AS DATE) < DATE '2025-06-24' THEN 'train' ELSE 'test' END
+             AS split
+    {_FEATURE_FROM}
+    WHERE k.passenger_count IS NOT NULL AND l.temperature IS NOT NULL AND l.pressure IS NOT NULL
+      AND l.precipitation IS NOT NULL),
+vals AS (SELECT rn, split, 'day_of_week' AS feature, 0 AS f_order, day_of_week AS value FROM model_rows
+         UNION ALL SELECT rn, split, 'part_of_day', 1, part_of_day FROM model_rows
+         UNION ALL SELECT rn, split, 'weekend_or_weekday', 2, weekend_or_weekday FROM model_rows
+         UNION ALL SELECT rn, split, 'weekday_rush_hour', 3, weekday_rush_hour FROM model_rows),
+counts AS (SELECT feature, f_order, value, count(*) AS n FROM vals WHERE split = 'train'
+           GROUP BY feature, f_order, value),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) - 1 AS idx,
+                  count(*) OVER (PARTITION BY feature) AS nv
+           FROM counts),
+offsets AS (SELECT feature, coalesce(sum(nv - 1) OVER (ORDER BY f_order ROWS BETWEEN UNBOUNDED PRECEDING
+                                                         AND 1 PRECEDING), 0) AS off
+            FROM (SELECT DISTINCT feature, f_order, nv FROM ranked) f),
+idx AS (SELECT r.feature, r.value, CAST(r.n AS BIGINT) AS n_train, CAST(r.idx AS INTEGER) AS "index",
+               CAST(CASE WHEN r.idx < r.nv - 1 THEN 8 + o.off + r.idx END AS INTEGER) AS slot
+        FROM ranked r JOIN offsets o USING (feature)),
+seen AS (SELECT v.rn FROM vals v JOIN idx i ON i.feature = v.feature AND i.value = v.value
+         GROUP BY v.rn HAVING count(*) = 4),
+ind AS (SELECT v.rn, list(CASE WHEN v.value = i.value THEN 1.0 ELSE 0.0 END ORDER BY i.slot) AS v
+        FROM vals v JOIN idx i ON i.feature = v.feature AND i.slot IS NOT NULL
+        WHERE v.rn IN (SELECT rn FROM seen) GROUP BY v.rn),
+assembled AS (
+    SELECT m.id, m.split,
+           list_concat([CAST(m.passenger_count AS DOUBLE), m.pickup_longitude, m.pickup_latitude,
+                        m.dropoff_longitude, m.dropoff_latitude, m.temperature, m.pressure,
+                        m.precipitation], ind.v) AS features,
+           CAST(m.trip_duration AS DOUBLE) AS label
+    FROM model_rows m JOIN ind USING (rn))"""
+
+INDEX_CATEGORIES_SQL = f"{_MODEL_CTES} SELECT * FROM idx"
+
+ASSEMBLE_FEATURES_SQL = f"{_MODEL_CTES} SELECT * FROM assembled"
+
+FEATURE_PREVIEW_SQL = f"""{_MODEL_CTES}
+SELECT CAST(row_number() OVER (ORDER BY id, label, split) AS INTEGER) AS position, id, split, features, label
+FROM assembled ORDER BY id, label, split LIMIT 20"""

@@ -106,3 +106,73 @@ def duration_profile_report(spark: SparkSession, tables_dir: str,
     sinks.write_table(profiles.log_duration_histogram(kept), f"{out_dir}/histogram")
     sinks.write_table(profiles.log_log_pairs(kept), f"{out_dir}/log_log_pairs")
     return result
+
+
+# Reference SQL (DuckDB) stating what each job above returns.
+
+_K = f"WITH {common.KEPT_TRIPS_SQL}"
+_MEAN = "CAST(count(*) AS BIGINT) AS n_trips, avg(ln(trip_duration)) AS mean_log_duration"
+
+
+def _profile_sql(key: str, name: str) -> str:
+    return f"{_K} SELECT {key.format(t='pickup_datetime')} AS {name}, {_MEAN} FROM kept GROUP BY 1"
+
+
+DURATION_BY_DAY_SQL = _profile_sql("CAST({t} AS DATE)", "pickup_date")
+DURATION_BY_WEEKDAY_SQL = _profile_sql("dayname({t})", "day_of_week")
+DURATION_BY_WEEKDAY_LEGACY_SQL = _profile_sql(common.LEGACY_WEEKDAY_SQL, "day_of_week")
+DURATION_BY_PART_OF_DAY_SQL = _profile_sql(common.PART_OF_DAY_SQL, "part_of_day")
+DURATION_BY_WEEKEND_SQL = _profile_sql(common.WEEKEND_SQL, "weekend_or_weekday")
+DURATION_BY_WEEKEND_LEGACY_SQL = _profile_sql(common.LEGACY_WEEKEND_SQL, "weekend_or_weekday")
+DURATION_BY_RUSH_HOUR_SQL = _profile_sql(common.RUSH_HOUR_SQL, "weekday_rush_hour")
+DURATION_BY_RUSH_HOUR_LEGACY_SQL = _profile_sql(common.LEGACY_RUSH_HOUR_SQL, "weekday_rush_hour")
+
+_HISTOGRAM_CTES = f"""{_K},
+x AS (SELECT ln(trip_duration) AS x FROM kept),
+r AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 30 AS w FROM x),
+c AS (SELECT CASE WHEN r.w > 0 THEN least(greatest(CAST(floor((x.x - r.lo) / r.w) AS INTEGER), 0), 29)
+                  ELSE 0 END AS bin, count(*) AS n
+      FROM x, r GROUP BY 1),
+h AS (SELECT CAST(b.range AS INTEGER) AS bin, r.lo + b.range * r.w AS lower,
+             r.lo + (b.range + 1) * r.w AS upper, CAST(coalesce(c.n, 0) AS BIGINT) AS n_trips
+      FROM range(30) b CROSS JOIN r LEFT JOIN c ON c.bin = b.range)"""
+
+LOG_DURATION_HISTOGRAM_SQL = f"{_HISTOGRAM_CTES} SELECT * FROM h"
+
+LOG_DURATION_PEAK_SQL = f"""{_HISTOGRAM_CTES}
+SELECT bin, lower, upper, (lower + upper) / 2 AS centre, exp((lower + upper) / 2) AS centre_seconds,
+       n_trips
+FROM h ORDER BY n_trips DESC, bin LIMIT 1"""
+
+_PAIRS = f"""{_K}, pairs AS (
+    SELECT id, ln({common.GREAT_CIRCLE_KM_SQL}) AS log_distance, ln(trip_duration) AS log_duration
+    FROM kept)"""
+
+LOG_LOG_PAIRS_SQL = f"{_PAIRS} SELECT * FROM pairs"
+
+LOG_LOG_DENSITY_SQL = f"""{_PAIRS}
+SELECT CAST(floor(log_distance * 10) AS INTEGER) AS distance_cell,
+       CAST(floor(log_duration * 10) AS INTEGER) AS duration_cell, CAST(count(*) AS BIGINT) AS n_trips
+FROM pairs GROUP BY 1, 2"""
+
+LOG_LOG_FIT_SQL = f"""{_PAIRS}
+SELECT CAST(count(*) AS BIGINT) AS n,
+       CASE WHEN var_pop(log_distance) > 0
+            THEN covar_pop(log_distance, log_duration) / var_pop(log_distance) END AS slope,
+       CASE WHEN var_pop(log_distance) > 0
+            THEN avg(log_duration) - covar_pop(log_distance, log_duration) / var_pop(log_distance)
+                 * avg(log_distance) END AS intercept,
+       CASE WHEN var_pop(log_distance) > 0
+            THEN pow(corr(log_distance, log_duration), 2) END AS r2
+FROM pairs"""
+
+DURATION_PROFILE_REPORT_SQL = f"""{_K}
+SELECT 'date' AS profile, strftime(pickup_datetime, '%Y-%m-%d') AS bucket, {_MEAN} FROM kept GROUP BY 2
+UNION ALL
+SELECT 'weekday', dayname(pickup_datetime), {_MEAN} FROM kept GROUP BY 2
+UNION ALL
+SELECT 'part_of_day', {common.PART_OF_DAY_SQL.format(t='pickup_datetime')}, {_MEAN} FROM kept GROUP BY 2
+UNION ALL
+SELECT 'weekend', {common.WEEKEND_SQL.format(t='pickup_datetime')}, {_MEAN} FROM kept GROUP BY 2
+UNION ALL
+SELECT 'rush_hour', {common.RUSH_HOUR_SQL.format(t='pickup_datetime')}, {_MEAN} FROM kept GROUP BY 2"""

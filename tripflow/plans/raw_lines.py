@@ -41,3 +41,66 @@ def trip_line_quarantine(spark: SparkSession, tables_dir: str,
     out_dir = out_dir or session.output_dir(spark, "parse_trip_lines")
     parse_lines(spark, tables_dir, out_dir)
     return spark.read.parquet(f"{out_dir}/quarantine")
+
+
+# Reference SQL (DuckDB) stating what each job above returns.
+
+SPLIT_RAW_LINES_SQL = """WITH h AS (SELECT file_name, value AS header FROM trip_csv_lines WHERE line_no = 1)
+SELECT l.line_id, l.file_name, l.line_no, CAST(len(string_split(l.value, ',')) AS INTEGER) AS n_fields,
+       string_split(l.value, ',') AS fields
+FROM trip_csv_lines l LEFT JOIN h USING (file_name)
+WHERE h.header IS NULL OR l.value <> h.header"""
+
+_INT = "'[+-]?[0-9]+'"
+_DEC = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
+_TS = "'[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]'"
+
+
+def _typed_sql(i: int, kind: str) -> str:
+    f = f"f[{i + 1}]"
+    if kind == "int":
+        return f"CASE WHEN regexp_full_match({f}, {_INT}) THEN TRY_CAST({f} AS INTEGER) END"
+    if kind == "bigint":
+        return f"CASE WHEN regexp_full_match({f}, {_INT}) THEN TRY_CAST({f} AS BIGINT) END"
+    if kind == "double":
+        return f"CASE WHEN regexp_full_match({f}, {_DEC}) THEN TRY_CAST({f} AS DOUBLE) END"
+    if kind == "ts":
+        return (f"CASE WHEN regexp_full_match({f}, {_TS}) "
+                f"THEN CAST(try_strptime({f}, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) END")
+    return f
+
+
+_KINDS = ("text", "int", "ts", "ts", "int", "double", "double", "double", "double", "text", "bigint")
+_NAMES = ("id", "vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count",
+          "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
+          "store_and_fwd_flag", "trip_duration")
+_TYPED = ",\n           ".join(
+    f"CASE WHEN f[{i + 1}] = '' THEN NULL ELSE {_typed_sql(i, k)} END AS {n}"
+    for i, (k, n) in enumerate(zip(_KINDS, _NAMES)))
+_OK = " AND ".join(f"(f[{i + 1}] = '' OR ({_typed_sql(i, k)}) IS NOT NULL)"
+                   for i, k in enumerate(_KINDS))
+
+_JUDGED = f"""WITH prepared AS (
+    SELECT *, regexp_replace(CASE WHEN starts_with(value, chr(65279)) THEN substr(value, 2) ELSE value END,
+                             '\\r$', '') AS line
+    FROM trip_csv_lines),
+split AS (
+    SELECT *, list_transform(regexp_extract_all(',' || line, ',("[^"]*"[^,]*|[^,]*)', 1),
+                             lambda x: trim(regexp_replace(x, '(?s)^"(.*)"$', '\\1'))) AS f
+    FROM prepared),
+judged AS (
+    SELECT *, CASE WHEN trim(line) = '' THEN 'blank'
+                   WHEN line = '{raw_lines.HEADER}' THEN 'header'
+                   WHEN len(f) = 11 AND {_OK} THEN 'parsed'
+                   ELSE 'quarantined' END AS kind
+    FROM split)"""
+
+PARSE_TRIP_LINES_SQL = f"""{_JUDGED}
+SELECT file_name, line_no,
+           {_TYPED}
+FROM judged WHERE kind = 'parsed'"""
+
+TRIP_LINE_QUARANTINE_SQL = f"""{_JUDGED}
+SELECT line_id, file_name, line_no,
+       CASE WHEN len(f) <> 11 THEN 'field_count' ELSE 'bad_value' END AS reason, value
+FROM judged WHERE kind = 'quarantined'"""

@@ -63,3 +63,54 @@ def duration_by_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
     attached = wx.attach_weather(common.kept_trips(spark, tables_dir),
                                  common.weather(spark, tables_dir))
     return profiles.mean_log_duration(attached, wx.rain_class(), "rain")
+
+
+# Reference SQL (DuckDB) stating what each job above returns.
+
+_W = f"WITH {common.TYPED_WEATHER_SQL}"
+_KW = f"WITH {common.KEPT_TRIPS_SQL}, {common.TYPED_WEATHER_SQL}, {common.WEATHER_LOOKUP_SQL}"
+
+READ_WEATHER_SQL = f"{_W} SELECT * FROM weather"
+
+WEATHER_BAD_VALUES_SQL = f"""SELECT obs_seq, hour_key, 'temperature' AS field, temperature AS value
+FROM weather_hourly WHERE ({common.TEMPERATURE_SQL}) IS NULL
+UNION ALL
+SELECT obs_seq, hour_key, 'pressure', pressure FROM weather_hourly
+WHERE ({common.PRESSURE_SQL}) IS NULL
+UNION ALL
+SELECT obs_seq, hour_key, 'precipitation', precipitation FROM weather_hourly
+WHERE ({common.PRECIPITATION_SQL}) IS NULL"""
+
+WEATHER_LOOKUP_QUERY_SQL = f"{_W}, {common.WEATHER_LOOKUP_SQL} SELECT * FROM lookup"
+
+WEATHER_DUPLICATE_HOURS_SQL = f"""{_W}
+SELECT hour, CAST(count(*) AS BIGINT) AS n_obs, min(obs_seq) AS first_obs_seq,
+       max(obs_seq) AS last_obs_seq
+FROM weather WHERE hour IS NOT NULL GROUP BY hour HAVING count(*) > 1"""
+
+ATTACH_WEATHER_SQL = f"""{_KW}
+SELECT k.id, k.pickup_datetime, date_trunc('hour', k.pickup_datetime) AS hour, l.obs_seq,
+       l.temperature, l.pressure, l.precipitation
+FROM kept k LEFT JOIN lookup l ON l.hour = date_trunc('hour', k.pickup_datetime)"""
+
+LEFT_JOIN_WEATHER_SQL = f"""WITH {common.KEPT_TRIPS_SQL}, {common.TYPED_WEATHER_SQL}
+SELECT k.id, k.pickup_datetime, date_trunc('hour', k.pickup_datetime) AS hour, w.obs_seq,
+       w.temperature, w.pressure, w.precipitation
+FROM kept k LEFT JOIN weather w ON w.hour = date_trunc('hour', k.pickup_datetime)"""
+
+TRIPS_WITHOUT_WEATHER_SQL = f"""WITH {common.KEPT_TRIPS_SQL}, {common.TYPED_WEATHER_SQL},
+hours AS (SELECT DISTINCT hour FROM weather WHERE hour IS NOT NULL)
+SELECT CAST(k.pickup_datetime AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS n_trips,
+       CAST(count(*) FILTER (WHERE h.hour IS NULL) AS BIGINT) AS n_without_weather
+FROM kept k LEFT JOIN hours h ON h.hour = date_trunc('hour', k.pickup_datetime)
+GROUP BY 1"""
+
+WEATHER_HOUR_KEY_SQL = f"""WITH {common.KEPT_TRIPS_SQL}
+SELECT id, pickup_datetime, strftime(pickup_datetime, '%-m/%-d/%Y %-H:00') AS hour_key FROM kept"""
+
+DURATION_BY_RAIN_SQL = f"""{_KW}
+SELECT CASE WHEN l.precipitation > 0 THEN 'wet' WHEN l.precipitation = 0 THEN 'dry'
+            ELSE 'unknown' END AS rain,
+       CAST(count(*) AS BIGINT) AS n_trips, avg(ln(k.trip_duration)) AS mean_log_duration
+FROM kept k LEFT JOIN lookup l ON l.hour = date_trunc('hour', k.pickup_datetime)
+GROUP BY 1"""

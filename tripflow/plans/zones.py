@@ -95,3 +95,107 @@ def given_centroid_silhouettes(spark: SparkSession, tables_dir: str) -> DataFram
     grid = spark.createDataFrame([(e, k) for e in ENDPOINTS for k in models],
                                  "endpoint string, k int")
     return grid.join(scores, ["endpoint", "k"], "left").select("endpoint", "k", "silhouette")
+
+
+# Reference SQL (DuckDB) stating what each job above returns.
+
+_L = f"WITH {common.KEPT_TRIPS_SQL}, {common.KEPT_NUMBERED_SQL}, {common.LABELLED_SQL}"
+
+LABEL_ENDPOINTS_SQL = f"{_L} SELECT id, pickup_cluster, dropoff_cluster FROM labelled"
+
+CLUSTER_FLOWS_SQL = f"""{_L},
+grid AS (SELECT a.cluster_id AS pickup_cluster, b.cluster_id AS dropoff_cluster
+         FROM zone_centroids a JOIN zone_centroids b ON a.k = 3 AND b.k = 3),
+counts AS (SELECT pickup_cluster, dropoff_cluster, count(*) AS n FROM labelled GROUP BY 1, 2)
+SELECT g.pickup_cluster, g.dropoff_cluster, CAST(coalesce(c.n, 0) AS BIGINT) AS trips
+FROM grid g LEFT JOIN counts c USING (pickup_cluster, dropoff_cluster)"""
+
+_UNDIRECTED = f"""{_L}, {common.ZONE_PAIRS_SQL},
+counts AS (SELECT least(pickup_cluster, dropoff_cluster) AS cluster_a,
+                  greatest(pickup_cluster, dropoff_cluster) AS cluster_b, count(*) AS n
+           FROM labelled GROUP BY 1, 2),
+flows AS (SELECT p.cluster_a, p.cluster_b,
+                 CASE WHEN p.cluster_a = p.cluster_b THEN 'intra' ELSE 'inter' END AS kind,
+                 CAST(coalesce(c.n, 0) AS BIGINT) AS trips
+          FROM pairs p LEFT JOIN counts c USING (cluster_a, cluster_b))"""
+
+UNDIRECTED_FLOWS_SQL = f"{_UNDIRECTED} SELECT * FROM flows"
+
+RANK_FLOWS_SQL = f"""{_UNDIRECTED}
+SELECT kind, CAST(row_number() OVER (PARTITION BY kind ORDER BY trips DESC, cluster_a, cluster_b)
+                  AS INTEGER) AS rank,
+       cluster_a, cluster_b, trips
+FROM flows"""
+
+CLUSTER_MAP_SQL = f"""{_L}
+SELECT 'pickup_by_pickup' AS view, CAST(floor(pickup_longitude * 100) AS INTEGER) AS cell_x,
+       CAST(floor(pickup_latitude * 100) AS INTEGER) AS cell_y, pickup_cluster AS cluster,
+       CAST(count(*) AS BIGINT) AS n_trips FROM labelled GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT 'dropoff_by_pickup', CAST(floor(dropoff_longitude * 100) AS INTEGER),
+       CAST(floor(dropoff_latitude * 100) AS INTEGER), pickup_cluster, count(*)
+FROM labelled GROUP BY 1, 2, 3, 4
+UNION ALL
+SELECT 'dropoff_by_dropoff', CAST(floor(dropoff_longitude * 100) AS INTEGER),
+       CAST(floor(dropoff_latitude * 100) AS INTEGER), dropoff_cluster, count(*)
+FROM labelled GROUP BY 1, 2, 3, 4"""
+
+LANDMARK_CLUSTERS_SQL = """WITH lab AS (
+    SELECT l.landmark_id, l.name, l.longitude, l.latitude,
+      (SELECT cluster_id FROM zone_centroids z WHERE z.k = 3
+        ORDER BY (l.longitude - z.longitude) * (l.longitude - z.longitude)
+               + (l.latitude - z.latitude) * (l.latitude - z.latitude), cluster_id LIMIT 1) AS cluster_id
+    FROM landmarks l),
+j AS (SELECT lab.*, z.longitude AS cx, z.latitude AS cy
+      FROM lab JOIN zone_centroids z ON z.k = 3 AND z.cluster_id = lab.cluster_id),
+a AS (SELECT *, least(pow(sin(radians(cy - latitude) / 2), 2)
+                 + cos(radians(latitude)) * cos(radians(cy)) * pow(sin(radians(cx - longitude) / 2), 2),
+                 1.0) AS a FROM j)
+SELECT landmark_id, name, cluster_id, 12742.0 * atan2(sqrt(a), sqrt(1 - a)) AS km_to_centre FROM a"""
+
+FLOWS_BY_PART_OF_DAY_SQL = f"""{_L}, {common.ZONE_PAIRS_SQL},
+parted AS (SELECT *, {common.PART_OF_DAY_SQL.format(t='pickup_datetime')} AS part_of_day FROM labelled),
+counts AS (SELECT part_of_day, least(pickup_cluster, dropoff_cluster) AS cluster_a,
+                  greatest(pickup_cluster, dropoff_cluster) AS cluster_b, count(*) AS n
+           FROM parted GROUP BY 1, 2, 3),
+parts AS (SELECT DISTINCT part_of_day FROM parted)
+SELECT parts.part_of_day, p.cluster_a, p.cluster_b, CAST(coalesce(c.n, 0) AS BIGINT) AS trips
+FROM parts CROSS JOIN pairs p
+LEFT JOIN counts c ON c.part_of_day = parts.part_of_day AND c.cluster_a = p.cluster_a
+                  AND c.cluster_b = p.cluster_b"""
+
+CLUSTER_PAIR_DURATIONS_SQL = f"""{_L}
+SELECT least(pickup_cluster, dropoff_cluster) AS cluster_a,
+       greatest(pickup_cluster, dropoff_cluster) AS cluster_b, CAST(count(*) AS BIGINT) AS n_trips,
+       avg(ln(trip_duration)) AS mean_log_duration, avg({common.GREAT_CIRCLE_KM_SQL}) AS mean_km
+FROM labelled GROUP BY 1, 2"""
+
+# Silhouette of the saved models' labels in closed form: per label the count,
+# mean point and mean squared norm (coordinates shifted near the data), then
+# each point's mean squared distance to every label.
+GIVEN_CENTROID_SILHOUETTES_SQL = f"""WITH {common.KEPT_TRIPS_SQL}, {common.KEPT_NUMBERED_SQL},
+pts AS (SELECT 'pickup' AS endpoint, rn, pickup_longitude AS x, pickup_latitude AS y FROM kept_n
+        UNION ALL
+        SELECT 'dropoff', rn, dropoff_longitude, dropoff_latitude FROM kept_n),
+models AS (SELECT DISTINCT k FROM zone_centroids),
+lab AS (SELECT p.endpoint, m.k, p.rn, p.x + 73.9 AS x, p.y - 40.75 AS y,
+          (SELECT cluster_id FROM zone_centroids z WHERE z.k = m.k
+            ORDER BY (p.x - z.longitude) * (p.x - z.longitude) + (p.y - z.latitude) * (p.y - z.latitude),
+                     cluster_id LIMIT 1) AS label
+        FROM pts p CROSS JOIN models m),
+stats AS (SELECT endpoint, k, label, count(*) AS n, avg(x) AS mx, avg(y) AS my, avg(x * x + y * y) AS q
+          FROM lab GROUP BY 1, 2, 3),
+d AS (SELECT l.endpoint, l.k, l.rn, l.label, s.label AS other, s.n,
+             (l.x * l.x + l.y * l.y) - 2 * (l.x * s.mx + l.y * s.my) + s.q AS dist
+      FROM lab l JOIN stats s ON s.endpoint = l.endpoint AND s.k = l.k),
+per AS (SELECT endpoint, k, rn, count(*) AS n_labels,
+               max(CASE WHEN other = label THEN n END) AS n_own,
+               max(CASE WHEN other = label AND n > 1 THEN dist * n / (n - 1) END) AS a,
+               min(CASE WHEN other <> label THEN dist END) AS b
+        FROM d GROUP BY endpoint, k, rn, label),
+s AS (SELECT endpoint, k, CASE WHEN n_labels < 2 THEN NULL WHEN n_own = 1 THEN 0.0
+                                WHEN greatest(a, b) > 0 THEN (b - a) / greatest(a, b) ELSE 0.0 END AS s
+      FROM per),
+grid AS (SELECT e.endpoint, m.k FROM (VALUES ('pickup'), ('dropoff')) e(endpoint) CROSS JOIN models m)
+SELECT g.endpoint, CAST(g.k AS INTEGER) AS k, avg(s.s) AS silhouette
+FROM grid g LEFT JOIN s ON s.endpoint = g.endpoint AND s.k = g.k GROUP BY 1, 2"""
