@@ -29,7 +29,7 @@ class Paths:
 
     root: str
 
-    def checkpoint(self, name: str = "main") -> str:
+    def checkpoint(self, name: str) -> str:
         return f"{self.root}/checkpoints/{name}"
 
     def table(self, name: str) -> str:
@@ -73,7 +73,7 @@ def run_enrich(stream: DataFrame, weather: DataFrame, paths: Paths, available_no
     out = enriched.select("id", "pickup_datetime", "hour", "obs_seq", "temperature",
                           "pressure", "precipitation")
     return _start(out.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", paths.checkpoint())
+                  .option("checkpointLocation", paths.checkpoint("enriched"))
                   .option("path", paths.table("enriched")), available_now, processing_time)
 
 
@@ -92,7 +92,7 @@ def run_daily_profile(stream: DataFrame, paths: Paths, available_now: bool = Tru
     daily = profiles.mean_log_duration(clean.clean_trips(stream),
                                        F.to_date("pickup_datetime"), "pickup_date")
     writer = (daily.writeStream.outputMode("complete")
-              .option("checkpointLocation", paths.checkpoint())
+              .option("checkpointLocation", paths.checkpoint("daily"))
               .foreachBatch(_snapshot_writer(paths.table("daily"), lambda b: b)))
     return _start(writer, available_now, processing_time)
 
@@ -118,7 +118,7 @@ def run_cluster_flows(stream: DataFrame, centres, paths: Paths, available_now: b
                         F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips")))
 
     writer = (counts.writeStream.outputMode("complete")
-              .option("checkpointLocation", paths.checkpoint())
+              .option("checkpointLocation", paths.checkpoint("flows"))
               .foreachBatch(_snapshot_writer(paths.table("flows"), finish)))
     return _start(writer, available_now, processing_time)
 
@@ -134,7 +134,7 @@ def run_latest_versions(stream: DataFrame, paths: Paths, available_now: bool = T
         spark = batch.sparkSession
         snapshots.merge_into_latest(spark, table, batch.select(*TRIP_COLUMNS), number=batch_id)
 
-    writer = (stream.writeStream.option("checkpointLocation", paths.checkpoint())
+    writer = (stream.writeStream.option("checkpointLocation", paths.checkpoint("trips"))
               .foreachBatch(merge))
     return _start(writer, available_now, processing_time)
 
@@ -163,7 +163,7 @@ def run_hourly_windows(stream: DataFrame, paths: Paths, lateness: str = "2 hours
     """Append each closed hourly window of kept trips to ``windows``."""
     out = hourly_windows(clean.clean_trips(stream), lateness)
     return _start(out.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", paths.checkpoint())
+                  .option("checkpointLocation", paths.checkpoint("windows"))
                   .option("path", paths.table("windows")), available_now, processing_time)
 
 
