@@ -30,14 +30,19 @@ class ModelStudy:
     rows only.
     """
 
-    def __init__(self, spark: SparkSession, tables_dir: str, mode: str = "calendar",
-                 extra: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None, mode: str = "calendar",
+                 extra: Sequence[str] = (), kept: DataFrame | None = None,
+                 weather: DataFrame | None = None):
+        """Read kept trips and weather from ``tables_dir``, or take them as
+        ``kept`` and ``weather``."""
         self.spark = spark
         self.mode = mode
         self.extra = tuple(extra)
-        kept = common.kept_trips(spark, tables_dir)
-        table = feat.trip_features(kept, common.weather(spark, tables_dir), mode,
-                                   keep=("pickup_datetime",))
+        if kept is None:
+            kept = common.kept_trips(spark, tables_dir)
+        if weather is None:
+            weather = common.weather(spark, tables_dir)
+        table = feat.trip_features(kept, weather, mode, keep=("pickup_datetime",))
         rows = derive.with_split(feat.complete_rows(table), mode=mode)
         rows = rows.withColumn("part_of_day_", F.col("part_of_day"))
         self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)

@@ -8,6 +8,8 @@ machine-local folder is not visible to other executors.
 
 from __future__ import annotations
 
+import hashlib
+import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -44,3 +46,9 @@ def shared_dir(spark: SparkSession) -> str:
 def output_dir(spark: SparkSession, *parts: str) -> str:
     """A folder under the shared folder for the outputs of one job."""
     return "/".join([shared_dir(spark), "tripflow", *parts])
+
+
+def source_tag(path: str) -> str:
+    """A short stable tag of an input location, so that resumable jobs keep
+    separate progress for separate inputs."""
+    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]

@@ -13,19 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import versions
+from tripflow.sources.paths import filesystem
 
 PREFIX = "v="
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
 def snapshot_numbers(spark: SparkSession, table_dir: str) -> list[int]:
     """Numbers of the complete snapshots, ascending."""
-    fs, root, jvm = _fs(spark, table_dir)
+    fs, root, jvm = filesystem(spark, table_dir)
     if not fs.exists(root):
         return []
     out = []

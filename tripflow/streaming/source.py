@@ -8,7 +8,6 @@ path).
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,5 +37,4 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Outputs and checkpoints of one streaming job over one source.  Each
     source gets its own folder, so a checkpoint is never reused for another
     feed."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return session.output_dir(spark, job, tag)
+    return session.output_dir(spark, job, session.source_tag(source))
