@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import session
+from tripflow.plans import common
 from tripflow.operators import raw_lines
 from tripflow.sources import sinks, tables
 
@@ -104,3 +105,33 @@ TRIP_LINE_QUARANTINE_SQL = f"""{_JUDGED}
 SELECT line_id, file_name, line_no,
        CASE WHEN len(f) <> 11 THEN 'field_count' ELSE 'bad_value' END AS reason, value
 FROM judged WHERE kind = 'quarantined'"""
+
+
+def csv_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaning outcomes of the trips parsed from the raw CSV lines, per
+    source file: how many parsed rows the cleaning rules keep, and how many
+    each rule rejects (all four outcomes per file, zero-filled)."""
+    from pyspark.sql import functions as F
+
+    from tripflow.operators import clean
+    judged = raw_lines.classify_lines(tables.trip_csv_lines(spark, tables_dir))
+    parsed = raw_lines.parse_trip_lines(judged)
+    outcome = F.coalesce(clean.rejection_reason(), F.lit("kept"))
+    counts = parsed.groupBy("file_name").agg(*[
+        F.count(F.when(outcome == o, 1)).alias(o) for o in clean.OUTCOMES])
+    stack = "stack({n}, {pairs}) as (outcome, n_rows)".format(
+        n=len(clean.OUTCOMES), pairs=", ".join(f"'{o}', `{o}`" for o in clean.OUTCOMES))
+    return counts.selectExpr("file_name", stack)
+
+
+CSV_REJECTION_SUMMARY_SQL = f"""{_JUDGED},
+parsed AS (SELECT file_name,
+           {_TYPED}
+           FROM judged WHERE kind = 'parsed'),
+o AS (SELECT file_name, coalesce({common.REJECTION_REASON_SQL}, 'kept') AS outcome FROM parsed),
+names AS (SELECT * FROM (VALUES ('kept'), ('duration'), ('stationary'), ('bbox')) v(outcome)),
+files AS (SELECT DISTINCT file_name FROM parsed)
+SELECT f.file_name, n.outcome, CAST(count(o.outcome) AS BIGINT) AS n_rows
+FROM files f CROSS JOIN names n
+LEFT JOIN o ON o.file_name = f.file_name AND o.outcome = n.outcome
+GROUP BY f.file_name, n.outcome"""

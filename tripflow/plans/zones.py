@@ -66,6 +66,16 @@ def cluster_pair_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.cluster_pair_durations(labelled)
 
 
+def zone_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept pickups per saved k = 3 zone and hour of day, with their mean log
+    duration: the demand curve of each zone over the day."""
+    labelled, _ = _labelled(spark, tables_dir)
+    return (labelled.groupBy(F.col("pickup_cluster").alias("cluster_id"),
+                             F.hour("pickup_datetime").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_pickups"),
+                 F.avg(F.ln("trip_duration")).alias("mean_log_duration")))
+
+
 ENDPOINTS = {"pickup": ("pickup_longitude", "pickup_latitude"),
              "dropoff": ("dropoff_longitude", "dropoff_latitude")}
 
@@ -199,3 +209,8 @@ s AS (SELECT endpoint, k, CASE WHEN n_labels < 2 THEN NULL WHEN n_own = 1 THEN 0
 grid AS (SELECT e.endpoint, m.k FROM (VALUES ('pickup'), ('dropoff')) e(endpoint) CROSS JOIN models m)
 SELECT g.endpoint, CAST(g.k AS INTEGER) AS k, avg(s.s) AS silhouette
 FROM grid g LEFT JOIN s ON s.endpoint = g.endpoint AND s.k = g.k GROUP BY 1, 2"""
+
+ZONE_HOURLY_DEMAND_SQL = f"""{_L}
+SELECT pickup_cluster AS cluster_id, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS n_pickups, avg(ln(trip_duration)) AS mean_log_duration
+FROM labelled GROUP BY 1, 2"""
