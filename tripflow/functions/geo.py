@@ -38,19 +38,26 @@ def nearest_centre(lon, lat, centres: Sequence[tuple[int, float, float]]) -> Col
     """Id of the nearest centre by squared Euclidean distance; ties go to the
     smaller id.
 
-    ``centres`` is a short list of ``(id, longitude, latitude)``; each row
-    computes one distance per centre inside generated code, so no join and no
-    pairing of rows with centres is needed.
+    ``centres`` is a short list of ``(id, longitude, latitude)``.  Each row
+    computes one distance per centre and picks, in id order, the first centre
+    whose distance is at most that of every later centre, which is the first
+    centre at the minimum.  It is plain arithmetic and comparisons in
+    generated code: no join, no pairing of rows with centres, no per-row
+    arrays.
     """
     if not centres:
         raise ValueError("no centres given")
-    candidates = [
-        F.struct(squared_distance(lon, lat, cx, cy).alias("d"), F.lit(int(cid)).alias("id"))
-        for cid, cx, cy in centres
-    ]
-    if len(candidates) == 1:
-        return candidates[0].getField("id")
-    return F.array_min(F.array(*candidates)).getField("id")
+    ordered = sorted(centres, key=lambda c: c[0])
+    dists = [squared_distance(lon, lat, cx, cy) for _, cx, cy in ordered]
+    ids = [int(c[0]) for c in ordered]
+    if len(ordered) == 1:
+        return F.lit(ids[0])
+    out = None
+    for i in range(len(ordered) - 1):
+        later = dists[i + 1] if i + 1 == len(ordered) - 1 else F.least(*dists[i + 1:])
+        cond = dists[i] <= later
+        out = F.when(cond, F.lit(ids[i])) if out is None else out.when(cond, F.lit(ids[i]))
+    return out.otherwise(F.lit(ids[-1]))
 
 
 def nearest_distance(lon, lat, centres: Sequence[tuple[int, float, float]]) -> Column:

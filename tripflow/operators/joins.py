@@ -19,3 +19,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int = config.MAX_BROADCAST_ROWS)
     if cached.count() <= max_rows:
         return F.broadcast(cached)
     return cached
+
+
+def collect_small(df: DataFrame, what: str, max_rows: int = config.MAX_LITERAL_ROWS) -> list:
+    """Bring a small table to the driver, refusing one above ``max_rows``."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
+    return rows
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when it has fewer
+    partitions than cores (a small file read as one split).
+
+    Used before CPU-heavy per-row work such as k-means passes and silhouette
+    scoring.  A large input already has many more splits than cores and is
+    returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

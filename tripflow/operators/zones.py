@@ -14,22 +14,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from tripflow import config
 from tripflow.functions import calendar as cal
 from tripflow.functions import geo
 from tripflow.operators import derive
+from tripflow.operators.joins import collect_small
 
 Centres = Sequence[tuple[int, float, float]]
 
 
-def collect_small(df: DataFrame, what: str, max_rows: int = config.MAX_LITERAL_ROWS) -> list:
-    """Bring a small table to the driver, refusing one above ``max_rows``."""
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"{what} has more than {max_rows} rows; refusing to collect it")
-    return rows
-
-
 def model_centres(zone_centroids: DataFrame, k: int = 3) -> list[tuple[int, float, float]]:
     """``(cluster_id, longitude, latitude)`` of the saved model with ``k``
     clusters, ordered by cluster_id."""

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tripflow import session
 from tripflow.operators import derive, features as feat, models
+from tripflow.operators.joins import spread
 from tripflow.operators.zones import collect_small
 from tripflow.plans import common
 from tripflow.sources import sinks
@@ -45,7 +46,7 @@ class ModelStudy:
         table = feat.trip_features(kept, weather, mode, keep=("pickup_datetime",))
         rows = derive.with_split(feat.complete_rows(table), mode=mode)
         rows = rows.withColumn("part_of_day_", F.col("part_of_day"))
-        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
         counted = self.rows if mode == "legacy" else self.rows.filter(F.col("split") == "train")
         self.index = feat.index_categories(counted)
         self.n_slots = len(feat.slot_names(self.index, self.extra))

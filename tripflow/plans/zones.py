@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tripflow.functions import geo
 from tripflow.operators import silhouette as sil
 from tripflow.operators import zones
+from tripflow.operators.joins import spread
 from tripflow.plans import common
 from tripflow.sources import tables
 
@@ -89,15 +90,18 @@ def given_centroid_silhouettes(spark: SparkSession, tables_dir: str) -> DataFram
     all eight labellings then take the same two passes.
     """
     models = zones.all_models(tables.zone_centroids(spark, tables_dir))
-    kept = common.kept_trips(spark, tables_dir)
-    views = []
+    kept = spread(common.kept_trips(spark, tables_dir))
+    labels, rows = [], []
     for endpoint, (lon, lat) in ENDPOINTS.items():
         for k, centres in models.items():
-            views.append(F.struct(
-                F.lit(endpoint).alias("endpoint"), F.lit(k).cast("int").alias("k"),
-                F.col(lon).alias("x"), F.col(lat).alias("y"),
-                geo.nearest_centre(lon, lat, centres).alias("label")))
-    pts = kept.select(F.explode(F.array(*views)).alias("p")).select("p.*")
+            name = f"{endpoint}_{k}"
+            labels.append(geo.nearest_centre(lon, lat, centres).alias(name))
+            rows.append(f"'{endpoint}', {k}, {lon}, {lat}, {name}")
+    # Labels are computed once per trip in a projection, then each trip
+    # becomes one row per (endpoint, model).
+    wide = kept.select(*[c for cols in ENDPOINTS.values() for c in cols], *labels)
+    pts = (wide.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) as (endpoint, k, x, y, label)")
+           .withColumn("k", F.col("k").cast("int")))
     all_centres = [c for cs in models.values() for c in cs]
     ref = (sum(c[1] for c in all_centres) / len(all_centres),
            sum(c[2] for c in all_centres) / len(all_centres))
