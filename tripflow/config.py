@@ -43,5 +43,7 @@ RUSH_HOURS = (8, 9, 15, 16, 17, 18, 19)
 # expressions; the tables holding them are checked against it before use.
 MAX_LITERAL_ROWS = 1000
 
-# Upper bound on rows of a lookup table that may be broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
+# Upper bound on rows of a lookup table that may be broadcast to every task
+# (lookups here are hours, file headers or cluster statistics: at most a few
+# hundred bytes a row, so this keeps a broadcast to tens of megabytes).
+MAX_BROADCAST_ROWS = 100_000

@@ -10,15 +10,15 @@ from tripflow import config
 def broadcast_if_small(df: DataFrame, max_rows: int = config.MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
 
-    The lookup is cached and counted first, so the size is known rather than
-    estimated; a larger table is left to the planner, which then shuffles both
-    sides on the key (with adaptive skew handling) instead of copying it to
-    every task.
+    The lookup is counted first, so its size is known rather than estimated;
+    a larger table is left to the planner, which then shuffles both sides on
+    the key (adaptive execution splits a skewed key) instead of copying it to
+    every task.  Lookups are small aggregates or filters and are recomputed
+    rather than cached, so nothing stays pinned in executor memory.
     """
-    cached = df.cache()
-    if cached.count() <= max_rows:
-        return F.broadcast(cached)
-    return cached
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df
 
 
 def collect_small(df: DataFrame, what: str, max_rows: int = config.MAX_LITERAL_ROWS) -> list:

@@ -91,11 +91,12 @@ def fit_forest(train: DataFrame, num_trees: int = 50, max_depth: int = 10,
                label: str = "label") -> RandomForestRegressionModel:
     """Regression forest on the slot array.  Node ids are cached between
     levels, with checkpoints to the session's checkpoint folder cutting the
-    lineage of deep trees."""
+    lineage of deep trees; 1 GB per executor for split statistics lets each
+    pass over the data grow more nodes at once."""
     vec = train.select(array_to_vector(features).alias("fv"), F.col(label).alias("label"))
     rf = RandomForestRegressor(featuresCol="fv", labelCol="label", numTrees=num_trees,
                                maxDepth=max_depth, seed=seed, cacheNodeIds=True,
-                               checkpointInterval=10)
+                               checkpointInterval=10, maxMemoryInMB=1024)
     return rf.fit(vec)
 
 

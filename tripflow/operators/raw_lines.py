@@ -104,10 +104,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_trip_lines(classified: DataFrame) -> DataFrame:
+    """The typed trips of the lines judged ``parsed``."""
     return (classified.filter(F.col("kind") == "parsed")
             .select("file_name", "line_no", *CSV_TRIP_COLUMNS))
 
 
 def trip_line_quarantine(classified: DataFrame) -> DataFrame:
+    """The lines judged ``quarantined``, with the reason and the original
+    text."""
     return (classified.filter(F.col("kind") == "quarantined")
             .select("line_id", "file_name", "line_no", "reason", "value"))

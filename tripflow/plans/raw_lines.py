@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripflow import session
 from tripflow.plans import common
@@ -15,24 +15,29 @@ def split_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return raw_lines.split_raw_lines(tables.trip_csv_lines(spark, tables_dir))
 
 
-def parse_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
-    """Judge every line once, write the parsed rows and the quarantine, and
-    return the judged lines as written."""
+def parse_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
+    """Judge every line once and write the parsed and quarantined lines as one
+    dataset partitioned by ``kind`` (``kind=parsed`` holds the typed trips,
+    ``kind=quarantined`` the quarantine); blank and header lines are
+    skipped.  One pass over the lines."""
     judged = raw_lines.classify_lines(tables.trip_csv_lines(spark, tables_dir))
-    path = sinks.write_table(judged, f"{out_dir}/_judged")
-    judged = spark.read.parquet(path)
-    sinks.write_table(raw_lines.parse_trip_lines(judged), f"{out_dir}/trips")
-    sinks.write_table(raw_lines.trip_line_quarantine(judged), f"{out_dir}/quarantine")
-    return judged
+    path = f"{out_dir}/lines_by_kind"
+    (judged.filter(F.col("kind").isin("parsed", "quarantined"))
+     .write.mode("overwrite").partitionBy("kind").parquet(path))
+    return path
+
+
+def _read_kind(spark: SparkSession, out_dir: str, kind: str) -> DataFrame:
+    return spark.read.parquet(f"{out_dir}/lines_by_kind").filter(F.col("kind") == kind)
 
 
 def parse_trip_lines(spark: SparkSession, tables_dir: str,
                      out_dir: str | None = None) -> DataFrame:
     """Typed trips from the raw lines with the fixed eleven-column schema;
-    lines that do not parse go to the quarantine table."""
+    lines that do not parse go to the quarantine."""
     out_dir = out_dir or session.output_dir(spark, "parse_trip_lines")
     parse_lines(spark, tables_dir, out_dir)
-    return spark.read.parquet(f"{out_dir}/trips")
+    return raw_lines.parse_trip_lines(_read_kind(spark, out_dir, "parsed"))
 
 
 def trip_line_quarantine(spark: SparkSession, tables_dir: str,
@@ -41,7 +46,7 @@ def trip_line_quarantine(spark: SparkSession, tables_dir: str,
     reason."""
     out_dir = out_dir or session.output_dir(spark, "parse_trip_lines")
     parse_lines(spark, tables_dir, out_dir)
-    return spark.read.parquet(f"{out_dir}/quarantine")
+    return raw_lines.trip_line_quarantine(_read_kind(spark, out_dir, "quarantined"))
 
 
 # Reference SQL (DuckDB) stating what each job above returns.
@@ -111,8 +116,6 @@ def csv_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning outcomes of the trips parsed from the raw CSV lines, per
     source file: how many parsed rows the cleaning rules keep, and how many
     each rule rejects (all four outcomes per file, zero-filled)."""
-    from pyspark.sql import functions as F
-
     from tripflow.operators import clean
     judged = raw_lines.classify_lines(tables.trip_csv_lines(spark, tables_dir))
     parsed = raw_lines.parse_trip_lines(judged)
