@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, functions as F
 
 from tripflow import config
@@ -29,15 +31,20 @@ def collect_small(df: DataFrame, what: str, max_rows: int = config.MAX_LITERAL_R
     return rows
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
     """Round-robin ``df`` over the cluster's cores when it has fewer
     partitions than cores (a small file read as one split).
 
-    Used before CPU-heavy per-row work such as k-means passes and silhouette
-    scoring.  A large input already has many more splits than cores and is
-    returned unchanged, so no shuffle is added at scale.
+    Used before CPU-heavy per-row work such as k-means passes, forests and
+    silhouette scoring.  A large input already has many more splits than cores
+    and is returned unchanged, so no shuffle is added at scale.  After a
+    shuffle the row order inside a partition depends on fetch order; seeded
+    samplers (bootstrap, k-means starts) read rows in that order, so when
+    ``order_by`` is given the rows are sorted within each partition to keep
+    results reproducible.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    out = df.repartition(cores)
+    return out.sortWithinPartitions(*order_by) if order_by else out

@@ -43,10 +43,12 @@ class ModelStudy:
             kept = common.kept_trips(spark, tables_dir)
         if weather is None:
             weather = common.weather(spark, tables_dir)
-        table = feat.trip_features(kept, weather, mode, keep=("pickup_datetime",))
+        table = feat.trip_features(kept, weather, mode, keep=("pickup_datetime", "uploaded_at"))
         rows = derive.with_split(feat.complete_rows(table), mode=mode)
         rows = rows.withColumn("part_of_day_", F.col("part_of_day"))
-        self.rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
+        # A total order up to identical rows, so seeded fits are reproducible.
+        order = ("id", "uploaded_at", "pickup_datetime", "trip_duration")
+        self.rows = spread(rows, order_by=order).persist(StorageLevel.MEMORY_AND_DISK)
         counted = self.rows if mode == "legacy" else self.rows.filter(F.col("split") == "train")
         self.index = feat.index_categories(counted)
         self.n_slots = len(feat.slot_names(self.index, self.extra))
