@@ -60,9 +60,9 @@ def quoted_fields(line: Column) -> Column:
     return F.transform(raw, lambda f: F.trim(F.regexp_replace(f, r'(?s)^"(.*)"$', "$1")))
 
 
-def _typed(name: str, raw: Column) -> tuple[Column, Column]:
-    """(typed value, ok) for one field; an empty field is null and ok."""
-    empty = raw == ""
+def _typed(name: str, raw: Column) -> Column:
+    """The typed value of one field, null when the field is empty or does not
+    read as its type."""
     if name in INT_FIELDS:
         val = text.parse_integer(raw, INT_FIELDS[name])
     elif name in DECIMAL_FIELDS:
@@ -71,36 +71,42 @@ def _typed(name: str, raw: Column) -> tuple[Column, Column]:
         val = text.parse_datetime(raw)
     else:
         val = raw
-    typed = F.when(~empty, val)
-    ok = empty | val.isNotNull()
-    return typed, ok
+    return F.when(raw != "", val)
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Judge every line: ``kind`` is ``blank``, ``header``, ``parsed`` or
     ``quarantined``; quarantined lines carry a ``reason`` (``field_count`` or
-    ``bad_value``) and parsed lines the eleven typed fields."""
-    prepared = lines.withColumn("_line", prepared_value("value"))
-    with_fields = prepared.withColumn("_f", quoted_fields(F.col("_line")))
-    typed_cols = {}
+    ``bad_value``) and parsed lines the eleven typed fields.
+
+    Computed in stages (fields, then typed values, then the verdict) so that
+    each expensive expression is evaluated once per line.  A field reads when
+    it is empty (null) or its typed value is not null.
+    """
+    n = len(CSV_TRIP_COLUMNS)
+    split = (lines.withColumn("_line", prepared_value("value"))
+             .withColumn("_f", quoted_fields(F.col("_line"))))
+    staged = split.withColumns({
+        **{f"_r_{c}": F.try_element_at(F.col("_f"), F.lit(i + 1))
+           for i, c in enumerate(CSV_TRIP_COLUMNS)},
+        "_n": F.size("_f"),
+        "_blank": F.trim(F.col("_line")) == "",
+        "_header": F.col("_line") == HEADER,
+    })
+    staged = staged.withColumns({f"_v_{c}": _typed(c, F.col(f"_r_{c}")) for c in CSV_TRIP_COLUMNS})
     ok = F.lit(True)
-    for i, name in enumerate(CSV_TRIP_COLUMNS):
-        raw = F.col("_f")[i]
-        typed, field_ok = _typed(name, raw)
-        typed_cols[name] = typed
-        ok = ok & field_ok
-    n_fields = F.size("_f")
-    blank = F.trim(F.col("_line")) == ""
-    header = F.col("_line") == HEADER
-    kind = (F.when(blank, "blank").when(header, "header")
-            .when((n_fields == len(CSV_TRIP_COLUMNS)) & ok, "parsed")
-            .otherwise("quarantined"))
-    reason = (F.when(kind != "quarantined", F.lit(None))
-              .when(n_fields != len(CSV_TRIP_COLUMNS), "field_count")
+    for c in CSV_TRIP_COLUMNS:
+        ok = ok & ((F.col(f"_r_{c}") == "") | F.col(f"_v_{c}").isNotNull())
+    staged = staged.withColumn("kind", F.when(F.col("_blank"), "blank")
+                               .when(F.col("_header"), "header")
+                               .when((F.col("_n") == n) & ok, "parsed")
+                               .otherwise("quarantined"))
+    reason = (F.when(F.col("kind") != "quarantined", F.lit(None))
+              .when(F.col("_n") != n, "field_count")
               .otherwise("bad_value"))
-    return with_fields.select(
-        "line_id", "file_name", "line_no", "value", kind.alias("kind"), reason.alias("reason"),
-        *[F.when(kind == "parsed", c).alias(n) for n, c in typed_cols.items()])
+    return staged.select(
+        "line_id", "file_name", "line_no", "value", "kind", reason.alias("reason"),
+        *[F.when(F.col("kind") == "parsed", F.col(f"_v_{c}")).alias(c) for c in CSV_TRIP_COLUMNS])
 
 
 def parse_trip_lines(classified: DataFrame) -> DataFrame:

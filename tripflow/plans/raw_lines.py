@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tripflow import session
 from tripflow.plans import common
 from tripflow.operators import raw_lines
+from tripflow.operators.joins import spread
 from tripflow.sources import sinks, tables
 
 
@@ -20,7 +21,7 @@ def parse_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     dataset partitioned by ``kind`` (``kind=parsed`` holds the typed trips,
     ``kind=quarantined`` the quarantine); blank and header lines are
     skipped.  One pass over the lines."""
-    judged = raw_lines.classify_lines(tables.trip_csv_lines(spark, tables_dir))
+    judged = raw_lines.classify_lines(spread(tables.trip_csv_lines(spark, tables_dir)))
     path = f"{out_dir}/lines_by_kind"
     (judged.filter(F.col("kind").isin("parsed", "quarantined"))
      .write.mode("overwrite").partitionBy("kind").parquet(path))
