@@ -17,14 +17,15 @@ def split_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def parse_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
-    """Judge every line once and write the parsed and quarantined lines as one
-    dataset partitioned by ``kind`` (``kind=parsed`` holds the typed trips,
-    ``kind=quarantined`` the quarantine); blank and header lines are
-    skipped.  One pass over the lines."""
+    """Judge every line once and write all judged lines as one dataset
+    partitioned by ``kind``: ``kind=parsed`` holds the typed trips,
+    ``kind=quarantined`` the quarantine, and blank and header lines their own
+    small partitions.  One pass over the lines; writing every kind (rather
+    than filtering first) keeps the optimizer from copying the whole verdict
+    expression into a filter."""
     judged = raw_lines.classify_lines(spread(tables.trip_csv_lines(spark, tables_dir)))
     path = f"{out_dir}/lines_by_kind"
-    (judged.filter(F.col("kind").isin("parsed", "quarantined"))
-     .write.mode("overwrite").partitionBy("kind").parquet(path))
+    judged.write.mode("overwrite").partitionBy("kind").parquet(path)
     return path
 
 
@@ -116,13 +117,16 @@ FROM judged WHERE kind = 'quarantined'"""
 def csv_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaning outcomes of the trips parsed from the raw CSV lines, per
     source file: how many parsed rows the cleaning rules keep, and how many
-    each rule rejects (all four outcomes per file, zero-filled)."""
+    each rule rejects (all four outcomes for every file, zero-filled).
+
+    The verdict goes into the conditional counts rather than a filter, so the
+    line classification is computed once per line."""
     from tripflow.operators import clean
-    judged = raw_lines.classify_lines(tables.trip_csv_lines(spark, tables_dir))
-    parsed = raw_lines.parse_trip_lines(judged)
-    outcome = F.coalesce(clean.rejection_reason(), F.lit("kept"))
-    counts = parsed.groupBy("file_name").agg(*[
-        F.count(F.when(outcome == o, 1)).alias(o) for o in clean.OUTCOMES])
+    judged = raw_lines.classify_lines(spread(tables.trip_csv_lines(spark, tables_dir)))
+    outcome = F.when(F.col("kind") == "parsed",
+                     F.coalesce(clean.rejection_reason(), F.lit("kept")))
+    counts = judged.withColumn("_outcome", outcome).groupBy("file_name").agg(*[
+        F.count(F.when(F.col("_outcome") == o, 1)).alias(o) for o in clean.OUTCOMES])
     stack = "stack({n}, {pairs}) as (outcome, n_rows)".format(
         n=len(clean.OUTCOMES), pairs=", ".join(f"'{o}', `{o}`" for o in clean.OUTCOMES))
     return counts.selectExpr("file_name", stack)
@@ -134,7 +138,7 @@ parsed AS (SELECT file_name,
            FROM judged WHERE kind = 'parsed'),
 o AS (SELECT file_name, coalesce({common.REJECTION_REASON_SQL}, 'kept') AS outcome FROM parsed),
 names AS (SELECT * FROM (VALUES ('kept'), ('duration'), ('stationary'), ('bbox')) v(outcome)),
-files AS (SELECT DISTINCT file_name FROM parsed)
+files AS (SELECT DISTINCT file_name FROM trip_csv_lines)
 SELECT f.file_name, n.outcome, CAST(count(o.outcome) AS BIGINT) AS n_rows
 FROM files f CROSS JOIN names n
 LEFT JOIN o ON o.file_name = f.file_name AND o.outcome = n.outcome
