@@ -82,9 +82,10 @@ def undirected_flows(labelled: DataFrame, centres: Centres, by: Sequence[str] =
     present (zero-filled) for every value of the ``by`` columns.  ``kind`` is
     ``intra`` within a zone, else ``inter``.
 
-    The counts are a keyed aggregate; the grid of every (group, pair) key is
-    small (the groups are read back after a size check) and is left-joined to
-    them so that pairs without trips show 0.
+    The counts are a keyed aggregate with partial aggregation.  Without
+    groups, the k(k+1)/2 zone pairs are left-joined to them so that pairs
+    without trips show 0; with groups, the few counts are read back after a
+    size check and the zero-filled grid is built from them.
     """
     counts = (_unordered(labelled).groupBy(*by, "cluster_a", "cluster_b")
               .agg(F.count(F.lit(1)).alias("trips")))
@@ -92,19 +93,26 @@ def undirected_flows(labelled: DataFrame, centres: Centres, by: Sequence[str] =
     pairs = [(a, b) for a in ids for b in ids if a <= b]
     spark = labelled.sparkSession
     if by:
-        counts = counts.cache()
-        groups = collect_small(counts.select(*by).distinct(), "flow groups")
-        grid_rows = [(*g, a, b) for g in groups for a, b in pairs]
+        # The counts are few (groups times pairs); bring them back once and
+        # build the zero-filled result on the driver.
+        rows = collect_small(counts, "flow counts")
+        found = {tuple(r[c] for c in (*by, "cluster_a", "cluster_b")): r["trips"] for r in rows}
+        groups = sorted({tuple(r[c] for c in by) for r in rows}, key=str)
         group_fields = [f for f in counts.schema.fields if f.name in by]
-    else:
-        grid_rows, group_fields = pairs, []
-    schema = T.StructType([*group_fields,
-                           T.StructField("cluster_a", T.IntegerType(), False),
+        schema = T.StructType([*group_fields,
+                               T.StructField("cluster_a", T.IntegerType(), False),
+                               T.StructField("cluster_b", T.IntegerType(), False),
+                               T.StructField("kind", T.StringType(), False),
+                               T.StructField("trips", T.LongType(), False)])
+        out_rows = [(*g, a, b, "intra" if a == b else "inter", int(found.get((*g, a, b), 0)))
+                    for g in groups for a, b in pairs]
+        return spark.createDataFrame(out_rows, schema)
+    schema = T.StructType([T.StructField("cluster_a", T.IntegerType(), False),
                            T.StructField("cluster_b", T.IntegerType(), False)])
-    grid = spark.createDataFrame(grid_rows, schema)
-    out = grid.join(counts, [*by, "cluster_a", "cluster_b"], "left")
+    grid = spark.createDataFrame(pairs, schema)
+    out = grid.join(counts, ["cluster_a", "cluster_b"], "left")
     return out.select(
-        *by, "cluster_a", "cluster_b",
+        "cluster_a", "cluster_b",
         F.when(F.col("cluster_a") == F.col("cluster_b"), "intra").otherwise("inter").alias("kind"),
         F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips"))
 
