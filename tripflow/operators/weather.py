@@ -105,15 +105,26 @@ def with_pickup_hour(trips: DataFrame) -> DataFrame:
     return trips.withColumn("hour", cal.hour_start("pickup_datetime"))
 
 
-def attach_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
+def attach_weather(trips: DataFrame, weather: DataFrame, on_missing: str = "null") -> DataFrame:
     """Left-join each trip to the first observation of its pickup hour.
 
     The lookup has at most one row per hour, so its size is bounded by the
-    hours covered, and it is broadcast after a row count.  The row count of
-    the result equals that of ``trips``.
+    hours covered, and it is broadcast after a row count.  With the default
+    ``on_missing="null"`` a trip whose hour has no observation keeps its row
+    with null weather, so the row count equals that of ``trips``;
+    ``"drop"`` drops such trips; ``"error"`` raises if there is any.
     """
+    if on_missing not in ("null", "drop", "error"):
+        raise ValueError(f"on_missing must be null, drop or error, not {on_missing!r}")
     lookup = broadcast_if_small(weather_lookup(weather))
-    return with_pickup_hour(trips).join(lookup, "hour", "left")
+    trips = with_pickup_hour(trips)
+    if on_missing == "drop":
+        return trips.join(lookup, "hour", "inner")
+    if on_missing == "error":
+        missing = trips.join(lookup.select("hour"), "hour", "left_anti").limit(1).count()
+        if missing:
+            raise ValueError("some trips have no weather observation for their pickup hour")
+    return trips.join(lookup, "hour", "left")
 
 
 def left_join_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:

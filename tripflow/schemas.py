@@ -2,6 +2,9 @@
 
 from pyspark.sql import types as T
 
+__all__ = ["T", "TABLES", "TAXI_TRIPS", "TRIP_CSV_LINES", "WEATHER_HOURLY", "LANDMARKS",
+           "ZONE_CENTROIDS", "TRIP_COLUMNS", "CSV_TRIP_COLUMNS"]
+
 TRIP_COLUMNS = (
     "id", "vendor_id", "pickup_datetime", "dropoff_datetime", "passenger_count",
     "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",

@@ -38,3 +38,12 @@ def write_report(df: DataFrame, path: str, label: Column | str, value: Column |
 def write_predictions(df: DataFrame, path: str) -> str:
     """Write every prediction row: model slots, actual duration, prediction."""
     return write_table(df, path)
+
+
+def write_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as CSV files, each with a header line and times as
+    ``yyyy-MM-dd HH:mm:ss`` (the trips file layout), replacing what was
+    there."""
+    (df.write.mode("overwrite").option("header", True)
+     .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+    return path

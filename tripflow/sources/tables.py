@@ -42,3 +42,25 @@ def landmarks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_centroids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Centres of saved pickup-zone models, one model per k."""
     return read_table(spark, tables_dir, "zone_centroids")
+
+
+def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read trips CSV files (header line, the eleven trip columns in file
+    order) with the fixed schema, never an inferred one.  Malformed values
+    become null; use ``tripflow.plans.raw_lines`` for a strict parse with a
+    quarantine of bad lines."""
+    schema = schemas.T.StructType([f for f in schemas.TAXI_TRIPS.fields
+                                   if f.name in schemas.CSV_TRIP_COLUMNS])
+    return (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+            .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
+
+
+def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read station CSV files (header line) with every field as text, in the
+    station layout; ``obs_seq`` numbers the rows in file order within each
+    file, so the first observation of an hour can be told apart.  Type the
+    result with ``tripflow.operators.weather.read_weather``."""
+    from pyspark.sql import functions as F
+    text_fields = [f for f in schemas.WEATHER_HOURLY.fields if f.name != "obs_seq"]
+    raw = spark.read.schema(schemas.T.StructType(text_fields)).option("header", True).csv(path)
+    return raw.withColumn("obs_seq", F.monotonically_increasing_id())
