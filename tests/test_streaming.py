@@ -121,4 +121,5 @@ def test_hourly_windows_drop_rows_behind_the_watermark(spark, scratch):
 
 
 def test_stream_path_accepts_a_single_file():
-    assert source.stream_path("/x/y/taxi_trips.parquet").endswith("/[t]axi_trips.parquet")
+    assert source.stream_path("/x/y/taxi_trips.parquet", True) == "/x/y/[t]axi_trips.parquet"
+    assert source.stream_path("/x/y/uploads.parquet/", False) == "/x/y/uploads.parquet"

@@ -8,29 +8,32 @@ path).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow import schemas, session
+from tripflow.sources import paths
 
 
-def stream_path(path: str) -> str:
-    """A path the file stream source accepts for ``path``."""
+def stream_path(path: str, is_file: bool) -> str:
+    """A path the file stream source accepts for ``path``: a folder as it is,
+    a single file through a one-character glob on its name."""
     path = path.rstrip("/")
-    if path.endswith(".parquet") and not os.path.isdir(path):
-        folder, name = os.path.split(path)
-        return f"{folder}/[{name[0]}]{name[1:]}"
-    return path
+    if not is_file:
+        return path
+    folder, name = path.rsplit("/", 1)
+    return f"{folder}/[{name[0]}]{name[1:]}"
 
 
 def trip_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                 ) -> DataFrame:
-    """Read the trip feed at ``path`` as a stream with the explicit schema."""
+    """Read the trip feed at ``path`` (a folder of uploads, or one file) as a
+    stream with the explicit schema."""
+    fs, p, _ = paths.filesystem(spark, path)
+    is_file = bool(fs.exists(p)) and bool(fs.getFileStatus(p).isFile())
     reader = spark.readStream.schema(schemas.TAXI_TRIPS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_path(path))
+    return reader.parquet(stream_path(path, is_file))
 
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
