@@ -1,7 +1,6 @@
 """Default thresholds and constants of the trip study.
 
-These are the values the original study used; every operator takes them as
-arguments so a caller can change them.
+Every operator takes these as arguments, so a caller can change them.
 """
 
 # Plausible meter time in seconds: 3 minutes to 6 hours, both ends included.
@@ -19,7 +18,7 @@ EARTH_RADIUS_KM = 6371.0
 
 # Temporal holdout: trips picked up before this date train the models.
 SPLIT_DATE = "2025-06-24"
-# Day-of-month cut used by the original study's holdout (legacy mode).
+# Day-of-month cut of the legacy holdout.
 SPLIT_DAY_OF_MONTH = 24
 
 # Bins of the log-duration histogram.
@@ -28,8 +27,8 @@ HISTOGRAM_BINS = 30
 # Seed used for every randomised fit.
 SEED = 1234
 
-# Weekday names for day_of_month % 7 in the original study's legacy calendar,
-# index 0 to 6 (a month starting on a Wednesday names days correctly).
+# Weekday names for day_of_month % 7 in the legacy calendar, index 0 to 6
+# (right only for a month that starts on a Wednesday).
 LEGACY_WEEKDAY_NAMES = (
     "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday", "Monday",
 )

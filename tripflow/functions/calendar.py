@@ -3,10 +3,10 @@
 Times are ``timestamp_ntz`` local city time, so no function here depends on
 the session time zone.
 
-``mode='calendar'`` uses the real calendar.  ``mode='legacy'`` reproduces the
-original study, which derived weekdays and weekends from the day of month
-alone: the weekday is named from ``day_of_month % 7`` and only the 4th and 5th
-are weekend days.
+``mode='calendar'`` uses the real calendar.  ``mode='legacy'`` derives weekdays
+and weekends from the day of month alone: the weekday is named from
+``day_of_month % 7`` and only the 4th and 5th are weekend days, so that
+results computed that way can be reproduced.
 """
 
 from __future__ import annotations

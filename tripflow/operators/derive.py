@@ -47,7 +47,7 @@ def with_split(df: DataFrame, cutoff: str = config.SPLIT_DATE, mode: str = "cale
     """Add ``split``: ``train`` before the cutoff, else ``test``.
 
     Calendar mode compares pickup dates, so months never merge; legacy mode
-    compares the day of month, as the original study did.
+    compares the day of month.
     """
     if mode == "calendar":
         is_train = F.to_date("pickup_datetime") < F.lit(cutoff).cast("date")

@@ -19,8 +19,8 @@ def trip_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_calendar_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Calendar buckets as the original study derived them from the day of
-    month."""
+    """Calendar buckets derived from the day of month alone (legacy
+    mode)."""
     return _calendar(spark, tables_dir, "legacy")
 
 
@@ -37,7 +37,8 @@ def split_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "pickup_datetime", "split")
 
 
-# Reference SQL (DuckDB) stating what each job above returns.
+# DuckDB statements stating what each job above returns; the tests compare
+# each job with its statement.
 
 TRIP_CALENDAR_SQL = f"""WITH {common.KEPT_TRIPS_SQL}
 SELECT id, pickup_datetime, {common.calendar_sql('pickup_datetime')} FROM kept"""

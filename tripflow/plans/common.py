@@ -22,8 +22,8 @@ def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wx.read_weather(tables.weather_hourly(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) over the input tables registered as views under
-# their names.  The fragments below are shared by the statements beside each
+# DuckDB statements over the input tables registered as views under their
+# names.  The fragments below are shared by the statements beside each
 # job; each statement states what its job returns.
 
 DECIMAL_RE_SQL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"

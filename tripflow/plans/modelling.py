@@ -26,9 +26,8 @@ class ModelStudy:
     """Model rows, category index and assembled slots for one configuration.
 
     ``mode`` picks the calendar (``calendar`` or ``legacy``); in legacy mode
-    the holdout cuts at day of month 24 and the index counts all rows, as the
-    original study did; otherwise it cuts at the date and counts training
-    rows only.
+    the holdout cuts at day of month 24 and the index counts all rows;
+    otherwise it cuts at the date and counts training rows only.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str | None = None, mode: str = "calendar",
@@ -102,7 +101,7 @@ def trip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_features_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature table with the original study's day-of-month calendar."""
+    """The feature table with the legacy day-of-month calendar."""
     return feat.trip_features(common.kept_trips(spark, tables_dir),
                               common.weather(spark, tables_dir), "legacy")
 
@@ -262,7 +261,7 @@ def forest_duration_report(spark: SparkSession, tables_dir: str,
 
 def legacy_linear_report(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
-    """The original study's least-squares model: day-of-month calendar,
+    """The legacy least-squares model: day-of-month calendar,
     category index over all rows, train before day 24 of the month."""
     out_dir = out_dir or session.output_dir(spark, "legacy_linear_report")
     study = ModelStudy(spark, tables_dir, mode="legacy")
@@ -273,7 +272,8 @@ def legacy_linear_report(spark: SparkSession, tables_dir: str,
         study.close()
 
 
-# Reference SQL (DuckDB) stating what the deterministic jobs above return.
+# DuckDB statements stating what the deterministic jobs above return; the
+# tests compare each job with its statement.
 
 _FEATURE_BASE = f"""WITH {common.KEPT_TRIPS_SQL}, {common.KEPT_NUMBERED_SQL}, {common.TYPED_WEATHER_SQL},
 {common.WEATHER_LOOKUP_SQL}"""

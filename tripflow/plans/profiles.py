@@ -42,8 +42,8 @@ def duration_by_weekend(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duration_by_weekend_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekdays against weekends as the original study flagged them (only the
-    4th and 5th of the month are weekend)."""
+    """Weekdays against weekends in legacy mode (only the 4th and 5th of
+    the month are weekend)."""
     return _by(spark, tables_dir, cal.weekend_or_weekday("pickup_datetime", "legacy"),
                "weekend_or_weekday")
 
@@ -54,7 +54,8 @@ def duration_by_rush_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def duration_by_rush_hour_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rush hour as the original study flagged it."""
+    """Rush hour in legacy mode (every day but the 4th and 5th is a
+    weekday)."""
     return _by(spark, tables_dir, cal.weekday_rush_hour("pickup_datetime", "legacy"),
                "weekday_rush_hour")
 
@@ -108,7 +109,8 @@ def duration_profile_report(spark: SparkSession, tables_dir: str,
     return result
 
 
-# Reference SQL (DuckDB) stating what each job above returns.
+# DuckDB statements stating what each job above returns; the tests compare
+# each job with its statement.
 
 _K = f"WITH {common.KEPT_TRIPS_SQL}"
 _MEAN = "CAST(count(*) AS BIGINT) AS n_trips, avg(ln(trip_duration)) AS mean_log_duration"

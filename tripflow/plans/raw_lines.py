@@ -51,7 +51,8 @@ def trip_line_quarantine(spark: SparkSession, tables_dir: str,
     return raw_lines.trip_line_quarantine(_read_kind(spark, out_dir, "quarantined"))
 
 
-# Reference SQL (DuckDB) stating what each job above returns.
+# DuckDB statements stating what each job above returns; the tests compare
+# each job with its statement.
 
 SPLIT_RAW_LINES_SQL = """WITH h AS (SELECT file_name, value AS header FROM trip_csv_lines WHERE line_no = 1)
 SELECT l.line_id, l.file_name, l.line_no, CAST(len(string_split(l.value, ',')) AS INTEGER) AS n_fields,

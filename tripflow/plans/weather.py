@@ -65,7 +65,8 @@ def duration_by_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.mean_log_duration(attached, wx.rain_class(), "rain")
 
 
-# Reference SQL (DuckDB) stating what each job above returns.
+# DuckDB statements stating what each job above returns; the tests compare
+# each job with its statement.
 
 _W = f"WITH {common.TYPED_WEATHER_SQL}"
 _KW = f"WITH {common.KEPT_TRIPS_SQL}, {common.TYPED_WEATHER_SQL}, {common.WEATHER_LOOKUP_SQL}"

@@ -111,7 +111,8 @@ def given_centroid_silhouettes(spark: SparkSession, tables_dir: str) -> DataFram
     return grid.join(scores, ["endpoint", "k"], "left").select("endpoint", "k", "silhouette")
 
 
-# Reference SQL (DuckDB) stating what each job above returns.
+# DuckDB statements stating what each job above returns; the tests compare
+# each job with its statement.
 
 _L = f"WITH {common.KEPT_TRIPS_SQL}, {common.KEPT_NUMBERED_SQL}, {common.LABELLED_SQL}"
 
