@@ -1,4 +1,4 @@
-"""Small trip and weather rows built by the tests."""
+"""Small trip and weather rows made up for the tests."""
 
 import datetime as dt
 
