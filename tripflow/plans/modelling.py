@@ -122,7 +122,8 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     study = ModelStudy(spark, tables_dir)
     try:
         out = study.assembled.select("id", "split", "features", "label")
-        return _written(spark, out, session.output_dir(spark, "assemble_features", "rows"))
+        path = session.job_output_dir(spark, "assemble_features", tables_dir, "rows")
+        return _written(spark, out, path)
     finally:
         study.close()
 
@@ -156,7 +157,8 @@ def predict_duration_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     study = ModelStudy(spark, tables_dir)
     try:
         pred = study.linear_predictions(study.fit_linear())
-        out = _written(spark, pred, session.output_dir(spark, "predict_duration_linear", "rows"))
+        path = session.job_output_dir(spark, "predict_duration_linear", tables_dir, "rows")
+        out = _written(spark, pred, path)
     finally:
         study.close()
     return out.select(*PRED)
@@ -168,7 +170,8 @@ def predict_duration_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     study = ModelStudy(spark, tables_dir)
     try:
         pred = study.forest_predictions(study.fit_forest())
-        out = _written(spark, pred, session.output_dir(spark, "predict_duration_forest", "rows"))
+        path = session.job_output_dir(spark, "predict_duration_forest", tables_dir, "rows")
+        out = _written(spark, pred, path)
     finally:
         study.close()
     return out.select(*PRED)
@@ -237,7 +240,7 @@ def linear_duration_report(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Least squares on training trips; held-out metrics, with every test
     row's slots, actual duration and prediction written out."""
-    out_dir = out_dir or session.output_dir(spark, "linear_duration_report")
+    out_dir = out_dir or session.job_output_dir(spark, "linear_duration_report", tables_dir)
     study = ModelStudy(spark, tables_dir)
     try:
         pred = study.linear_predictions(study.fit_linear())
@@ -250,7 +253,7 @@ def forest_duration_report(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Regression forest (50 trees, depth 10) on the same slots and split;
     held-out metrics and every prediction written out."""
-    out_dir = out_dir or session.output_dir(spark, "forest_duration_report")
+    out_dir = out_dir or session.job_output_dir(spark, "forest_duration_report", tables_dir)
     study = ModelStudy(spark, tables_dir)
     try:
         pred = study.forest_predictions(study.fit_forest())
@@ -263,7 +266,7 @@ def legacy_linear_report(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """The legacy least-squares model: day-of-month calendar,
     category index over all rows, train before day 24 of the month."""
-    out_dir = out_dir or session.output_dir(spark, "legacy_linear_report")
+    out_dir = out_dir or session.job_output_dir(spark, "legacy_linear_report", tables_dir)
     study = ModelStudy(spark, tables_dir, mode="legacy")
     try:
         pred = study.linear_predictions(study.fit_linear())

@@ -96,7 +96,7 @@ def duration_profile_report(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
     """All five profiles in one table; each profile, the histogram and the
     per-trip log-log pairs are also written as outputs."""
-    out_dir = out_dir or session.output_dir(spark, "duration_profile_report")
+    out_dir = out_dir or session.job_output_dir(spark, "duration_profile_report", tables_dir)
     kept = common.kept_trips(spark, tables_dir)
     table = sinks.write_table(profiles.duration_profiles(kept), f"{out_dir}/profiles")
     result = spark.read.parquet(table)

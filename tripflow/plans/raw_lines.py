@@ -37,7 +37,7 @@ def parse_trip_lines(spark: SparkSession, tables_dir: str,
                      out_dir: str | None = None) -> DataFrame:
     """Typed trips from the raw lines with the fixed eleven-column schema;
     lines that do not parse go to the quarantine."""
-    out_dir = out_dir or session.output_dir(spark, "parse_trip_lines")
+    out_dir = out_dir or session.job_output_dir(spark, "parse_trip_lines", tables_dir)
     parse_lines(spark, tables_dir, out_dir)
     return raw_lines.parse_trip_lines(_read_kind(spark, out_dir, "parsed"))
 
@@ -46,7 +46,7 @@ def trip_line_quarantine(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Raw lines that are neither header, blank nor parsable, with the
     reason."""
-    out_dir = out_dir or session.output_dir(spark, "parse_trip_lines")
+    out_dir = out_dir or session.job_output_dir(spark, "parse_trip_lines", tables_dir)
     parse_lines(spark, tables_dir, out_dir)
     return raw_lines.trip_line_quarantine(_read_kind(spark, out_dir, "quarantined"))
 

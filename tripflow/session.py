@@ -48,6 +48,12 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tripflow", *parts])
 
 
+def job_output_dir(spark: SparkSession, job: str, tables_dir: str, *parts: str) -> str:
+    """The outputs of ``job`` run over ``tables_dir``: each input location gets
+    its own folder, so runs over different inputs never mix."""
+    return output_dir(spark, job, source_tag(tables_dir), *parts)
+
+
 def source_tag(path: str) -> str:
     """A short stable tag of an input location, so that resumable jobs keep
     separate progress for separate inputs."""

@@ -40,4 +40,4 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Outputs and checkpoints of one streaming job over one source.  Each
     source gets its own folder, so a checkpoint is never reused for another
     feed."""
-    return session.output_dir(spark, job, session.source_tag(source))
+    return session.job_output_dir(spark, job, source)
