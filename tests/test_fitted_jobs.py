@@ -103,3 +103,25 @@ def test_small_silhouette_against_brute_force_on_real_points(spark, tables):
                                "x double, y double, label int")
     assert sil.silhouette(df, "label").first()[0] == pytest.approx(brute_silhouette(pts, labels),
                                                                    abs=1e-9)
+
+
+def test_upload_delay_profile(spark, tables):
+    from tripflow.plans import cleaning
+    out = {(r.vendor_id, r.store_and_fwd_flag): r
+           for r in cleaning.upload_delay_profile(spark, tables).collect()}
+    rows = (common.trips(spark, tables).filter("dropoff_datetime is not null")
+            .select("vendor_id", "store_and_fwd_flag", "dropoff_datetime", "uploaded_at").collect())
+    groups = {}
+    for r in rows:
+        groups.setdefault((r.vendor_id, r.store_and_fwd_flag), []).append(
+            int((r.uploaded_at - r.dropoff_datetime).total_seconds() // 1)
+            if r.uploaded_at >= r.dropoff_datetime
+            else -int((r.dropoff_datetime - r.uploaded_at).total_seconds() // 1))
+    assert set(out) == set(groups)
+    for key, values in groups.items():
+        v = np.sort(values)
+        got = out[key]
+        assert got.n_rows == len(v) and got.max_delay_s == v[-1]
+        for q, col in ((0.5, "p50_delay_s"), (0.9, "p90_delay_s"), (0.99, "p99_delay_s")):
+            ranks = np.nonzero(v == getattr(got, col))[0] + 1
+            assert len(ranks) and min(abs(ranks - q * len(v))) <= 0.01 * len(v) + 1

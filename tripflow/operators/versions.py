@@ -44,3 +44,20 @@ def merge_latest(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
     """Upsert ``incoming`` into ``current``, keeping the latest upload per id."""
     both = incoming if current is None else current.unionByName(incoming)
     return latest_versions(both)
+
+
+def upload_delay_profile(trips: DataFrame, quantiles=(0.5, 0.9, 0.99),
+                         accuracy: int = 10000) -> DataFrame:
+    """Seconds from drop-off to upload per vendor and store-and-forward flag:
+    rows, mean and largest delay, and approximate quantiles (one mergeable
+    sketch per group).  Rows without a drop-off time are left out.  This is
+    what a streaming job's lateness allowance has to cover."""
+    delay = F.timestamp_diff("SECOND", F.col("dropoff_datetime"), F.col("uploaded_at"))
+    rows = trips.filter(F.col("dropoff_datetime").isNotNull()).withColumn("delay_s", delay)
+    out = rows.groupBy("vendor_id", "store_and_fwd_flag").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.avg("delay_s").alias("mean_delay_s"),
+        F.max("delay_s").alias("max_delay_s"),
+        F.percentile_approx("delay_s", list(quantiles), accuracy).alias("q"))
+    names = [f"p{int(round(q * 100))}_delay_s" for q in quantiles]
+    return out.select("vendor_id", "store_and_fwd_flag", "n_rows", "mean_delay_s", "max_delay_s",
+                      *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
