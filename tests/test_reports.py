@@ -44,7 +44,8 @@ def test_profile_report_outputs(spark, data_dir, scratch):
     tables = f"{data_dir}/sf0.001"
     profiles.duration_profile_report(spark, tables, scratch)
     for name in ("date", "weekday", "part_of_day", "weekend", "rush_hour"):
-        buckets = [ln.split(" : ")[0] for ln in lines_of(os.path.join(scratch, f"profile_{name}"))]
+        folder = os.path.join(scratch, "profile_reports", f"profile={name}")
+        buckets = [ln.split(" : ")[0] for ln in lines_of(folder)]
         assert buckets == sorted(buckets) and buckets
     assert spark.read.parquet(os.path.join(scratch, "histogram")).count() == 30
 

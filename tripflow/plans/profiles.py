@@ -94,16 +94,23 @@ def duration_quantiles_approx(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def duration_profile_report(spark: SparkSession, tables_dir: str,
                             out_dir: str | None = None) -> DataFrame:
-    """All five profiles in one table; each profile, the histogram and the
-    per-trip log-log pairs are also written as outputs."""
+    """All five profiles in one table; each profile (sorted by bucket, in
+    ``profile_reports/profile=<name>``), the histogram and the per-trip
+    log-log pairs are also written as outputs."""
     out_dir = out_dir or session.job_output_dir(spark, "duration_profile_report", tables_dir)
     kept = common.kept_trips(spark, tables_dir)
     table = sinks.write_table(profiles.duration_profiles(kept), f"{out_dir}/profiles")
     result = spark.read.parquet(table)
-    for name in profiles.PROFILES:
-        sinks.write_report(result.filter(F.col("profile") == name), f"{out_dir}/profile_{name}",
-                           "bucket", F.format_string("%d : %.6f", "n_trips", "mean_log_duration"),
-                           order_by=["bucket"])
+    # One small job writes every profile as its own folder of
+    # "bucket : n_trips : mean" lines, sorted by bucket.
+    lines = result.select(
+        "profile", "bucket",
+        F.concat_ws(" : ", "bucket", F.format_string("%d : %.6f", "n_trips",
+                                                      "mean_log_duration")).alias("value"))
+    # Already ordered by (profile, bucket), the rows need no further sort by
+    # the partitioned writer, so each folder keeps bucket order.
+    (lines.coalesce(1).sortWithinPartitions("profile", "bucket").select("profile", "value")
+     .write.mode("overwrite").partitionBy("profile").text(f"{out_dir}/profile_reports"))
     sinks.write_table(profiles.log_duration_histogram(kept), f"{out_dir}/histogram")
     sinks.write_table(profiles.log_log_pairs(kept), f"{out_dir}/log_log_pairs")
     return result
