@@ -125,3 +125,20 @@ def test_upload_delay_profile(spark, tables):
         for q, col in ((0.5, "p50_delay_s"), (0.9, "p90_delay_s"), (0.99, "p99_delay_s")):
             ranks = np.nonzero(v == getattr(got, col))[0] + 1
             assert len(ranks) and min(abs(ranks - q * len(v))) <= 0.01 * len(v) + 1
+
+
+@pytest.mark.parametrize("mode", ["calendar", "legacy"])
+def test_least_squares_predictions_match_numpy_on_the_model_rows(spark, tables, mode):
+    study = modelling.ModelStudy(spark, tables, mode=mode)
+    try:
+        model = study.fit_linear()
+        train = study.train().select("features", "label").collect()
+        test = study.test().select("features", "label").collect()
+        got = np.array([r[0] for r in study.test().select(model.predict()).collect()])
+    finally:
+        study.close()
+    X = np.array([[1.0, *r.features] for r in train])
+    y = np.array([r.label for r in train])
+    beta = np.linalg.lstsq(X, y, rcond=None)[0]
+    want = np.array([[1.0, *r.features] for r in test]) @ beta
+    assert np.allclose(got, want, rtol=1e-4, atol=1e-6)
