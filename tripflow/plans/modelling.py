@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tripflow import session
 from tripflow.operators import derive, features as feat, models
-from tripflow.operators.joins import spread
-from tripflow.operators.zones import collect_small
+from tripflow.operators.joins import collect_small, spread
 from tripflow.plans import common
 from tripflow.sources import sinks
 
