@@ -175,3 +175,15 @@ def landmark_clusters(landmarks: DataFrame, centres: Centres) -> DataFrame:
         km = F.when(F.col("cluster_id") == c, d) if km is None else km.when(F.col("cluster_id") == c, d)
     return labelled.select("landmark_id", "name", F.col("cluster_id").cast("int"),
                            km.alias("km_to_centre"))
+
+
+def zone_pair_speed(labelled: DataFrame) -> DataFrame:
+    """Per unordered zone pair and pickup hour: trips, mean great-circle
+    speed in km/h (distance over meter time) and its spread, a view of
+    congestion between zones over the day."""
+    d = derive.with_distance(_unordered(labelled))
+    speed = d["great_circle_km"] / (d["trip_duration"] / 3600.0)
+    return (d.withColumn("_speed", speed)
+            .groupBy("cluster_a", "cluster_b", F.hour("pickup_datetime").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n_trips"), F.avg("_speed").alias("mean_kmh"),
+                 F.stddev_pop("_speed").alias("sd_kmh")))

@@ -77,6 +77,13 @@ def zone_hourly_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.avg(F.ln("trip_duration")).alias("mean_log_duration")))
 
 
+def zone_pair_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean great-circle speed of kept trips per pair of saved zones (both
+    directions together) and pickup hour."""
+    labelled, _ = _labelled(spark, tables_dir)
+    return zones.zone_pair_speed(labelled)
+
+
 ENDPOINTS = {"pickup": ("pickup_longitude", "pickup_latitude"),
              "dropoff": ("dropoff_longitude", "dropoff_latitude")}
 
@@ -219,3 +226,11 @@ ZONE_HOURLY_DEMAND_SQL = f"""{_L}
 SELECT pickup_cluster AS cluster_id, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
        CAST(count(*) AS BIGINT) AS n_pickups, avg(ln(trip_duration)) AS mean_log_duration
 FROM labelled GROUP BY 1, 2"""
+
+ZONE_PAIR_SPEED_SQL = f"""{_L}
+SELECT least(pickup_cluster, dropoff_cluster) AS cluster_a,
+       greatest(pickup_cluster, dropoff_cluster) AS cluster_b,
+       CAST(hour(pickup_datetime) AS INTEGER) AS hour, CAST(count(*) AS BIGINT) AS n_trips,
+       avg({common.GREAT_CIRCLE_KM_SQL} / (trip_duration / 3600.0)) AS mean_kmh,
+       stddev_pop({common.GREAT_CIRCLE_KM_SQL} / (trip_duration / 3600.0)) AS sd_kmh
+FROM labelled GROUP BY 1, 2, 3"""
