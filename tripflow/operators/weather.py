@@ -148,3 +148,19 @@ def trips_without_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
 def rain_class(precipitation: Column | str = "precipitation") -> Column:
     p = F.col(precipitation) if isinstance(precipitation, str) else precipitation
     return F.when(p > 0, "wet").when(p == 0, "dry").otherwise("unknown")
+
+
+def weather_gap_hours(trips: DataFrame, weather: DataFrame) -> DataFrame:
+    """Per weather field, the pickup hours of ``trips`` whose first
+    observation gives no value for that field (or that have no observation):
+    ``field, hour, observed, n_trips``.  Trips are first counted per hour
+    (partial aggregation), so only one row per hour meets the lookup."""
+    per_hour = with_pickup_hour(trips).groupBy("hour").agg(F.count(F.lit(1)).alias("n_trips"))
+    lookup = broadcast_if_small(weather_lookup(weather))
+    joined = per_hour.join(lookup, "hour", "left")
+    gaps = F.explode(F.array(*[
+        F.struct(F.lit(f).alias("field"), F.col(f).isNull().alias("missing"))
+        for f in WEATHER_FIELDS])).alias("g")
+    return (joined.select("hour", "n_trips", F.col("obs_seq").isNotNull().alias("observed"), gaps)
+            .filter("g.missing")
+            .select(F.col("g.field").alias("field"), "hour", "observed", "n_trips"))

@@ -58,6 +58,13 @@ def weather_hour_key(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "pickup_datetime", "hour_key")
 
 
+def weather_gap_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per weather field, the pickup hours of kept trips that get no value
+    for it from the lookup, and how many trips each such hour holds."""
+    return wx.weather_gap_hours(common.kept_trips(spark, tables_dir),
+                                common.weather(spark, tables_dir))
+
+
 def duration_by_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean log duration in dry, wet and unknown pickup hours."""
     attached = wx.attach_weather(common.kept_trips(spark, tables_dir),
@@ -115,3 +122,15 @@ SELECT CASE WHEN l.precipitation > 0 THEN 'wet' WHEN l.precipitation = 0 THEN 'd
        CAST(count(*) AS BIGINT) AS n_trips, avg(ln(k.trip_duration)) AS mean_log_duration
 FROM kept k LEFT JOIN lookup l ON l.hour = date_trunc('hour', k.pickup_datetime)
 GROUP BY 1"""
+
+WEATHER_GAP_HOURS_SQL = f"""{_KW},
+per_hour AS (SELECT date_trunc('hour', pickup_datetime) AS hour, count(*) AS n FROM kept GROUP BY 1),
+j AS (SELECT p.hour, p.n, l.obs_seq, l.temperature, l.pressure, l.precipitation
+      FROM per_hour p LEFT JOIN lookup l ON l.hour = p.hour)
+SELECT 'temperature' AS field, hour, obs_seq IS NOT NULL AS observed, CAST(n AS BIGINT) AS n_trips
+FROM j WHERE temperature IS NULL
+UNION ALL
+SELECT 'pressure', hour, obs_seq IS NOT NULL, CAST(n AS BIGINT) FROM j WHERE pressure IS NULL
+UNION ALL
+SELECT 'precipitation', hour, obs_seq IS NOT NULL, CAST(n AS BIGINT) FROM j
+WHERE precipitation IS NULL"""
