@@ -142,3 +142,12 @@ def test_least_squares_predictions_match_numpy_on_the_model_rows(spark, tables,
     beta = np.linalg.lstsq(X, y, rcond=None)[0]
     want = np.array([[1.0, *r.features] for r in test]) @ beta
     assert np.allclose(got, want, rtol=1e-4, atol=1e-6)
+
+
+def test_forest_error_by_zone_pair_covers_every_test_row(spark, tables):
+    rows = modelling.forest_by_zone_pair(spark, tables).collect()
+    pred = modelling.predict_duration_forest(spark, tables).collect()
+    assert sum(r.n_rows for r in rows) == len(pred)
+    assert all(r.cluster_a <= r.cluster_b and r.mae >= abs(r.mean_error) - 1e-9 for r in rows)
+    total_abs = sum(abs(p.prediction - p.actual) for p in pred)
+    assert sum(r.mae * r.n_rows for r in rows) == pytest.approx(total_abs, rel=1e-9)

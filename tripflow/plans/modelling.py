@@ -225,6 +225,33 @@ def residuals_by_part_of_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         study.close()
 
 
+def forest_by_zone_pair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out error of the duration forest per unordered pair of saved
+    k = 3 zones (pickup and drop-off labelled by the nearest saved centre):
+    rows, mean absolute error and mean signed error, to show where the model
+    is weakest.  The coordinates are read from the model slots 1-4."""
+    from tripflow.functions import geo
+    from tripflow.operators import zones
+    from tripflow.sources import tables
+    centres = zones.model_centres(tables.zone_centroids(spark, tables_dir), 3)
+    study = ModelStudy(spark, tables_dir)
+    try:
+        pred = study.forest_predictions(study.fit_forest())
+        f = F.col("features")
+        labelled = pred.select(
+            "actual", "prediction",
+            geo.nearest_centre(f[1], f[2], centres).alias("pickup_cluster"),
+            geo.nearest_centre(f[3], f[4], centres).alias("dropoff_cluster"))
+        e = F.col("prediction") - F.col("actual")
+        return _materialise(labelled.groupBy(
+            F.least("pickup_cluster", "dropoff_cluster").alias("cluster_a"),
+            F.greatest("pickup_cluster", "dropoff_cluster").alias("cluster_b"))
+            .agg(F.count(F.lit(1)).alias("n_rows"), F.avg(F.abs(e)).alias("mae"),
+                 F.avg(e).alias("mean_error")))
+    finally:
+        study.close()
+
+
 def _report(spark, study, model_name, pred, out_dir) -> DataFrame:
     written = _written(spark, pred.select("id", "features", "actual", "prediction"),
                        f"{out_dir}/predictions")
