@@ -187,3 +187,20 @@ def zone_pair_speed(labelled: DataFrame) -> DataFrame:
             .groupBy("cluster_a", "cluster_b", F.hour("pickup_datetime").alias("hour"))
             .agg(F.count(F.lit(1)).alias("n_trips"), F.avg("_speed").alias("mean_kmh"),
                  F.stddev_pop("_speed").alias("sd_kmh")))
+
+
+def zone_net_flow(labelled: DataFrame) -> DataFrame:
+    """Per zone and hour of day: pickups in the zone, drop-offs in it, and the
+    net inflow of cabs (drop-offs minus pickups).  A pickup counts at its
+    pickup hour, a drop-off at pickup time plus meter time (the drop-off
+    stamp can be missing).  Each trip becomes two rows, aggregated once."""
+    dropoff_at = F.timestamp_add("SECOND", F.col("trip_duration"), F.col("pickup_datetime"))
+    ends = F.explode(F.array(
+        F.struct(F.col("pickup_cluster").alias("cluster_id"),
+                 F.hour("pickup_datetime").alias("hour"), F.lit(1).alias("pickup")),
+        F.struct(F.col("dropoff_cluster").alias("cluster_id"),
+                 F.hour(dropoff_at).alias("hour"), F.lit(0).alias("pickup")))).alias("e")
+    counts = (labelled.select(ends).groupBy("e.cluster_id", "e.hour")
+              .agg(F.sum("e.pickup").cast("bigint").alias("n_pickups"),
+                   F.sum(1 - F.col("e.pickup")).cast("bigint").alias("n_dropoffs")))
+    return counts.withColumn("net_inflow", F.col("n_dropoffs") - F.col("n_pickups"))

@@ -84,6 +84,13 @@ def zone_pair_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.zone_pair_speed(labelled)
 
 
+def zone_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pickups, drop-offs and net inflow of kept trips per saved k = 3 zone
+    and hour of day."""
+    labelled, _ = _labelled(spark, tables_dir)
+    return zones.zone_net_flow(labelled)
+
+
 ENDPOINTS = {"pickup": ("pickup_longitude", "pickup_latitude"),
              "dropoff": ("dropoff_longitude", "dropoff_latitude")}
 
@@ -234,3 +241,13 @@ SELECT least(pickup_cluster, dropoff_cluster) AS cluster_a,
        avg({common.GREAT_CIRCLE_KM_SQL} / (trip_duration / 3600.0)) AS mean_kmh,
        stddev_pop({common.GREAT_CIRCLE_KM_SQL} / (trip_duration / 3600.0)) AS sd_kmh
 FROM labelled GROUP BY 1, 2, 3"""
+
+ZONE_NET_FLOW_SQL = f"""{_L},
+ends AS (SELECT pickup_cluster AS cluster_id, hour(pickup_datetime) AS hour, 1 AS pickup FROM labelled
+         UNION ALL
+         SELECT dropoff_cluster, hour(pickup_datetime + trip_duration * INTERVAL 1 SECOND), 0
+         FROM labelled)
+SELECT cluster_id, CAST(hour AS INTEGER) AS hour, CAST(sum(pickup) AS BIGINT) AS n_pickups,
+       CAST(sum(1 - pickup) AS BIGINT) AS n_dropoffs,
+       CAST(sum(1 - pickup) - sum(pickup) AS BIGINT) AS net_inflow
+FROM ends GROUP BY 1, 2"""
