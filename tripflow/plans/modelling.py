@@ -105,6 +105,21 @@ def trip_features_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
                               common.weather(spark, tables_dir), "legacy")
 
 
+def model_row_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup date: kept trips, those with every numeric model input
+    (passengers and the pickup hour's temperature, pressure and
+    precipitation), and their share, i.e. the rows the models can use."""
+    table = feat.trip_features(common.kept_trips(spark, tables_dir),
+                               common.weather(spark, tables_dir), "calendar",
+                               keep=("pickup_datetime",))
+    complete = F.lit(True)
+    for c in feat.REQUIRED:
+        complete = complete & F.col(c).isNotNull()
+    out = table.groupBy(F.to_date("pickup_datetime").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("n_trips"), F.count(F.when(complete, 1)).alias("n_model_rows"))
+    return out.withColumn("share", F.col("n_model_rows") / F.col("n_trips"))
+
+
 def index_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each calendar category value: its training count, frequency index and
     one-hot slot."""
@@ -371,3 +386,14 @@ ASSEMBLE_FEATURES_SQL = f"{_MODEL_CTES} SELECT * FROM assembled"
 FEATURE_PREVIEW_SQL = f"""{_MODEL_CTES}
 SELECT CAST(row_number() OVER (ORDER BY id, label, split) AS INTEGER) AS position, id, split, features, label
 FROM assembled ORDER BY id, label, split LIMIT 20"""
+
+MODEL_ROW_COVERAGE_SQL = f"""{_FEATURE_BASE}
+SELECT CAST(k.pickup_datetime AS DATE) AS pickup_date, CAST(count(*) AS BIGINT) AS n_trips,
+       CAST(count(*) FILTER (WHERE k.passenger_count IS NOT NULL AND l.temperature IS NOT NULL
+                             AND l.pressure IS NOT NULL AND l.precipitation IS NOT NULL) AS BIGINT)
+         AS n_model_rows,
+       count(*) FILTER (WHERE k.passenger_count IS NOT NULL AND l.temperature IS NOT NULL
+                        AND l.pressure IS NOT NULL AND l.precipitation IS NOT NULL) / count(*)
+         AS share
+{_FEATURE_FROM}
+GROUP BY 1"""
