@@ -17,9 +17,10 @@ import os
 import re
 import struct
 
-#: A space that no word follows: such a text is cut with a pattern instead.
-_LONE_SPACE = re.compile(r" (?=\s|\Z)")
 _CUT = re.compile(r" (?=\S)")
+#: A space before more white space: texts with one are cut with the pattern,
+#: which is slower than a plain split.
+_WIDE = [" " + chr(i) for i in range(0x3001) if chr(i).isspace()]
 #: Letters below this are letters in every Unicode version.
 _SETTLED = "ɐ"
 #: Pieces remembered by one Python worker: about 100 MB.
@@ -34,7 +35,9 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def cut(text: str) -> list[str]:
     """``text`` cut before each space that a non-space follows; the space is
     left out, so all pieces but the first stand for a space and the piece."""
-    return _CUT.split(text) if _LONE_SPACE.search(text) else text.split(" ")
+    if text.endswith(" ") or any(wide in text for wide in _WIDE):
+        return _CUT.split(text)
+    return text.split(" ")
 
 
 class PieceMemory(dict):
