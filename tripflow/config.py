@@ -46,3 +46,7 @@ MAX_LITERAL_ROWS = 1000
 # (lookups here are hours, file headers or cluster statistics: at most a few
 # hundred bytes a row, so this keeps a broadcast to tens of megabytes).
 MAX_BROADCAST_ROWS = 100_000
+
+# Partitions of the rows that a model is fitted on; set
+# spark.tripflow.fitPartitions to use more for a large input.
+FIT_PARTITIONS = 32

@@ -11,13 +11,13 @@ from pyspark.sql import Column, functions as F
 
 # An optionally signed decimal number: digits with an optional fraction, or a
 # bare fraction.  No exponent, no NaN or infinity.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # An optionally signed whole number.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # yyyy-MM-dd HH:mm:ss, hours 00-23, minutes and seconds 00-59
-DATETIME_PATTERN = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])$")
+DATETIME_PATTERN = (r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([01][0-9]|2[0-3]):([0-5][0-9]):([0-5][0-9])\z")
 # M/d/yyyy H:mm, no zero padding required
-HOUR_KEY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})$"
+HOUR_KEY_PATTERN = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}) ([0-9]{1,2}):([0-9]{2})\z"
 
 
 def _col(c: Column | str) -> Column:

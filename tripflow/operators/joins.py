@@ -31,20 +31,15 @@ def collect_small(df: DataFrame, what: str, max_rows: int = config.MAX_LITERAL_R
     return rows
 
 
-def spread(df: DataFrame, order_by: Sequence[str] = ()) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer
-    partitions than cores (a small file read as one split).
-
-    Used before CPU-heavy per-row work such as k-means passes, forests and
-    silhouette scoring.  A large input already has many more splits than cores
-    and is returned unchanged, so no shuffle is added at scale.  After a
-    shuffle the row order inside a partition depends on fetch order; seeded
-    samplers (bootstrap, k-means starts) read rows in that order, so when
-    ``order_by`` is given the rows are sorted within each partition to keep
-    results reproducible.
+def fixed_partitions(df: DataFrame, order_by: Sequence[str], key: str = "id") -> DataFrame:
+    """The rows of ``df`` in a stated number of partitions by ``key``, sorted
+    within each.
+
+    Seeded fits (k-means starts, a forest's bootstrap) draw rows in that order.
+    It depends on the rows and on the setting ``spark.tripflow.fitPartitions``
+    alone, not on the input's files or the cluster, so the same seed and rows
+    give the same model.  ``key`` should be spread evenly: coordinates are not,
+    as many trips share one point.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    out = df.repartition(cores)
-    return out.sortWithinPartitions(*order_by) if order_by else out
+    n = int(df.sparkSession.conf.get("spark.tripflow.fitPartitions", str(config.FIT_PARTITIONS)))
+    return df.repartition(n, key).sortWithinPartitions(*order_by)

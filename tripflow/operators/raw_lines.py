@@ -50,7 +50,7 @@ def prepared_value(value: Column | str = "value") -> Column:
     return."""
     v = F.col(value) if isinstance(value, str) else value
     v = F.when(v.startswith(BOM), F.substring(v, 2, 1 << 30)).otherwise(v)
-    return F.regexp_replace(v, "\r$", "")
+    return F.regexp_replace(v, r"\r\z", "")
 
 
 def quoted_fields(line: Column) -> Column:

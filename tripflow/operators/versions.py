@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from tripflow.operators import clean
 from tripflow.schemas import TRIP_COLUMNS
 
 
@@ -61,3 +62,27 @@ def upload_delay_profile(trips: DataFrame, quantiles=(0.5, 0.9, 0.99),
     names = [f"p{int(round(q * 100))}_delay_s" for q in quantiles]
     return out.select("vendor_id", "store_and_fwd_flag", "n_rows", "mean_delay_s", "max_delay_s",
                       *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+
+
+def vendor_quality_report(trips: DataFrame) -> DataFrame:
+    """Per vendor and upload date: rows delivered, exact re-deliveries,
+    corrections, and the rows' cleaning outcomes.
+
+    Rows collapse to one per id and upload time first.  A version is a
+    correction unless it is its id's first, so corrections are the versions of
+    a day less the ids first seen on it, and no id's versions need to meet."""
+    day = F.to_date("uploaded_at").alias("upload_date")
+    versions = (clean.with_outcome(trips).groupBy("id", "uploaded_at")
+                .agg(F.count(F.lit(1)).alias("n"), F.min("vendor_id").alias("vendor_id"),
+                     F.min("outcome").alias("outcome")))
+    delivered = versions.groupBy("vendor_id", day).agg(
+        F.sum("n").alias("n_rows"), F.sum(F.col("n") - 1).alias("n_repeats"),
+        F.count(F.lit(1)).alias("n_versions"),
+        *[F.sum(F.when(F.col("outcome") == o, F.col("n")).otherwise(F.lit(0))).alias(f"n_{o}")
+          for o in clean.OUTCOMES])
+    first = (trips.groupBy("id").agg(F.min(F.struct("uploaded_at", "vendor_id")).alias("f"))
+             .select("f.*").groupBy("vendor_id", day).agg(F.count(F.lit(1)).alias("n_first")))
+    corrections = F.col("n_versions") - F.coalesce("n_first", F.lit(0))
+    return (delivered.join(first, ["vendor_id", "upload_date"], "left")
+            .select("vendor_id", "upload_date", "n_rows", "n_repeats",
+                    corrections.alias("n_corrections"), *[f"n_{o}" for o in clean.OUTCOMES]))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from tripflow import session
 from tripflow.operators import derive, features as feat, models
-from tripflow.operators.joins import collect_small, spread
+from tripflow.operators.joins import collect_small, fixed_partitions
 from tripflow.plans import common
 from tripflow.sources import sinks
 
@@ -46,7 +46,7 @@ class ModelStudy:
         rows = rows.withColumn("part_of_day_", F.col("part_of_day"))
         # A total order up to identical rows, so seeded fits are reproducible.
         order = ("id", "uploaded_at", "pickup_datetime", "trip_duration")
-        self.rows = spread(rows, order_by=order).persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows = fixed_partitions(rows, order).persist(StorageLevel.MEMORY_AND_DISK)
         counted = self.rows if mode == "legacy" else self.rows.filter(F.col("split") == "train")
         self.index = feat.index_categories(counted)
         self.n_slots = len(feat.slot_names(self.index, self.extra))
@@ -136,7 +136,7 @@ def assemble_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     study = ModelStudy(spark, tables_dir)
     try:
         out = study.assembled.select("id", "split", "features", "label")
-        path = session.job_output_dir(spark, "assemble_features", tables_dir, "rows")
+        path = session.new_run_dir(spark, "assemble_features") + "/rows"
         return _written(spark, out, path)
     finally:
         study.close()
@@ -171,7 +171,7 @@ def predict_duration_linear(spark: SparkSession, tables_dir: str) -> DataFrame:
     study = ModelStudy(spark, tables_dir)
     try:
         pred = study.linear_predictions(study.fit_linear())
-        path = session.job_output_dir(spark, "predict_duration_linear", tables_dir, "rows")
+        path = session.new_run_dir(spark, "predict_duration_linear") + "/rows"
         out = _written(spark, pred, path)
     finally:
         study.close()
@@ -184,7 +184,7 @@ def predict_duration_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     study = ModelStudy(spark, tables_dir)
     try:
         pred = study.forest_predictions(study.fit_forest())
-        path = session.job_output_dir(spark, "predict_duration_forest", tables_dir, "rows")
+        path = session.new_run_dir(spark, "predict_duration_forest") + "/rows"
         out = _written(spark, pred, path)
     finally:
         study.close()
@@ -281,7 +281,7 @@ def linear_duration_report(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Least squares on training trips; held-out metrics, with every test
     row's slots, actual duration and prediction written out."""
-    out_dir = out_dir or session.job_output_dir(spark, "linear_duration_report", tables_dir)
+    out_dir = out_dir or session.new_run_dir(spark, "linear_duration_report")
     study = ModelStudy(spark, tables_dir)
     try:
         pred = study.linear_predictions(study.fit_linear())
@@ -294,7 +294,7 @@ def forest_duration_report(spark: SparkSession, tables_dir: str,
                            out_dir: str | None = None) -> DataFrame:
     """Regression forest (50 trees, depth 10) on the same slots and split;
     held-out metrics and every prediction written out."""
-    out_dir = out_dir or session.job_output_dir(spark, "forest_duration_report", tables_dir)
+    out_dir = out_dir or session.new_run_dir(spark, "forest_duration_report")
     study = ModelStudy(spark, tables_dir)
     try:
         pred = study.forest_predictions(study.fit_forest())
@@ -307,7 +307,7 @@ def legacy_linear_report(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """The legacy least-squares model: day-of-month calendar,
     category index over all rows, train before day 24 of the month."""
-    out_dir = out_dir or session.job_output_dir(spark, "legacy_linear_report", tables_dir)
+    out_dir = out_dir or session.new_run_dir(spark, "legacy_linear_report")
     study = ModelStudy(spark, tables_dir, mode="legacy")
     try:
         pred = study.linear_predictions(study.fit_linear())

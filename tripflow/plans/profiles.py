@@ -97,7 +97,7 @@ def duration_profile_report(spark: SparkSession, tables_dir: str,
     """All five profiles in one table; each profile (sorted by bucket, in
     ``profile_reports/profile=<name>``), the histogram and the per-trip
     log-log pairs are also written as outputs."""
-    out_dir = out_dir or session.job_output_dir(spark, "duration_profile_report", tables_dir)
+    out_dir = out_dir or session.new_run_dir(spark, "duration_profile_report")
     kept = common.kept_trips(spark, tables_dir)
     table = sinks.write_table(profiles.duration_profiles(kept), f"{out_dir}/profiles")
     result = spark.read.parquet(table)

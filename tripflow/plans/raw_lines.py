@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from tripflow import session
 from tripflow.plans import common
 from tripflow.operators import raw_lines
-from tripflow.operators.joins import spread
 from tripflow.sources import tables
 
 
@@ -23,7 +22,7 @@ def parse_lines(spark: SparkSession, tables_dir: str, out_dir: str) -> str:
     small partitions.  One pass over the lines; writing every kind (rather
     than filtering first) keeps the optimizer from copying the whole verdict
     expression into a filter."""
-    judged = raw_lines.classify_lines(spread(tables.trip_csv_lines(spark, tables_dir)))
+    judged = raw_lines.classify_lines(tables.trip_csv_lines(spark, tables_dir))
     path = f"{out_dir}/lines_by_kind"
     judged.write.mode("overwrite").partitionBy("kind").parquet(path)
     return path
@@ -37,7 +36,7 @@ def parse_trip_lines(spark: SparkSession, tables_dir: str,
                      out_dir: str | None = None) -> DataFrame:
     """Typed trips from the raw lines with the fixed eleven-column schema;
     lines that do not parse go to the quarantine."""
-    out_dir = out_dir or session.job_output_dir(spark, "parse_trip_lines", tables_dir)
+    out_dir = out_dir or session.new_run_dir(spark, "parse_trip_lines")
     parse_lines(spark, tables_dir, out_dir)
     return raw_lines.parse_trip_lines(_read_kind(spark, out_dir, "parsed"))
 
@@ -46,7 +45,7 @@ def trip_line_quarantine(spark: SparkSession, tables_dir: str,
                          out_dir: str | None = None) -> DataFrame:
     """Raw lines that are neither header, blank nor parsable, with the
     reason."""
-    out_dir = out_dir or session.job_output_dir(spark, "parse_trip_lines", tables_dir)
+    out_dir = out_dir or session.new_run_dir(spark, "trip_line_quarantine")
     parse_lines(spark, tables_dir, out_dir)
     return raw_lines.trip_line_quarantine(_read_kind(spark, out_dir, "quarantined"))
 
@@ -123,7 +122,7 @@ def csv_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     The verdict goes into the conditional counts rather than a filter, so the
     line classification is computed once per line."""
     from tripflow.operators import clean
-    judged = raw_lines.classify_lines(spread(tables.trip_csv_lines(spark, tables_dir)))
+    judged = raw_lines.classify_lines(tables.trip_csv_lines(spark, tables_dir))
     outcome = F.when(F.col("kind") == "parsed",
                      F.coalesce(clean.rejection_reason(), F.lit("kept")))
     counts = judged.withColumn("_outcome", outcome).groupBy("file_name").agg(*[

@@ -9,11 +9,14 @@ machine-local folder is not visible to other executors.
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
+import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
+from tripflow.sources.paths import filesystem
+
 _OWN_DIRS: dict[str, str] = {}
 
 
@@ -26,12 +29,12 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     app = spark.sparkContext.applicationId
     if app in _OWN_DIRS:
         return _OWN_DIRS[app]
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a folder that every "
@@ -48,13 +51,30 @@ def output_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "tripflow", *parts])
 
 
-def job_output_dir(spark: SparkSession, job: str, tables_dir: str, *parts: str) -> str:
-    """The outputs of ``job`` run over ``tables_dir``: each input location gets
-    its own folder, so runs over different inputs never mix."""
-    return output_dir(spark, job, source_tag(tables_dir), *parts)
+def job_output_dir(spark: SparkSession, job: str, source: str, *parts: str) -> str:
+    """The outputs of ``job`` run over ``source``.  Each input gets its own
+    folder, and one that was replaced counts as another input, so a resumed job
+    never returns results of tables that are gone."""
+    return output_dir(spark, job, source_tag(spark, source), *parts)
+
+
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one run of ``job``, named by its start, so that a rerun
+    leaves the results of earlier runs readable."""
+    started = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
+    return output_dir(spark, job, f"{started}-{uuid.uuid4().hex[:8]}")
 
 
-def source_tag(path: str) -> str:
-    """A short stable tag of an input location, so that resumable jobs keep
-    separate progress for separate inputs."""
-    return hashlib.sha1(os.path.abspath(path).encode()).hexdigest()[:12]
+def source_tag(spark: SparkSession, source: str) -> str:
+    """A short tag of an input location and of the files there now (their
+    names, lengths and modification times)."""
+    fs, root, _ = filesystem(spark, source)
+    seen = [str(fs.makeQualified(root))]
+    folders = [root] if fs.exists(root) else []
+    while folders:
+        for status in sorted(fs.listStatus(folders.pop()), key=lambda s: str(s.getPath())):
+            if status.isDirectory():
+                folders.append(status.getPath())
+            else:
+                seen.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha1("\n".join(seen).encode()).hexdigest()[:12]
