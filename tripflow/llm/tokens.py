@@ -23,8 +23,8 @@ _CUT = re.compile(r" (?=\S)")
 _WIDE = [" " + chr(i) for i in range(0x3001) if chr(i).isspace()]
 #: Letters below this are letters in every Unicode version.
 _SETTLED = "ɐ"
-#: Pieces remembered by one Python worker: about 100 MB.
-REMEMBERED_PIECES = 500_000
+#: Pieces remembered by one Python worker: about 300 MB.
+REMEMBERED_PIECES = 1_500_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
