@@ -99,17 +99,17 @@ def compress(ids: np.ndarray, min_pairs: int = MIN_PAIRS) -> Grammar:
         where = (np.repeat(starts[frequent] - offsets, counts[frequent]) + np.arange(len(chosen)))
         new[packed[where] & ((1 << place_bits) - 1)] = chosen
         # Of neighbouring replacements every second one is made, from the left.
-        marked = new > 0
-        place = np.arange(len(new))
-        run_start = np.maximum.accumulate(np.where(marked, 0, place + 1))
-        made = marked & ((place - run_start) % 2 == 0)
+        at = np.flatnonzero(new)
+        number = np.arange(len(at))
+        begins = np.concatenate(([True], at[1:] != at[:-1] + 1))
+        at = at[(number - np.maximum.accumulate(np.where(begins, number, 0))) % 2 == 0]
         pair = pairs[starts[frequent]]
         sides = np.stack((pair >> symbol_bits, pair & ((1 << symbol_bits) - 1)), 1)
         known = np.concatenate(lengths)
         lengths.append(known[sides].sum(1))
         rules.append(sides)
-        keep = np.concatenate(([True], ~made[:-1]))
-        sequence = np.where(made, new, sequence)[keep]
+        sequence[at] = new[at]
+        sequence = np.delete(sequence, at + 1)
         symbol += len(frequent)
     return Grammar(first_symbol, np.concatenate(rules), np.concatenate(lengths)[first_symbol:],
                    sequence)
