@@ -42,3 +42,14 @@ def test_repeated_rows_and_empty_tables(spark):
     assert warc.read_archive(spark, folder).count() == len(PAGES) + 1
     folder, _ = archive(spark, PAGES[:0])
     assert warc.read_archive(spark, folder).count() == 0
+
+
+def test_repeated_ids_are_judged_by_their_own_payload(spark):
+    rows = [(1, "u", "<p>a</p>"), (2, "u", "<p>b</p>"), (5, "u", "<p>a</p>"), (5, "u", "<p>b</p>"),
+            (5, "u", "<p>c</p>")]
+    folder, _ = archive(spark, rows)
+    read = warc.read_archive(spark, folder).filter("page_id = 5").collect()
+    refers = {warc.payload_digest(html.encode()): to
+              for html, to in (("<p>a</p>", 1), ("<p>b</p>", 2), ("<p>c</p>", None))}
+    assert len(read) == 3
+    assert {r["payload_digest"]: r["refers_to"] for r in read} == refers

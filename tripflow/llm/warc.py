@@ -10,7 +10,7 @@ and only the manifest makes them part of the archive.
 Of records with equal payloads the one with the smallest id holds the payload as
 a ``response``; the others are ``revisit`` records that refer to it.  A null page
 is an empty payload.  Ids must be whole numbers, not null; rows with the same id
-are each written.  An empty table gives an empty archive, and other columns are
+are each written, and each is judged by its own payload.  An empty table gives an empty archive, and other columns are
 ignored.
 """
 
@@ -111,20 +111,20 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
     """Write ``pages`` to ``folder`` and return the manifest of its files."""
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(payload_col), F.lit("")).alias("payload"))
+    rows = rows.withColumn("digest", F.sha2("payload", 256))
     low, high = rows.agg(F.min("id"), F.max("id")).first()
     low, high = low or 0, high or 0
     stepped = rows.withColumn(
         "step", F.expr(f"cast(floor((id - {low}D) * {ID_STEPS} / {high - low + 1}D) as int)"))
     shards = F.broadcast(_shards(stepped, shard_bytes))
 
-    digests = written(rows.select("id", F.sha2("payload", 256).alias("digest")),
-                      f"{folder}/_digests")
+    digests = written(rows.select("id", "digest"), f"{folder}/_digests")
     firsts = (digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
     revisits = (digests.join(firsts, "digest").filter("id > first")
-                .select("id", F.col("first").alias("refers_to")).distinct())
-    ordered = (stepped.join(shards, "step").join(revisits, "id", "left")
-               .repartition("shard").sortWithinPartitions("shard", "id", "url")
+                .select("id", "digest", F.col("first").alias("refers_to")).distinct())
+    ordered = (stepped.join(shards, "step").join(revisits, ["id", "digest"], "left")
+               .repartition("shard").sortWithinPartitions("shard", "id", "url", "digest")
                .select("shard", "id", "url", "payload", "refers_to"))
 
     def archived(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
