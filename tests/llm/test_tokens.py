@@ -20,10 +20,11 @@ def packed(ids):
 def test_encoder_equals_the_library(vocabulary, odd_texts):
     encoder = TextEncoder(vocabulary)
     parts = [" ", "  ", "\n", "\t", "a", "Bé", "ß", "12", "'s", "'", ".", ",", "$", "\x1c", "　",
-             "日本", "ſ", "🙂", "<|endoftext|>", "don't", "word", "\r", "\x85"]
+             "日本", "ſ", "🙂", "<|endoftext|>", "don't", "word", "\r", "\x85",
+             "e\u0301", "×", "²", "_", "-", "A.\nB", "\u0250"]
     rnd = random.Random(5)
     made = ["".join(rnd.choices(parts, k=rnd.randint(0, 12))) for _ in range(3000)]
-    for text in [t for t in odd_texts if t] + made:
+    for text in [t for t in odd_texts if t] + made + ["a\n" * 9000, "a-" * 9000]:
         assert encoder.encode(text) == packed(encoder.whole(text)), repr(text[:50])
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripflow.llm.tables import read_table
-from tripflow.llm.tokens import PieceMemory, cut, text_encoder, tokenizer_path
+from tripflow.llm.tokens import cut, text_encoder, tokenizer_path
 
 #: Tokens that a training example can hold.
 TOKEN_LIMIT = 512
@@ -46,15 +46,14 @@ def _counter(path: str, single: tuple[str, ...]) -> Callable[[str], int]:
     encoder = text_encoder(path)
     if not encoder.cuts_at_spaces:
         return lambda text: len(encoder.whole(text))
-    counts = PieceMemory(lambda piece: len(encoder.piece(piece)),
-                         ends={end: len(encoder.whole(end)) for end in ".,"},
-                         known=dict.fromkeys(single, 1))
+    start, after_space = encoder.memories(lambda piece: len(encoder.piece(piece)),
+                                          known=dict.fromkeys(single, 1))
 
     def count(text: str) -> int:
         if not encoder.may_cut(text):
             return len(encoder.whole(text))
         first, *later = cut(text)
-        return len(encoder.whole(first)) + sum(map(counts.__getitem__, later))
+        return start[first] + sum(map(after_space.__getitem__, later))
 
     return count
 

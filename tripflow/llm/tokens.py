@@ -18,11 +18,18 @@ import re
 import struct
 
 _CUT = re.compile(r" (?=\S)")
-#: A space before more white space: texts with one are cut with the pattern,
-#: which is slower than a plain split.
-_WIDE = [" " + chr(i) for i in range(0x3001) if chr(i).isspace()]
-#: Letters below this are letters in every Unicode version.
-_SETTLED = "ɐ"
+#: A space that is not cut at: texts with one are cut with the pattern, which is
+#: slower than a plain split.
+_UNCUT = re.compile(r" (?!\S)")
+#: Latin letters, which are letters in every Unicode version, and all characters
+#: up to the last of them.
+_LETTERS, _SETTLED = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "\x00-ɏ"
+_WORD = re.compile(f"[{_LETTERS}]+")
+_WORD_AND_REST = re.compile(f"([{_LETTERS}]++)([{_SETTLED}].*)", re.DOTALL)
+_TWO_LINES = re.compile(r"(.*\S)\n(\S.*)", re.DOTALL)
+#: Characters of a piece that is taken apart and remembered; longer ones are
+#: encoded whole each time.
+LONGEST_PIECE = 100
 #: Pieces remembered by one Python worker: about 300 MB.
 REMEMBERED_PIECES = 1_500_000
 
@@ -35,40 +42,38 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 def cut(text: str) -> list[str]:
     """``text`` cut before each space that a non-space follows; the space is
     left out, so all pieces but the first stand for a space and the piece."""
-    if text.endswith(" ") or any(wide in text for wide in _WIDE):
-        return _CUT.split(text)
-    return text.split(" ")
+    return _CUT.split(text) if _UNCUT.search(text) else text.split(" ")
 
 
 class PieceMemory(dict):
-    """What ``value`` gives for a space and a piece, for pieces seen lately.
+    """What ``value`` gives for ``before`` and a piece, for pieces seen lately.
 
-    ``ends`` holds the values of ends that are always tokens of their own, so a
-    word costs one encoding however it is punctuated."""
+    The library always splits after a run of letters and around a single line
+    end.  Pieces are taken apart there, so a word costs one encoding however it
+    is punctuated; ``later`` holds the parts that nothing stands before."""
 
-    def __init__(self, value, ends: dict, known: dict | None = None,
-                 limit: int = REMEMBERED_PIECES):
+    def __init__(self, value, before: str = "", later: PieceMemory | None = None,
+                 known: dict | None = None, limit: int = REMEMBERED_PIECES):
         super().__init__(known or {})
-        self._value, self._ends, self._known, self._limit = value, ends, known or {}, limit
+        self._value, self._before, self._known, self._limit = value, before, known or {}, limit
+        self._later = self if later is None else later
 
     def __missing__(self, piece: str):
+        if len(piece) > LONGEST_PIECE:
+            return self._value(self._before + piece)
         if len(self) >= self._limit + len(self._known):
             self.clear()
             self.update(self._known)
-        end = self._ends.get(piece[-1:])
-        if end is not None and is_word(piece[:-1]):
-            value = self[piece[:-1]] + end
+        if parts := _WORD_AND_REST.fullmatch(piece):
+            value = self[parts[1]] + self._later[parts[2]]
+        elif "\n" in piece and (parts := _TWO_LINES.fullmatch(piece)):
+            value = self[parts[1]] + self._later["\n"] + self._later[parts[2]]
         else:
-            value = self._value(" " + piece)
+            value = self._value(self._before + piece)
         self[piece] = value
         return value
 
 
-def is_word(piece: str) -> bool:
-    """Whether ``piece`` is letters alone, in every Unicode version."""
-    return piece.isalpha() and max(piece) < _SETTLED
-
-
 def _byte_letters() -> dict[int, str]:
     """The letter by which byte-level vocabularies write each byte: printable
     bytes stand for themselves, the others follow from 256 on."""
@@ -96,21 +101,27 @@ class TextEncoder:
                                and not split["add_prefix_space"] and not spec["normalizer"])
         self._merge = self.tokenizer.model.tokenize
         self._letters = _byte_letters()
-        ends = {c: _packed(self.whole(c)) for c in ".,"} if self.cuts_at_spaces else {}
-        self._later = PieceMemory(lambda piece: _packed(self.piece(piece)), ends)
+        self._ids = self.memories(lambda piece: _packed(self.piece(piece)))
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def piece(self, piece: str) -> list[int]:
-        """Ids of a space and what follows it."""
-        if is_word(piece[1:]):
+        """Ids of a piece, with or without a space before it."""
+        if _WORD.fullmatch(piece, piece[:1] == " "):
             # The library's split keeps a space and a run of letters together,
             # so its merges can be asked for directly.
             written = piece.encode().decode("latin-1").translate(self._letters)
             return [t.id for t in self._merge(written)]
         return self.whole(piece)
 
+    @staticmethod
+    def memories(value, known: dict | None = None) -> tuple[PieceMemory, PieceMemory]:
+        """A memory for the first piece of a text and one for those after a
+        space, where ``known`` holds values that are never forgotten."""
+        first = PieceMemory(value)
+        return first, PieceMemory(value, " ", first, known)
+
     def may_cut(self, text: str) -> bool:
         return self.cuts_at_spaces and not any(t in text for t in self.added)
 
@@ -121,7 +132,8 @@ class TextEncoder:
         if not self.may_cut(text):
             return _packed(self.whole(text))
         first, *later = cut(text)
-        return _packed(self.whole(first)) + b"".join(map(self._later.__getitem__, later))
+        start, after_space = self._ids
+        return start[first] + b"".join(map(after_space.__getitem__, later))
 
 
 def _packed(ids: list[int]) -> bytes:
