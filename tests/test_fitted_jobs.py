@@ -5,6 +5,7 @@ points."""
 import numpy as np
 import pytest
 
+from tripflow import session
 from tripflow.plans import clustering, common, modelling, profiles
 from tests.test_models import brute_silhouette
 
@@ -49,15 +50,35 @@ def test_fit_clusters_labels_are_nearest_centres(spark, tables):
     assert [r.cluster for r in rows] == list(labels)
 
 
-def test_pickup_silhouette_sweep(spark, tables):
-    got = {r.k: r.silhouette for r in clustering.pickup_silhouette_report(spark, tables).collect()}
-    assert sorted(got) == [2, 3, 4, 5]
-    assert all(-1 <= v <= 1 for v in got.values())
-
-
-def test_dropoff_silhouette_is_that_of_the_fit(spark, tables):
-    row = clustering.dropoff_silhouette(spark, tables).first()
-    assert row.k == 3 and -1 <= row.silhouette <= 1
+@pytest.mark.parametrize("job, end, ks", [
+    (clustering.pickup_silhouette_report, "pickup", [2, 3, 4, 5]),
+    (clustering.dropoff_silhouette, "dropoff", [3])])
+def test_silhouettes_are_those_of_the_written_centres(spark, data_dir, job, end, ks):
+    small, out_dir = f"{data_dir}/sf0.001", session.new_run_dir(spark, "test")
+    scores = {r.k: r.silhouette for r in job(spark, small, out_dir).collect()}
+    assert sorted(scores) == ks
+    pts = kept_points(spark, small, f"{end}_longitude", f"{end}_latitude")
+    written = spark.read.parquet(f"{out_dir}/centroids").orderBy("k", "cluster_id").collect()
+    for k in ks:
+        centres = np.array([(r.longitude, r.latitude) for r in written if r.k == k])
+        assert len(centres) == k
+        assert scores[k] == pytest.approx(brute_silhouette(pts, nearest(pts, centres)[0]), abs=1e-6)
+
+
+def test_least_squares_jobs_agree(spark, tables):
+    pred = {}
+    for r in modelling.predict_duration_linear(spark, tables).collect():
+        pred.setdefault(r.id, []).append(r.prediction - r.actual)
+    errors = np.concatenate(list(pred.values()))
+    parts = modelling.residuals_by_part_of_day(spark, tables).collect()
+    assert sum(r.n_rows for r in parts) == len(errors)
+    assert sum(r.n_rows * r.mae for r in parts) == pytest.approx(np.abs(errors).sum(), rel=1e-6)
+    assert sum(r.n_rows * r.mean_error for r in parts) == pytest.approx(errors.sum(), rel=1e-6, abs=1e-3)
+    terms = {r.term: r.coefficient for r in modelling.fit_linear(spark, tables).collect()}
+    rows = modelling.assemble_features(spark, tables).filter("split = 'test'").collect()
+    again = [terms["intercept"] + sum(terms[f"slot_{i}"] * x for i, x in enumerate(r.features))
+             - r.label for r in rows]
+    assert np.allclose(np.sort(again), np.sort(errors), atol=1e-3)
 
 
 def test_forest_beats_least_squares(spark, tables):

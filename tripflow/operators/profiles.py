@@ -41,24 +41,43 @@ def mean_log_duration(df: DataFrame, key: Column | str, name: str | None = None)
                              F.avg(log_duration()).alias("mean_log_duration"))
 
 
+def by_pickup_hour(trips: DataFrame) -> DataFrame:
+    """Trips summed up per pickup hour: ``pickup_datetime`` (the start of the
+    hour), ``n_trips``, and the number and sum of their log durations.
+
+    Every calendar bucket is a set of whole hours, so these few rows stand for
+    all trips in any calendar profile."""
+    hour = (F.to_date("pickup_datetime").cast("timestamp_ntz")
+            + F.make_dt_interval(hours=F.hour("pickup_datetime")))
+    return (trips.groupBy(hour.alias("pickup_datetime"))
+            .agg(F.count(F.lit(1)).alias("n_trips"), F.count(log_duration()).alias("n_logs"),
+                 F.sum(log_duration()).alias("sum_log")))
+
+
+def mean_of_hours(hours: DataFrame, *keys: Column) -> DataFrame:
+    """``(*keys, n_trips, mean_log_duration)`` from rows of ``by_pickup_hour``."""
+    return hours.groupBy(*keys).agg(
+        F.sum("n_trips").alias("n_trips"),
+        F.try_divide(F.sum("sum_log"), F.sum("n_logs")).alias("mean_log_duration"))
+
+
 def duration_profiles(trips: DataFrame, mode: str = "calendar") -> DataFrame:
     """All five profiles in one pass: ``(profile, bucket, n_trips,
     mean_log_duration)``.
 
-    Each trip is expanded to one row per profile and aggregated once, so the
-    trip table is scanned a single time for every profile.
+    The trips are scanned once and summed up per pickup hour; only those rows
+    are expanded to one per profile.
     """
-    with_cal = derive.with_calendar(trips, mode)
+    with_cal = derive.with_calendar(by_pickup_hour(trips), mode)
     long = with_cal.select(
-        F.col("trip_duration"),
+        "n_trips", "n_logs", "sum_log",
         F.explode(F.array(*[
             F.struct(F.lit(p).alias("profile"), expr.cast("string").alias("bucket"))
             for p, expr in profile_keys().items()
         ])).alias("p"),
     )
-    return (long.groupBy(F.col("p.profile").alias("profile"), F.col("p.bucket").alias("bucket"))
-            .agg(F.count(F.lit(1)).alias("n_trips"),
-                 F.avg(log_duration()).alias("mean_log_duration")))
+    return mean_of_hours(long, F.col("p.profile").alias("profile"),
+                         F.col("p.bucket").alias("bucket"))
 
 
 def log_duration_histogram(trips: DataFrame, bins: int = config.HISTOGRAM_BINS) -> DataFrame:
