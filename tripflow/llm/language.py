@@ -130,7 +130,9 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"),
                            F.xxhash64(F.col(id_col)).alias("draw")).filter("lang is not null")
-    shares = labelled.groupBy("lang").agg(F.count("*").alias("n"))
+    # One count per language, far less than the model holds of each: sent to the
+    # texts, which would else be shuffled by language, the largest in one task.
+    shares = F.broadcast(labelled.groupBy("lang").agg(F.count("*").alias("n")))
     span = 2.0 ** 64
     drawn = (labelled.join(shares, "lang").filter("text is not null")
              .filter((F.col("draw") / span + 0.5) * F.col("n") < per_language))
