@@ -18,6 +18,8 @@ EARTH_RADIUS_KM = 6371.0
 
 # Temporal holdout: trips picked up before this date train the models.
 SPLIT_DATE = "2025-06-24"
+# Training rows from this date on are held back to choose a model's size.
+VALIDATION_DATE = "2025-06-17"
 # Day-of-month cut of the legacy holdout.
 SPLIT_DAY_OF_MONTH = 24
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
@@ -70,6 +71,12 @@ def fit_ols(rows: DataFrame, n_slots: int, features: str = "features", label: st
         sxx[i, j] = sxx[j, i] = float(v)
     sxy = np.array([float(v) for v in sums[len(pairs):]])
 
+    return _solve(n, means, y_mean, sxx, sxy, rcond)
+
+
+def _solve(n: int, means: np.ndarray, y_mean: float, sxx: np.ndarray, sxy: np.ndarray,
+           rcond: float) -> LinearModel:
+    """The minimum-norm coefficients for centred cross-products."""
     scale = np.sqrt(np.diag(sxx))
     constant = scale <= 0
     scale[constant] = 1.0
@@ -86,6 +93,39 @@ def fit_ols(rows: DataFrame, n_slots: int, features: str = "features", label: st
                        n_rows=n, rank=int(rank))
 
 
+def fit_ols_before(rows: DataFrame, n_slots: int, day: str, features: str = "features",
+                   label: str = "label", rcond: float = 1e-10) -> dict[date, LinearModel]:
+    """For every ``day``, least squares on all rows of earlier days.
+
+    Cross-products add up, so they are summed once per day, and each day's model
+    comes from the running total: one pass, however many days are refitted.  The
+    first day has no earlier rows and no model.
+    """
+    values = [*[F.col(features)[i] for i in range(n_slots)], F.col(label)]
+    near = [float(v or 0.0) for v in rows.agg(*[F.avg(v) for v in values]).first()]
+    shifted = [F.lit(1.0), *[v - m for v, m in zip(values, near)]]
+    width = len(shifted)
+    pairs = [(i, j) for i in range(width) for j in range(i, width)]
+    per_day = (rows.groupBy(F.col(day).alias("day"))
+               .agg(*[F.sum(shifted[i] * shifted[j]).alias(f"s{i}_{j}") for i, j in pairs]).collect())
+    total, fitted = np.zeros((width, width)), {}
+    for row in sorted(per_day, key=lambda r: r["day"]):
+        n = total[0, 0]
+        if n:
+            means = total[0, 1:] / n
+            centred = total[1:, 1:] - n * np.outer(means, means)
+            # A slot that was constant so far leaves rounding noise only.
+            constant = np.diag(centred) <= 1e-12 * np.diag(total)[1:]
+            centred[constant, :] = centred[:, constant] = 0.0
+            means = means + near
+            fitted[row["day"]] = _solve(int(n), means[:-1], float(means[-1]), centred[:-1, :-1],
+                                        centred[:-1, -1], rcond)
+        for (i, j), v in zip(pairs, row[1:]):
+            total[i, j] += v
+            total[j, i] = total[i, j]
+    return fitted
+
+
 def fit_forest(train: DataFrame, num_trees: int = 50, max_depth: int = 10,
                seed: int = config.SEED, features: str = "features",
                label: str = "label") -> RandomForestRegressionModel:

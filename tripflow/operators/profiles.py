@@ -8,7 +8,7 @@ The mean is the mean of the logs, not the log of the mean.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from tripflow import config
 from tripflow.operators import derive
@@ -163,3 +163,38 @@ def duration_quantiles(trips: DataFrame, key: Column | str,
     names = [f"p{int(round(q * 100))}" for q in quantiles]
     return out.select(*[c for c in out.columns if c not in ("q",)],
                       *[F.col("q")[i].cast("bigint").alias(n) for i, n in enumerate(names)])
+
+
+def speed_envelope(trips: DataFrame) -> DataFrame:
+    """Per whole kilometre of great-circle distance: trips, their median, 99th
+    percentile and greatest speed, each the speed of some trip.
+
+    Exact ranks without sorting a band in one task: trips are counted per
+    hundredth of a km/h, which says where both ranks fall, and only the speeds in
+    those two places are ranked one by one.
+    """
+    km = F.col("great_circle_km")
+    speeds = derive.with_distance(trips).select(
+        F.floor(km).cast("int").alias("km_band"),
+        (km / (F.col("trip_duration") / 3600.0)).alias("speed"))
+    speeds = speeds.withColumn("step", F.floor(F.col("speed") * 100))
+    steps = speeds.groupBy("km_band", "step").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.max("speed").alias("top"))
+    band = Window.partitionBy("km_band")
+    steps = steps.withColumns({"before": F.sum("n").over(band.orderBy("step")) - F.col("n"),
+                               "total": F.sum("n").over(band)})
+    ranks = {}
+    for percent in (50, 99):
+        rank = F.expr(f"({percent} * total + 99) div 100") - F.col("before")
+        ranks[f"rank_{percent}"] = F.when((rank > 0) & (rank <= F.col("n")), rank)
+    # At most two rows per whole kilometre up to half the Earth's circumference.
+    places = F.broadcast(steps.select("km_band", "step", *[r.alias(c) for c, r in ranks.items()])
+                         .filter(F.coalesce(*ranks).isNotNull()))
+    near = speeds.join(places, ["km_band", "step"]).groupBy("km_band", "step", *ranks, "speed").count()
+    up_to = F.sum("count").over(Window.partitionBy("km_band", "step").orderBy("speed"))
+    found = near.withColumn("up_to", up_to).groupBy("km_band").agg(
+        F.min(F.when(F.col("up_to") >= F.col("rank_50"), F.col("speed"))).alias("median_speed_kmh"),
+        F.min(F.when(F.col("up_to") >= F.col("rank_99"), F.col("speed"))).alias("p99_speed_kmh"))
+    bands = steps.groupBy("km_band").agg(F.sum("n").alias("n_trips"), F.max("top").alias("top_speed_kmh"))
+    return bands.join(found, "km_band").select("km_band", "n_trips", "median_speed_kmh",
+                                               "p99_speed_kmh", "top_speed_kmh")

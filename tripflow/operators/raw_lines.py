@@ -105,7 +105,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
               .when(F.col("_n") != n, "field_count")
               .otherwise("bad_value"))
     return staged.select(
-        "line_id", "file_name", "line_no", "value", "kind", reason.alias("reason"),
+        *lines.columns, "kind", reason.alias("reason"),
         *[F.when(F.col("kind") == "parsed", F.col(f"_v_{c}")).alias(c) for c in CSV_TRIP_COLUMNS])
 
 

@@ -10,11 +10,13 @@ never depends on released data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.ml.regression import RandomForestRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
-from tripflow import session
+from tripflow import config, session
 from tripflow.operators import derive, features as feat, models
 from tripflow.operators.joins import collect_small, fixed_partitions
 from tripflow.plans import common
@@ -51,7 +53,7 @@ class ModelStudy:
         self.index = feat.index_categories(counted)
         self.n_slots = len(feat.slot_names(self.index, self.extra))
         self.assembled = feat.assemble(self.rows, self.index, self.extra,
-                                       keep=("part_of_day_",))
+                                       keep=("part_of_day_", "pickup_datetime"))
 
     def names(self) -> list[str]:
         return feat.slot_names(self.index, self.extra)
@@ -316,6 +318,66 @@ def legacy_linear_report(spark: SparkSession, tables_dir: str,
         study.close()
 
 
+def _rmse(error: Column) -> Column:
+    return F.sqrt(F.avg(error * error))
+
+
+def daily_retrain_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What nightly retraining would gain: per held-out pickup date, the error of
+    least squares fitted once on the training rows, and of the same fit on all
+    rows of earlier dates."""
+    study = ModelStudy(spark, tables_dir)
+    try:
+        rows = study.assembled.withColumn("pickup_date", F.to_date("pickup_datetime"))
+        fitted = models.fit_ols_before(rows, study.n_slots, "pickup_date")
+        days = sorted(d for d in fitted if d >= date.fromisoformat(config.SPLIT_DATE))
+        # The rows before the first held-out date are the training rows.
+        per_day = spark.createDataFrame(
+            [(d, [m.intercept, *m.coefficients]) for d, m in fitted.items() if d in days],
+            "pickup_date date, model array<double>")
+        f, again = F.col("features"), F.col("model")
+        retrained = again[0]
+        for i in range(study.n_slots):
+            retrained = retrained + f[i] * again[i + 1]
+        once = fitted[days[0]].predict() if days else F.lit(None).cast("double")
+        # One row per date.
+        scored = rows.filter(F.col("split") == "test").join(F.broadcast(per_day), "pickup_date")
+        return _materialise(scored.groupBy("pickup_date").agg(
+            F.count(F.lit(1)).alias("n_rows"), _rmse(once - F.col("label")).alias("rmse_once"),
+            _rmse(retrained - F.col("label")).alias("rmse_retrained")))
+    finally:
+        study.close()
+
+
+def tune_duration_forest(spark: SparkSession, tables_dir: str, trees: Sequence[int] = (25, 50, 100),
+                         depths: Sequence[int] = (5, 10), out_dir: str | None = None) -> DataFrame:
+    """Choose the duration forest's size by its error on the last week of the
+    training rows.  The chosen size is trained anew on all training rows and saved
+    to ``model``; the saved model, loaded again, gives the test error."""
+    out_dir = out_dir or session.new_run_dir(spark, "tune_duration_forest")
+    study = ModelStudy(spark, tables_dir)
+    error = _rmse(F.col("prediction") - F.col("label"))
+    try:
+        held_back = F.to_date("pickup_datetime") >= F.lit(config.VALIDATION_DATE).cast("date")
+        fitting, validation = study.train().filter(~held_back), study.train().filter(held_back)
+        tried = []
+        for n in trees:
+            for depth in depths:
+                forest = models.fit_forest(fitting, num_trees=n, max_depth=depth)
+                count, rmse = models.predict_forest(forest, validation).agg(F.count("label"), error).first()
+                tried.append((n, depth, count, rmse))
+        best = min(tried, key=lambda t: (t[3] is None, t[3], t[0], t[1]))
+        models.fit_forest(study.train(), num_trees=best[0], max_depth=best[1]).save(f"{out_dir}/model")
+        saved = RandomForestRegressionModel.load(f"{out_dir}/model")
+        test_rmse = models.predict_forest(saved, study.test()).agg(error).first()[0]
+    finally:
+        study.close()
+    return spark.createDataFrame(
+        [(*t, t is best, test_rmse if t is best else None) for t in tried],
+        "num_trees int, max_depth int, n_validation bigint, validation_rmse double, chosen boolean, "
+        "test_rmse double")
+
+
 # DuckDB statements stating what the deterministic jobs above return; the
 # tests compare each job with its statement.
 

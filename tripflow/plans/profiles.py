@@ -116,6 +116,12 @@ def duration_profile_report(spark: SparkSession, tables_dir: str,
     return result
 
 
+def speed_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typical, near-top and top speed of kept trips per kilometre of distance,
+    to see whether a speed limit bounds how fast a distance is covered."""
+    return profiles.speed_envelope(common.kept_trips(spark, tables_dir))
+
+
 # DuckDB statements stating what each job above returns; the tests compare
 # each job with its statement.
 
@@ -185,3 +191,12 @@ UNION ALL
 SELECT 'weekend', {common.WEEKEND_SQL.format(t='pickup_datetime')}, {_MEAN} FROM kept GROUP BY 2
 UNION ALL
 SELECT 'rush_hour', {common.RUSH_HOUR_SQL.format(t='pickup_datetime')}, {_MEAN} FROM kept GROUP BY 2"""
+
+SPEED_ENVELOPE_SQL = f"""{_K},
+d AS (SELECT {common.GREAT_CIRCLE_KM_SQL} AS km, trip_duration FROM kept),
+s AS (SELECT CAST(floor(km) AS INTEGER) AS km_band, km / (trip_duration / 3600.0) AS speed FROM d),
+r AS (SELECT *, row_number() OVER (PARTITION BY km_band ORDER BY speed) AS place,
+             count(*) OVER (PARTITION BY km_band) AS n FROM s)
+SELECT km_band, count(*) AS n_trips, min(speed) FILTER (100 * place >= 50 * n) AS median_speed_kmh,
+       min(speed) FILTER (100 * place >= 99 * n) AS p99_speed_kmh, max(speed) AS top_speed_kmh
+FROM r GROUP BY km_band"""

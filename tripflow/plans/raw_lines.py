@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripflow import session
 from tripflow.plans import common
-from tripflow.operators import raw_lines
+from tripflow.operators import clean, raw_lines, weather as wx
+from tripflow.schemas import CSV_TRIP_COLUMNS
 from tripflow.sources import tables
 
 
@@ -50,6 +51,22 @@ def trip_line_quarantine(spark: SparkSession, tables_dir: str,
     return raw_lines.trip_line_quarantine(_read_kind(spark, out_dir, "quarantined"))
 
 
+def load_trip_files(spark: SparkSession, trips_path: str, weather_path: str,
+                    out_dir: str | None = None) -> DataFrame:
+    """Start the study from its files: plausible trips of the trips CSV files,
+    each with the first observation of its pickup hour in the station's files.
+
+    Header, blank and unreadable lines give no trip.  The judged lines are
+    written by kind, so the unreadable ones can be looked at.
+    """
+    out_dir = out_dir or session.new_run_dir(spark, "load_trip_files")
+    judged = raw_lines.classify_lines(tables.read_trip_lines(spark, trips_path))
+    judged.write.partitionBy("kind").parquet(f"{out_dir}/lines_by_kind")
+    kept = clean.clean_trips(_read_kind(spark, out_dir, "parsed").select(*CSV_TRIP_COLUMNS))
+    observed = wx.read_weather(tables.read_weather_csv(spark, weather_path))
+    return wx.attach_weather(kept, observed).select(*CSV_TRIP_COLUMNS, *wx.WEATHER_FIELDS)
+
+
 # DuckDB statements stating what each job above returns; the tests compare
 # each job with its statement.
 
@@ -121,7 +138,6 @@ def csv_rejection_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The verdict goes into the conditional counts rather than a filter, so the
     line classification is computed once per line."""
-    from tripflow.operators import clean
     judged = raw_lines.classify_lines(tables.trip_csv_lines(spark, tables_dir))
     outcome = F.when(F.col("kind") == "parsed",
                      F.coalesce(clean.rejection_reason(), F.lit("kept")))

@@ -96,32 +96,21 @@ ENDPOINTS = {"pickup": ("pickup_longitude", "pickup_latitude"),
 
 def given_centroid_silhouettes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silhouette of kept pickups and of kept drop-offs labelled by each saved
-    model.
-
-    Each trip becomes one row per endpoint and model (two endpoints times the
-    saved models), labelled by that model's nearest centre; the silhouettes of
-    all eight labellings then take the same two passes.
-    """
+    model: per endpoint, one label column per model, all scored together."""
     models = zones.all_models(tables.zone_centroids(spark, tables_dir))
     kept = common.kept_trips(spark, tables_dir)
-    labels, rows = [], []
-    for endpoint, (lon, lat) in ENDPOINTS.items():
-        for k, centres in models.items():
-            name = f"{endpoint}_{k}"
-            labels.append(geo.nearest_centre(lon, lat, centres).alias(name))
-            rows.append(f"'{endpoint}', {k}, {lon}, {lat}, {name}")
-    # Labels are computed once per trip in a projection, then each trip
-    # becomes one row per (endpoint, model).
-    wide = kept.select(*[c for cols in ENDPOINTS.values() for c in cols], *labels)
-    pts = (wide.selectExpr(f"stack({len(rows)}, {', '.join(rows)}) as (endpoint, k, x, y, label)")
-           .withColumn("k", F.col("k").cast("int")))
     all_centres = [c for cs in models.values() for c in cs]
-    ref = (sum(c[1] for c in all_centres) / len(all_centres),
-           sum(c[2] for c in all_centres) / len(all_centres))
-    scores = sil.silhouette(pts, "label", group_cols=["endpoint", "k"], reference=ref)
-    grid = spark.createDataFrame([(e, k) for e in ENDPOINTS for k in models],
-                                 "endpoint string, k int")
-    return grid.join(scores, ["endpoint", "k"], "left").select("endpoint", "k", "silhouette")
+    near = (sum(c[1] for c in all_centres) / len(all_centres),
+            sum(c[2] for c in all_centres) / len(all_centres))
+    names = [f"l{k}" for k in models]
+    rows = []
+    for endpoint, (lon, lat) in ENDPOINTS.items():
+        pts = kept.select(F.col(lon).alias("x"), F.col(lat).alias("y"),
+                          *[geo.nearest_centre(lon, lat, centres).alias(name)
+                            for name, centres in zip(names, models.values())])
+        scores = sil.label_silhouettes(pts, names, sil.label_statistics(pts, names, near), near)
+        rows += [(endpoint, k, score) for k, score in zip(models, scores)]
+    return spark.createDataFrame(rows, "endpoint string, k int, silhouette double")
 
 
 # DuckDB statements stating what each job above returns; the tests compare

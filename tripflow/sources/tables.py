@@ -6,7 +6,7 @@ the caller, so the scan reads only what a job uses.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripflow import schemas
 
@@ -55,12 +55,20 @@ def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(path))
 
 
+def read_trip_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the trips CSV files under ``path`` as text (``value``), each
+    without its line feed; a carriage return stays."""
+    return (spark.read.schema("value string").option("lineSep", "\n")
+            .option("recursiveFileLookup", True).text(path))
+
+
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read station CSV files (header line) with every field as text, in the
-    station layout; ``obs_seq`` numbers the rows in file order within each
+    station layout; ``obs_seq`` orders the rows by file name, then by place in the
     file, so the first observation of an hour can be told apart.  Type the
     result with ``tripflow.operators.weather.read_weather``."""
-    from pyspark.sql import functions as F
     text_fields = [f for f in schemas.WEATHER_HOURLY.fields if f.name != "obs_seq"]
     raw = spark.read.schema(schemas.T.StructType(text_fields)).option("header", True).csv(path)
-    return raw.withColumn("obs_seq", F.monotonically_increasing_id())
+    place = F.struct("_metadata.file_path", "_metadata.file_block_start",
+                     F.monotonically_increasing_id().alias("row"))
+    return raw.select("*", place.alias("obs_seq"))
