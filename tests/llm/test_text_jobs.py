@@ -46,6 +46,27 @@ def test_license_rows(documents, odd_texts):
     assert license_scan.scan_licenses(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("name", ["mpl-2.0", "isc", "cc0-1.0", "unlicense", "gpl-3.0", "mit-0",
+                                  "bsd-2-clause", "bsd-4-clause", "lgpl-2.1", "cc-by-sa-4.0"])
+def test_whole_license_texts(name):
+    index = license_scan.LicenseIndex(license_scan.TEMPLATES)
+    words = license_scan.TEMPLATES[name].split()
+    changed = " ".join(w for i, w in enumerate(words) if i % 29 != 20 or w[0].isupper())
+    [(found, coverage, *_)] = index.scan(f"{prose(30)} {changed} {prose(30)}")
+    assert found == name and 0.9 < coverage < 1
+    assert name not in {f[0] for f in index.scan(" ".join(words[:len(words) // 2]))}
+
+
+@pytest.mark.parametrize("notice, name", [
+    ("Distributed under the terms of the Mozilla Public License, v. 2.0", "mpl-2.0-notice"),
+    ("SPDX-License-Identifier: ISC", "isc-notice"),
+    ("This file is available under the BSD 3-Clause License", "bsd-3-clause-notice")])
+def test_usual_notices(notice, name):
+    index = license_scan.LicenseIndex(license_scan.TEMPLATES)
+    assert [(f[0], f[5]) for f in index.scan(f"{prose(9)}. {notice}. {prose(9)}")] == [(name, notice)]
+    assert index.scan("They met under the MIT dome and under an apache helicopter.") == []
+
+
 # Near duplicates
 
 def plain_duplicates(texts):

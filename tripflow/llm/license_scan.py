@@ -1,10 +1,14 @@
 """Find license texts in documents, whole or slightly changed.
 
-Each template's word windows are fingerprinted and winnowed: of every few
-neighbouring windows the one with the smallest hash is kept, in an inverted
-index.  A document's windows are looked up in that index; each hit proposes a
-template and a place.  The template is then aligned with the words around that
-place, within a narrow band, and matches that cover enough of it are reported.
+Every word window of the templates is in an inverted index.  A document's
+windows are looked up there; each hit pairs a place in a template with one in
+the document.  Where enough hits of a template lie near one diagonal, the
+longest chain of them is aligned word by word, and matches that cover enough of
+the template are reported.
+
+A short template such as "Licensed under the MIT License" is a notice.  The name
+in it must be there word for word, after any of the usual phrases for "licensed
+under"; of several names the longest counts.
 
 Words are runs of letters, digits and underscores, lower-cased.  A null or
 empty text has no findings.  Each occurrence is one finding; a shorter template
@@ -15,38 +19,38 @@ columns are ignored; repeated rows repeat their findings.
 from __future__ import annotations
 
 import re
-import zlib
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripflow.llm.license_templates import TEMPLATES
 from tripflow.llm.tables import read_table
 
 WORD = re.compile(r"\w+")
-#: Words in a fingerprinted window, and neighbouring windows of which one is
-#: kept: any WINDOW + NEIGHBOURS - 1 words in common are sure to be noticed.
+#: Words in an indexed window.
 WINDOW = 3
-NEIGHBOURS = 2
-#: Words by which an alignment may drift from its diagonal.
+#: Words by which the ends of an alignment may drift from its diagonal.
 BAND = 8
 #: Share of a template's words that a finding must cover.
 MIN_COVERAGE = 0.8
+#: What a word left out between two matches costs, in matches.
+GAP_COST = 0.1
 
-FINDINGS = ("license string, coverage double, n_matched bigint, start bigint, "
-            "end bigint, matched_text string")
+_NUMBER = re.compile(r"v?\d+")
 
+#: Longest notice, in words.
+NOTICE_WORDS = 20
+#: Words between "under" and a license's name, and before "under".
+_FILLERS = frozenset("a an and any both conditions either of or the terms".split())
+_STATED = frozenset("available covered distributed licensed offered provided published "
+                    "redistributed released shared".split())
+_LEADS = ("under", "identifier")
 
-def winnowed(words: list[str]) -> list[tuple[tuple[str, ...], int]]:
-    """The kept windows of a template with their places."""
-    windows = [tuple(words[i:i + WINDOW]) for i in range(max(1, len(words) - WINDOW + 1))]
-    ranks = [(zlib.crc32(" ".join(w).encode()), -i) for i, w in enumerate(windows)]
-    kept = {max(0, -min(ranks[i:i + NEIGHBOURS])[1])
-            for i in range(max(1, len(windows) - NEIGHBOURS + 1))}
-    return [(windows[i], i) for i in sorted(kept)]
+FINDINGS = ("license string, coverage double, n_matched bigint, start bigint, "
+            "end bigint, matched_text string")
 
 
 def align(template: list[str], words: list[str], band: int = BAND) -> list[tuple[int, int]]:
@@ -69,18 +73,58 @@ def align(template: list[str], words: list[str], band: int = BAND) -> list[tuple
     return pairs
 
 
+def chain(hits: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
+    """The best run of ``hits`` (place in the text, place in a template of
+    ``size`` words) that rises in both, less the cost of words left out."""
+    # A binary indexed tree holds the best chain that ends before each place.
+    tree: list[tuple[float, int]] = [(0.0, -1)] * (size + 1)
+    hits = sorted(hits, key=lambda h: (h[0], -h[1]))
+    before, top, last = [], 0.0, 0
+    for n, (i, place) in enumerate(hits):
+        best, k = (0.0, -1), place
+        while k:
+            if tree[k][1] >= 0 and (best[1] < 0 or tree[k] > best):
+                best = tree[k]
+            k &= k - 1
+        score = best[0] - GAP_COST * (i - 1) if best[1] >= 0 else 0.0
+        before.append(best[1] if score > 0 else -1)
+        score = 1 + max(score, 0.0)
+        if score > top:
+            top, last = score, n
+        entry, k = (score + GAP_COST * i, n), place + 1
+        while k <= size:
+            if tree[k][1] < 0 or entry > tree[k]:
+                tree[k] = entry
+            k += k & -k
+    chained = []
+    while last >= 0:
+        chained.append(hits[last])
+        last = before[last]
+    return chained[::-1]
+
+
 class LicenseIndex:
-    """The inverted index of the templates' fingerprints."""
+    """The inverted index of the templates' windows and of the notices' names."""
 
     def __init__(self, templates: Mapping[str, str], min_coverage: float = MIN_COVERAGE):
-        self.templates = {name: WORD.findall(text.lower()) for name, text in templates.items()}
         self.min_coverage = min_coverage
+        self.templates: dict[str, list[str]] = {}
         self.index: dict[tuple[str, ...], list[tuple[str, int]]] = defaultdict(list)
-        for name, words in self.templates.items():
-            for window, place in winnowed(words):
+        #: Names by their first word, longest first, and whether "under" must precede.
+        self.names: dict[str, list[tuple[list[str], str, bool]]] = defaultdict(list)
+        for name, text in templates.items():
+            words = WORD.findall(text.lower())
+            lead = words.index("under") + 1 if "under" in words[:6] else 0
+            while lead and lead < len(words) and words[lead] in _FILLERS:
+                lead += 1
+            if words[lead:] and (lead and len(words) <= NOTICE_WORDS or len(words) < WINDOW):
+                self.names[words[lead]].append((words[lead:], name.split("/")[0], lead > 0))
+                continue
+            self.templates[name] = words
+            for place, window in enumerate(zip(*(words[k:] for k in range(WINDOW)))):
                 self.index[window].append((name, place))
-        #: A first word that no fingerprint has rules its window out at once.
-        self.firsts = {window[0] for window in self.index}
+        for names in self.names.values():
+            names.sort(key=lambda n: -len(n[0]))
 
     def scan(self, text: str | None) -> list[tuple]:
         """Findings in ``text``, by place: license, coverage, matched words,
@@ -89,30 +133,111 @@ class LicenseIndex:
             return []
         # Joined for one call; a word lower-cases to one word, whatever its length.
         words = " ".join(WORD.findall(text)).lower().split(" ")
-        proposed = {(name, i - place) for i, word in enumerate(words) if word in self.firsts
-                    for n in {WINDOW, min(WINDOW, len(words) - i)}
-                    for name, place in self.index.get(tuple(words[i:i + n]), ())}
-        found = []
-        for name, start in sorted(proposed, key=lambda p: (p[1], p[0])):
-            template = self.templates[name]
-            origin = max(0, start)
-            near = words[origin:origin + len(template) + BAND]
-            pairs = align(template, near)
-            coverage = len(pairs) / len(template)
-            if pairs and coverage >= self.min_coverage:
-                found.append((name, coverage, len(pairs), origin + pairs[0][1],
-                              origin + pairs[-1][1]))
+        found = self._notices(words) + self._texts(words)
         if not found:
             return []
         spans = [m.span() for m in WORD.finditer(text)]
         return [(name, coverage, n, spans[a][0], spans[b][1], text[spans[a][0]:spans[b][1]])
                 for name, coverage, n, a, b in _outermost(found)]
 
+    def _notices(self, words: list[str]) -> list[tuple]:
+        found: list[tuple] = []
+        end = 0
+        for i in [i for i, word in enumerate(words) if word in self.names]:
+            if i < end:
+                continue
+            for name, license, led in self.names[words[i]]:
+                if words[i:i + len(name)] == name:
+                    start = _lead(words, i, end, name) if led else i
+                    if start is not None:
+                        end = i + len(name)
+                        found.append((license, 1.0, end - start, start, end - 1))
+                        break
+        return found
+
+    def _texts(self, words: list[str]) -> list[tuple]:
+        hits: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        index = self.index
+        for i, window in enumerate(zip(*(words[k:] for k in range(WINDOW)))):
+            if window in index:
+                for name, place in index[window]:
+                    hits[name].append((i, place))
+        found = []
+        for name, pairs in hits.items():
+            size = len(self.templates[name])
+            # Changed words, each by itself, leave this share of the windows
+            # whole; half of it leaves room for words put in between.
+            fewest = max(1, int(size * (1 - WINDOW * (1 - self.min_coverage)) / 2) - WINDOW)
+            if len(pairs) < fewest:
+                continue
+            drift = BAND + size // 5
+            pairs.sort(key=lambda p: p[0] - p[1])
+            starts = [i - place for i, place in pairs]
+            ends = [bisect_right(starts, s + drift) for s in starts]
+            at = 0
+            while at < len(pairs):
+                if ends[at] - at < fewest:
+                    at += 1
+                    continue
+                # On to the densest diagonals near, so that none is cut in two.
+                while (peak := max(range(at, ends[at]), key=lambda k: ends[k] - k)) != at:
+                    at = peak
+                match = self._match(name, words, pairs[at:ends[at]])
+                if match:
+                    found.append(match)
+                at = ends[at]
+        return found
+
+    def _match(self, name: str, words: list[str], hits: list[tuple[int, int]]) -> tuple | None:
+        """The finding of a template around ``hits``, if they cover enough of it."""
+        template = self.templates[name]
+        anchors = chain(hits, len(template))
+        (i, place), reach = anchors[0], WINDOW + BAND
+        # Backwards from the first anchor, between anchors, onwards from the last.
+        pairs = [(place - 1 - a, i - 1 - b) for a, b in align(
+            template[max(0, place - reach):place][::-1], words[max(0, i - reach):i][::-1])][::-1]
+        for (i, place), (j, until) in zip(anchors, anchors[1:]):
+            pairs.append((place, i))
+            if until > place + 1 and j > i + 1:
+                pairs += [(place + 1 + a, i + 1 + b) for a, b in align(
+                    template[place + 1:until], words[i + 1:j], BAND + abs(until - place - j + i))]
+        i, place = anchors[-1]
+        pairs.append((place, i))
+        pairs += [(place + 1 + a, i + 1 + b) for a, b in align(
+            template[place + 1:place + 1 + reach], words[i + 1:i + 1 + reach])]
+        coverage = len(pairs) / len(template)
+        if coverage < self.min_coverage:
+            return None
+        return name.split("/")[0], coverage, len(pairs), pairs[0][1], pairs[-1][1]
+
+
+def _lead(words: list[str], i: int, end: int, name: list[str]) -> int | None:
+    """Where the notice starts that gives a license's ``name`` at ``i``: with what
+    says "licensed under", or at the name if "and" or "or" joins it to the notice
+    that ended at ``end``.  A mere "under" needs a name that says "license" or a
+    version."""
+    k = i - 1
+    while k >= end and words[k] in _FILLERS:
+        k -= 1
+    if k < end:
+        return i if end and {"and", "or"} & set(words[end:i]) else None
+    if words[k] not in _LEADS:
+        return None
+    if words[k] == "identifier":
+        return k - 2 if words[max(0, k - 2):k] == ["spdx", "license"] else None
+    if k > end and words[k - 1] in _STATED:
+        k -= 1
+        if k - 3 >= end and words[k - 1] in ("is", "are") and words[k - 3] in ("this", "these"):
+            k -= 3
+        return k
+    return k if any(w in ("license", "licence") or _NUMBER.fullmatch(w) for w in name) else None
+
 
 def _outermost(found: list[tuple]) -> list[tuple]:
-    """Findings that don't overlap: those with more matched words win."""
+    """Findings that don't overlap: those with more matched words, less the
+    template's words that are missing, win."""
     kept: list[tuple] = []
-    for f in sorted(found, key=lambda f: (-f[2], -f[1], f[3], f[0])):
+    for f in sorted(found, key=lambda f: (-(2 * f[2] - f[2] / f[1]), -f[1], f[3], f[0])):
         if all(f[4] < k[3] or f[3] > k[4] for k in kept):
             kept.append(f)
     return sorted(kept, key=lambda f: f[3])
