@@ -67,6 +67,31 @@ def test_usual_notices(notice, name):
     assert index.scan("They met under the MIT dome and under an apache helicopter.") == []
 
 
+@pytest.mark.parametrize("notice, name", [
+    ("Licensed under CC BY 4.0.", "cc-by-4.0-notice"),
+    ("Licensed under CC BY-SA 4.0.", "cc-by-sa-4.0-notice"),
+    ("This work is licensed under the GNU General Public License, version 2.", "gpl-2.0-notice"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3.",
+     "lgpl-3.0-notice")])
+def test_related_notices_are_told_apart(notice, name):
+    index = license_scan.LicenseIndex(license_scan.TEMPLATES)
+    assert [f[0] for f in index.scan(notice)] == [name]
+
+
+def test_related_texts_are_told_apart():
+    only = {name: license_scan.LicenseIndex({name: license_scan.TEMPLATES[name]})
+            for name in ("gpl-3.0", "gpl-3.0-header", "cc-by-sa-4.0", "lgpl-2.0")}
+    texts = license_scan.TEMPLATES
+    assert all(index.scan(texts[name]) for name, index in only.items())
+    # Made up for the test: texts of relatives that differ in their names only.
+    affero = re.sub("(?i)GNU General", "GNU Affero General", texts["gpl-3.0"])
+    assert only["gpl-3.0"].scan(affero) == []
+    assert only["gpl-3.0-header"].scan(texts["gpl-2.0-header"]) == []
+    assert only["gpl-3.0-header"].scan(texts["lgpl-3.0-header"]) == []
+    assert only["cc-by-sa-4.0"].scan(texts["cc-by-sa-4.0"].replace("ShareAlike", "")) == []
+    assert only["lgpl-2.0"].scan(texts["lgpl-2.0"].replace("Library", "Lesser")) == []
+
+
 # Near duplicates
 
 def plain_duplicates(texts):

@@ -4,7 +4,9 @@ Every word window of the templates is in an inverted index.  A document's
 windows are looked up there; each hit pairs a place in a template with one in
 the document.  Where enough hits of a template lie near one diagonal, the
 longest chain of them is aligned word by word, and matches that cover enough of
-the template are reported.
+the template are reported.  Licenses of one family share most of their words, so
+a match is dropped when a word that tells them apart (``Lesser``, ``ShareAlike``,
+a version) differs.
 
 A short template such as "Licensed under the MIT License" is a notice.  The name
 in it must be there word for word, after any of the usual phrases for "licensed
@@ -20,7 +22,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 
 import pandas as pd
@@ -39,7 +41,11 @@ MIN_COVERAGE = 0.8
 #: What a word left out between two matches costs, in matches.
 GAP_COST = 0.1
 
+#: Words that tell licenses of one family apart, besides versions.
+MARKS = frozenset("lesser library affero nc noncommercial sa sharealike nd noderivatives "
+                  "noderivs".split())
 _NUMBER = re.compile(r"v?\d+")
+_BEFORE_VERSION = MARKS | {"version", "v", "attribution"}
 
 #: Longest notice, in words.
 NOTICE_WORDS = 20
@@ -103,6 +109,17 @@ def chain(hits: list[tuple[int, int]], size: int) -> list[tuple[int, int]]:
     return chained[::-1]
 
 
+def marks(words: list[str]) -> set[int]:
+    """Places of the words that tell related licenses apart."""
+    found: set[int] = set()
+    for i, word in enumerate(words):
+        if word in MARKS or (i and _NUMBER.fullmatch(word) and (
+                words[i - 1] in _BEFORE_VERSION
+                or i - 1 in found and _NUMBER.fullmatch(words[i - 1]))):
+            found.add(i)
+    return found
+
+
 class LicenseIndex:
     """The inverted index of the templates' windows and of the notices' names."""
 
@@ -125,6 +142,7 @@ class LicenseIndex:
                 self.index[window].append((name, place))
         for names in self.names.values():
             names.sort(key=lambda n: -len(n[0]))
+        self.marks = {name: marks(words) for name, words in self.templates.items()}
 
     def scan(self, text: str | None) -> list[tuple]:
         """Findings in ``text``, by place: license, coverage, matched words,
@@ -206,10 +224,24 @@ class LicenseIndex:
         pairs += [(place + 1 + a, i + 1 + b) for a, b in align(
             template[place + 1:place + 1 + reach], words[i + 1:i + 1 + reach])]
         coverage = len(pairs) / len(template)
-        if coverage < self.min_coverage:
+        if coverage < self.min_coverage or self._is_sibling(name, words, pairs):
             return None
         return name.split("/")[0], coverage, len(pairs), pairs[0][1], pairs[-1][1]
 
+    def _is_sibling(self, name: str, words: list[str], pairs: list[tuple[int, int]]) -> bool:
+        """Whether some telling word was put in, or left out between words that
+        match, more often than it matches.  In a long text, one edit that happens
+        to hit such a word tells nothing."""
+        there, here = {b for _, b in pairs}, {a for a, _ in pairs}
+        first, last = pairs[0][1], pairs[-1][1]
+        template, same, changed = self.templates[name], Counter(), Counter()
+        for place in marks(words[first:last + 1]):
+            (same if first + place in there else changed)[words[first + place]] += 1
+        for place in self.marks[name] - here:
+            changed[template[place]] += place - 1 in here or place + 1 in here
+        stray = len(template) // 1000
+        return any(n > same[word] + stray for word, n in changed.items())
+
 
 def _lead(words: list[str], i: int, end: int, name: list[str]) -> int | None:
     """Where the notice starts that gives a license's ``name`` at ``i``: with what
