@@ -252,6 +252,11 @@ def test_languages(documents):
     assert all(0 <= p["score"] <= 1 for p in got.values())
 
 
+@pytest.fixture(scope="module")
+def latin_model(spark, table_sets):
+    return language.fit(spark.read.parquet(f"{table_sets[1]}/documents.parquet"))
+
+
 def test_languages_without_labels(documents):
     model = language.fit(documents(["some text"]))
     [row] = documents(["some text"]).select(language.classify(model, F.col("text")).alias("p")).collect()
@@ -267,6 +272,32 @@ def test_held_out_accuracy(spark, table_sets):
     assert not any(r["rejected"] for r in rows)
 
 
+@pytest.mark.parametrize("text", [
+    "Tutti gli esseri umani nascono liberi ed eguali in dignità e diritti. Essi sono dotati di "
+    "ragione e di coscienza e devono agire gli uni verso gli altri in spirito di fratellanza.",
+    "Alle mensen worden vrij en gelijk in waardigheid en rechten geboren. Zij zijn begiftigd met "
+    "verstand en geweten, en behoren zich jegens elkander in een geest van broederschap te gedragen.",
+    "Todos os seres humanos nascem livres e iguais em dignidade e em direitos. Dotados de razão e "
+    "de consciência, devem agir uns para com os outros em espírito de fraternidade.",
+    "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni "
+    "obdarzeni rozumem i sumieniem i powinni postępować wobec innych w duchu braterstwa.",
+    "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on "
+    "annettu järki ja omatunto, ja heidän on toimittava toisiaan kohtaan veljeyden hengessä."],
+    ids=["it", "nl", "pt", "pl", "fi"])
+def test_other_languages_in_the_same_script(latin_model, text):
+    assert latin_model.predict([text])["rejected"].all()
+
+
+@pytest.mark.parametrize("left_out", ["de", "fr", "es"])
+def test_a_language_left_out_of_training(spark, table_sets, left_out):
+    docs = spark.read.parquet(f"{table_sets[1]}/documents.parquet").filter("length(text) > 300")
+    model = language.fit(docs.filter(F.col("lang") != left_out))
+    unknown = [r["text"] for r in docs.filter(F.col("lang") == left_out).collect()]
+    known = [r["text"] for r in docs.filter(F.col("lang") != left_out).collect()]
+    assert model.predict(unknown)["rejected"].mean() > 0.9
+    assert model.predict(known)["rejected"].mean() < 0.01
+
+
 # Quality
 
 def plain_measures(text):

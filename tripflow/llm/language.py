@@ -3,7 +3,11 @@
 A text becomes a TF-IDF vector of hashed letter trigrams.  Each language has a
 few centroids, found by spherical k-means among its own training vectors; a
 text takes the language of the centroid with the highest cosine, and is
-rejected when even that one is too far away.
+rejected when even that one is too far away.  How far that is follows from the
+labelled texts and passages of them: for each centroid and number of different
+trigrams, the bound lies between the cosines of texts in its own language and
+those of texts in the others.  A text of a few words can't be told from other
+languages in the same script, and is kept.
 
 The classifier is fitted on a bounded sample of labelled rows (at most
 ``per_language`` of each language, the bound a parameter); prediction reads
@@ -31,9 +35,21 @@ _CHUNK = 1_000_000
 #: Labelled rows per language that the classifier is fitted on, at most.
 PER_LANGUAGE = 1000
 CENTROIDS = 4
-#: Cosine to the nearest centroid below which a text is of no learned language.
-#: A handful of words already reaches several times this.
+#: Cosine to the nearest centroid below which a text is of no learned language,
+#: however short it is.
 MIN_COSINE = 0.05
+#: Characters of the passages by which the bounds for short texts are found.
+PASSAGES = (16, 32, 64, 128, 256, 512)
+#: Numbers of different trigrams with a bound of their own: each power of two.
+LEVELS = DIMENSIONS.bit_length()
+#: Cosines that a bound is derived from, at least.
+FEWEST_COSINES = 10
+#: How near a bound lies to the cosines of other languages, from 0 to 1.  Over
+#: half, as texts hold names, numbers and quotes besides their language.
+CAUTION = 2 / 3
+#: Level, about a long sentence, below which one quoted line may be most of a
+#: text: there the bound is the cosine of other languages itself.
+SENTENCE = 7
 
 UNDETERMINED = "und"
 
@@ -82,6 +98,11 @@ def vectors(texts, idf: np.ndarray) -> np.ndarray:
     return _unit(np.log1p(counts) * idf)
 
 
+def levels(found: np.ndarray) -> np.ndarray:
+    """The power of two in the number of different trigrams of each vector."""
+    return np.log2(np.maximum(np.count_nonzero(found, axis=1), 1)).astype(int)
+
+
 def spherical_kmeans(points: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     """Up to ``k`` unit centroids of unit vectors, by cosine.  The starts are
     points at even steps of distance from the mean, so the result is the same
@@ -103,7 +124,8 @@ class LanguageModel:
     languages: tuple[str, ...]
     centroids: np.ndarray
     idf: np.ndarray
-    min_cosine: float = MIN_COSINE
+    #: Lowest cosine to each centroid, per level of different trigrams.
+    bounds: np.ndarray
 
     def predict(self, texts) -> pd.DataFrame:
         texts = list(texts)
@@ -114,9 +136,10 @@ class LanguageModel:
             best = cosines.argmax(1)
             score = np.clip(cosines[np.arange(len(best)), best], 0, 1)
             empty = ~found.any(1)
+            far = score < self.bounds[best, levels(found)]
             rows += [(UNDETERMINED, 0.0, True) if none else
-                     (self.languages[b], float(s), bool(s < self.min_cosine))
-                     for b, s, none in zip(best, score, empty)]
+                     (self.languages[b], float(s), bool(f))
+                     for b, s, f, none in zip(best, score, far, empty)]
         return pd.DataFrame(rows, columns=["lang_pred", "score", "rejected"])
 
 
@@ -141,9 +164,12 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
         for batch in batches:
             counts = [trigram_counts(t) for t in batch["text"]]
             yield pd.DataFrame({"lang": batch["lang"], "draw": batch["draw"],
-                                "counts": [c.astype("<u4").tobytes() for c in counts]})
+                                "counts": [c.astype("<u4").tobytes() for c in counts],
+                                "passage": [t[len(t) // 3:len(t) // 3 + PASSAGES[-1]]
+                                            for t in batch["text"]]})
 
-    sample = drawn.mapInPandas(counted, "lang string, draw bigint, counts binary").persist()
+    sample = drawn.mapInPandas(
+        counted, "lang string, draw bigint, counts binary, passage string").persist()
     try:
         idf = _idf(sample)
 
@@ -157,11 +183,64 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
 
         rows = (sample.groupBy("lang").applyInPandas(clustered, "lang string, centroid binary")
                 .collect())
+        rows.sort(key=lambda r: (r["lang"], bytes(r["centroid"])))
+        languages = tuple(r["lang"] for r in rows)
+        centroids = np.array([np.frombuffer(r["centroid"], "<f4") for r in rows],
+                             np.float32).reshape(-1, DIMENSIONS)
+        bounds = _bounds(sample, languages, centroids, idf)
     finally:
         sample.unpersist()
-    rows.sort(key=lambda r: (r["lang"], bytes(r["centroid"])))
-    centroids = np.array([np.frombuffer(r["centroid"], "<f4") for r in rows], np.float32)
-    return LanguageModel(tuple(r["lang"] for r in rows), centroids.reshape(-1, DIMENSIONS), idf)
+    return LanguageModel(languages, centroids, idf, bounds)
+
+
+def _bounds(sample: DataFrame, languages: tuple[str, ...], centroids: np.ndarray,
+            idf: np.ndarray) -> np.ndarray:
+    """The lowest cosine of a text to each centroid, per level: a weighted geometric
+    mean of what nearly all texts of its language reach and what nearly all texts
+    stay below in languages other than their own."""
+    bounds = np.full((len(languages), LEVELS), MIN_COSINE)
+    if not languages:
+        return bounds
+    shared = sample.sparkSession.sparkContext.broadcast((np.array(languages), centroids, idf))
+
+    def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        names, centroids, idf = shared.value
+        for batch in batches:
+            for lang, whole, passage in zip(batch["lang"], batch["counts"], batch["passage"]):
+                counts = [np.frombuffer(whole, "<u4")] + [
+                    trigram_counts(passage[:n]) for n in PASSAGES if n <= len(passage)]
+                found = _unit(np.log1p(np.array(counts, np.float32)) * idf)
+                found = found[found.any(1)]
+                cosines = found @ centroids.T
+                for own in (True, False):
+                    among = np.flatnonzero((names == lang) == own)
+                    if len(among) and len(found):
+                        best = cosines[:, among].argmax(1)
+                        yield pd.DataFrame({
+                            "centroid": among[best], "level": levels(found), "own": own,
+                            "cosine": cosines[np.arange(len(best)), among[best]]})
+
+    cosines = sample.select("lang", "counts", "passage").mapInPandas(
+        measured, "centroid int, level int, own boolean, cosine double")
+    found = cosines.groupBy("level", "own", F.when(F.col("own"), F.col("centroid")).alias("c")).agg(
+        F.count("*").alias("n"), F.percentile("cosine", F.lit(0.05)).alias("low"),
+        F.percentile("cosine", F.lit(0.95)).alias("high")).collect()
+    others = {r["level"]: r["high"] for r in found if not r["own"]}
+    names = np.array(languages)
+    known = np.full(bounds.shape, np.inf)
+    for r in found:
+        if r["own"] and r["n"] >= FEWEST_COSINES:
+            own = max(r["low"], MIN_COSINE)
+            other = min(max(others.get(r["level"], 0), MIN_COSINE), own)
+            caution = CAUTION if r["level"] >= SENTENCE else 1
+            known[r["c"], r["level"]] = own ** (1 - caution) * other ** caution
+    for c, level in np.ndindex(bounds.shape):
+        # Else as for the language's other centroids, or for shorter texts.
+        bound = known[c, level]
+        if np.isinf(bound):
+            bound = known[names == names[c], level].min()
+        bounds[c, level] = bounds[c, max(level - 1, 0)] if np.isinf(bound) else bound
+    return bounds
 
 
 def _idf(sample: DataFrame) -> np.ndarray:
