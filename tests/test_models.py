@@ -16,7 +16,7 @@ def test_ols_matches_numpy(spark):
     X = np.column_stack([rng.normal(-73.97, 0.05, 300), rng.normal(40.75, 0.04, 300),
                          rng.integers(0, 2, 300)])
     y = 3 + X @ np.array([1500.0, -800.0, 40.0]) + rng.normal(0, 5, 300)
-    model = models.fit_ols(rows_df(spark, X, y), 3)
+    model = models.fit_linear(rows_df(spark, X, y), 3)
     A = np.column_stack([np.ones(len(X)), X])
     ref, *_ = np.linalg.lstsq(A, y, rcond=None)
     assert np.allclose([model.intercept, *model.coefficients], ref, rtol=1e-6, atol=1e-6)
@@ -30,7 +30,7 @@ def test_ols_rank_deficient_gives_least_squares_predictions(spark):
     X = np.column_stack([a, b, c, a + c])
     y = 10 + 5 * a + 2 * c + rng.normal(0, 0.1, 200)
     df = rows_df(spark, X, y)
-    model = models.fit_ols(df, 4)
+    model = models.fit_linear(df, 4)
     assert model.rank == 2
     pred = np.array([r[0] for r in df.select(model.predict()).collect()])
     A = np.column_stack([np.ones(len(X)), X])

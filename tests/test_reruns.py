@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.rows import trip, trips_df
 from tripflow import session
-from tripflow.operators import joins, raw_lines
-from tripflow.plans import cleaning, streams
+from tripflow.operators import joins, kmeans, raw_lines
+from tripflow.plans import cleaning, common, modelling, streams
 from tripflow.plans import raw_lines as line_jobs
 
 
@@ -71,3 +71,25 @@ def test_fits_read_rows_in_one_order_however_the_input_is_split(spark):
         orders.append(df.select("id", F.spark_partition_id(), F.monotonically_increasing_id())
                       .orderBy(F.monotonically_increasing_id()).collect())
     assert orders[0] == orders[1]
+
+
+def test_fits_read_more_partitions_for_more_rows(spark):
+    df = trips_df(spark, [trip(id=f"t{i}") for i in range(100)])
+    sizes = [joins.fixed_partitions(df, ["id"], rows_per_partition=n).rdd.getNumPartitions() for n in (1000, 10, 3)]
+    assert sizes == [8, 10, 34]
+
+
+def test_a_model_does_not_depend_on_how_the_trips_are_stored(spark, data_dir):
+    found = []
+    for n in (1, 13):
+        kept = common.kept_trips(spark, f"{data_dir}/sf0.001").repartition(n)
+        study = modelling.ModelStudy(spark, kept=kept, weather=common.weather(spark, f"{data_dir}/sf0.001"))
+        try:
+            trees = study.fit_forest(num_trees=3, max_depth=4).toDebugString
+            pts = kmeans.points(kept, "pickup_longitude", "pickup_latitude")
+            found.append((trees.split("\n", 1)[1], kmeans.fit_kmeans(pts, 3, init="random").centres))
+            pts.unpersist()
+        finally:
+            study.close()
+    assert found[0][0] == found[1][0]
+    assert all(abs(a - b) < 1e-9 for x, y in zip(found[0][1], found[1][1]) for a, b in zip(x, y))

@@ -49,6 +49,6 @@ MAX_LITERAL_ROWS = 1000
 # hundred bytes a row, so this keeps a broadcast to tens of megabytes).
 MAX_BROADCAST_ROWS = 100_000
 
-# Partitions of the rows that a model is fitted on; set
-# spark.tripflow.fitPartitions to use more for a large input.
-FIT_PARTITIONS = 32
+# Rows that a seeded fit reads in one partition, and the fewest partitions it has.
+ROWS_PER_FIT_PARTITION = 1_000_000
+MIN_FIT_PARTITIONS = 8

@@ -31,15 +31,15 @@ def collect_small(df: DataFrame, what: str, max_rows: int = config.MAX_LITERAL_R
     return rows
 
 
-def fixed_partitions(df: DataFrame, order_by: Sequence[str], key: str = "id") -> DataFrame:
-    """The rows of ``df`` in a stated number of partitions by ``key``, sorted
-    within each.
+def fixed_partitions(df: DataFrame, order_by: Sequence[str], key: str = "id",
+                     rows_per_partition: int = config.ROWS_PER_FIT_PARTITION) -> DataFrame:
+    """The rows of ``df`` dealt by ``key`` to as many partitions as their number
+    asks for, sorted within each.
 
     Seeded fits (k-means starts, a forest's bootstrap) draw rows in that order.
-    It depends on the rows and on the setting ``spark.tripflow.fitPartitions``
-    alone, not on the input's files or the cluster, so the same seed and rows
-    give the same model.  ``key`` should be spread evenly: coordinates are not,
-    as many trips share one point.
+    It depends on the rows alone, not on the input's files or the cluster, so the
+    same seed and rows give the same model.  ``key`` should be spread evenly:
+    coordinates are not, as many trips share one point.
     """
-    n = int(df.sparkSession.conf.get("spark.tripflow.fitPartitions", str(config.FIT_PARTITIONS)))
+    n = max(config.MIN_FIT_PARTITIONS, -(-df.count() // rows_per_partition))
     return df.repartition(n, key).sortWithinPartitions(*order_by)

@@ -1,16 +1,10 @@
 """Duration models: ordinary least squares and a regression forest, with
 their predictions and error metrics.
 
-Least squares is solved from the normal equations.  Two distributed passes
-over the model rows build them: the means of every slot and of the label,
-then the centred cross-products (a p x p matrix, p = 19 or 20, summed with
-partial aggregation).  Only that small matrix reaches the driver, where a
-rank-revealing least-squares solve on the standardised system gives the
-minimum-norm coefficients.  The real-calendar weekend slot is a sum of
-weekday slots, so the design is rank deficient; the coefficients are then not
-unique, but the predictions are, and this solve gives exactly those.
-
-The forest is ``pyspark.ml``'s ``RandomForestRegressor``.
+Both are fitted by ``pyspark.ml``.  The real-calendar weekend slot is a sum of
+weekday slots, so least squares has no unique coefficients on all slots.  It is
+fitted on those that the slots before them don't determine; the others get
+coefficient 0, which leaves the predictions as they are.
 """
 
 from __future__ import annotations
@@ -21,7 +15,9 @@ from datetime import date
 
 import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import (LinearRegression, RandomForestRegressionModel,
+                                   RandomForestRegressor)
+from pyspark.ml.stat import Correlation
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tripflow import config
@@ -49,29 +45,36 @@ class LinearModel:
         return out
 
 
-def fit_ols(rows: DataFrame, n_slots: int, features: str = "features", label: str = "label",
-            rcond: float = 1e-10) -> LinearModel:
-    """Least squares with an intercept and no penalty."""
-    f = [F.col(features)[i] for i in range(n_slots)]
-    y = F.col(label)
-    first = rows.agg(F.count(F.lit(1)), *[F.avg(c) for c in f], F.avg(y)).first()
-    n = int(first[0])
+def independent_slots(vectors: DataFrame, tolerance: float = 1e-8) -> list[int]:
+    """The slots of ``fv`` that vary and are no linear combination of earlier ones,
+    read off the slots' correlations."""
+    corr = Correlation.corr(vectors, "fv").first()[0].toArray()
+    kept: list[int] = []
+    for slot in range(len(corr)):
+        tried = corr[np.ix_([*kept, slot], [*kept, slot])]
+        if np.isfinite(tried).all() and np.linalg.eigvalsh(tried)[0] > tolerance:
+            kept.append(slot)
+    return kept
+
+
+def fit_linear(rows: DataFrame, n_slots: int, features: str = "features",
+               label: str = "label") -> LinearModel:
+    """Least squares with an intercept and no penalty.  Slots are fitted as distances
+    from their means: coordinates vary little around large values, which would cost
+    digits."""
+    slots = [F.col(features)[i] for i in range(n_slots)]
+    n, mean, *means = rows.agg(F.count(F.lit(1)), F.avg(label), *[F.avg(s) for s in slots]).first()
     if n == 0:
         raise ValueError("no training rows")
-    means = np.array([float(v) for v in first[1:n_slots + 1]])
-    y_mean = float(first[n_slots + 1])
-
-    cf = [c - F.lit(float(m)) for c, m in zip(f, means)]
-    cy = y - F.lit(y_mean)
-    pairs = [(i, j) for i in range(n_slots) for j in range(i, n_slots)]
-    sums = rows.agg(*[F.sum(cf[i] * cf[j]) for i, j in pairs],
-                    *[F.sum(cf[i] * cy) for i in range(n_slots)]).first()
-    sxx = np.zeros((n_slots, n_slots))
-    for (i, j), v in zip(pairs, sums[:len(pairs)]):
-        sxx[i, j] = sxx[j, i] = float(v)
-    sxy = np.array([float(v) for v in sums[len(pairs):]])
-
-    return _solve(n, means, y_mean, sxx, sxy, rcond)
+    centred = [s - F.lit(m) for s, m in zip(slots, means)]
+    kept = independent_slots(rows.select(array_to_vector(F.array(*centred)).alias("fv"))) if n > 1 else []
+    if not kept:
+        return LinearModel(float(mean), (0.0,) * n_slots, n, 0)
+    fitted = LinearRegression(featuresCol="fv", labelCol="label", solver="normal").fit(rows.select(
+        array_to_vector(F.array(*[centred[i] for i in kept])).alias("fv"), F.col(label).alias("label")))
+    found = dict(zip(kept, fitted.coefficients.toArray().tolist()))
+    intercept = fitted.intercept - sum(c * means[i] for i, c in found.items())
+    return LinearModel(intercept, tuple(found.get(i, 0.0) for i in range(n_slots)), n, len(kept))
 
 
 def _solve(n: int, means: np.ndarray, y_mean: float, sxx: np.ndarray, sxy: np.ndarray,
