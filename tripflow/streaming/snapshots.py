@@ -1,21 +1,27 @@
 """Tables published as numbered snapshots.
 
-A keyed result table (latest trip versions, per-date profile, zone flows) is
-rewritten as a whole when it changes.  Each rewrite goes to a new folder
-``v=<number>`` beside the older ones; readers take the highest-numbered
-folder whose write completed (it has a ``_SUCCESS`` marker).  A rewrite under
-an existing number replaces that snapshot, so replaying a streaming batch or
-rerunning a merge never adds a second copy of any row.
+Each change of a result table goes to a new folder ``v=<number>`` beside the older
+ones; readers take the highest-numbered folder whose write completed (it has a
+``_SUCCESS`` marker).  A rewrite under an existing number replaces that snapshot, so
+replaying a streaming batch or rerunning a merge never adds a second copy of any row.
+
+Small tables (per-date profile, zone flows) are rewritten whole.  The table of latest
+trip versions is split into buckets by a hash of the id: a snapshot holds only the
+buckets that changed, and each other bucket stays where it was last written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripflow.operators import versions
 from tripflow.sources.paths import filesystem
 
 PREFIX = "v="
+BUCKET = "bucket"
+# Buckets of a new table: one for so many rows of its first merge, and the fewest.
+ROWS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 16
 
 
 def snapshot_numbers(spark: SparkSession, table_dir: str) -> list[int]:
@@ -42,9 +48,25 @@ def latest_number(spark: SparkSession, table_dir: str, below: int | None = None)
     return nums[-1] if nums else None
 
 
+def bucket_folders(spark: SparkSession, table_dir: str, below: int | None = None) -> dict[str, str]:
+    """The folder of every bucket of a bucketed table now; none for other tables."""
+    fs, _, jvm = filesystem(spark, table_dir)
+    found = {}
+    for n in snapshot_numbers(spark, table_dir):
+        if below is None or n < below:
+            for status in fs.listStatus(jvm.org.apache.hadoop.fs.Path(snapshot_path(table_dir, n))):
+                name = status.getPath().getName()
+                if name.startswith(f"{BUCKET}="):
+                    found[name.removeprefix(f"{BUCKET}=")] = str(status.getPath())
+    return found
+
+
 def read_latest(spark: SparkSession, table_dir: str, below: int | None = None) -> DataFrame | None:
     n = latest_number(spark, table_dir, below)
-    return None if n is None else spark.read.parquet(snapshot_path(table_dir, n))
+    if n is None:
+        return None
+    folders = bucket_folders(spark, table_dir, below)
+    return spark.read.parquet(*(folders.values() or [snapshot_path(table_dir, n)]))
 
 
 def write_snapshot(df: DataFrame, table_dir: str, number: int) -> str:
@@ -57,13 +79,25 @@ def merge_into_latest(spark: SparkSession, table_dir: str, incoming: DataFrame,
                       number: int | None = None) -> DataFrame:
     """Upsert ``incoming`` into the latest-version-per-id table.
 
-    The newest snapshot below ``number`` is merged with ``incoming`` (latest
-    upload per id wins) and written as snapshot ``number`` (default: one past
-    the newest).  Merging the same rows again gives the same table.
+    The buckets that hold incoming ids are read as they were below ``number``,
+    merged (latest upload per id wins) and written as snapshot ``number`` (default:
+    one past the newest).  Merging the same rows again gives the same table.  The
+    first merge sets the number of buckets, which is part of their names.
     """
-    current = read_latest(spark, table_dir, below=number)
     if number is None:
         last = latest_number(spark, table_dir)
         number = 0 if last is None else last + 1
-    merged = versions.merge_latest(current, incoming)
-    return spark.read.parquet(write_snapshot(merged, table_dir, number))
+    folders = bucket_folders(spark, table_dir, below=number)
+    n_buckets = (int(next(iter(folders)).rpartition("-")[2]) if folders
+                 else max(MIN_BUCKETS, incoming.count() // ROWS_PER_BUCKET))
+    bucket = F.concat(F.pmod(F.xxhash64("id"), F.lit(n_buckets)), F.lit(f"-of-{n_buckets}")).alias(BUCKET)
+    changed = [r[0] for r in incoming.select(bucket).distinct().collect()]
+    stored = [folders[b] for b in changed if b in folders]
+    merged = versions.merge_latest(spark.read.parquet(*stored) if stored else None, incoming)
+    path = snapshot_path(table_dir, number)
+    if changed:
+        (merged.select("*", bucket).hint("rebalance", BUCKET)
+         .write.mode("overwrite").partitionBy(BUCKET).parquet(path))
+    else:
+        write_snapshot(merged, table_dir, number)
+    return read_latest(spark, table_dir)
