@@ -68,7 +68,12 @@ def duration_profiles(trips: DataFrame, mode: str = "calendar") -> DataFrame:
     The trips are scanned once and summed up per pickup hour; only those rows
     are expanded to one per profile.
     """
-    with_cal = derive.with_calendar(by_pickup_hour(trips), mode)
+    return profiles_of_hours(by_pickup_hour(trips), mode)
+
+
+def profiles_of_hours(hours: DataFrame, mode: str = "calendar") -> DataFrame:
+    """The five profiles from rows of ``by_pickup_hour``."""
+    with_cal = derive.with_calendar(hours, mode)
     long = with_cal.select(
         "n_trips", "n_logs", "sum_log",
         F.explode(F.array(*[

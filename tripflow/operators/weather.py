@@ -9,6 +9,8 @@ the file).  The lookup keeps the first observation of each hour in file order
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from tripflow.functions import calendar as cal
@@ -21,6 +23,7 @@ WEATHER_POSITIONS = (0, 1, 5, 10)
 WEATHER_FIELDS = ("temperature", "pressure", "precipitation")
 MISSING_NUMBER = -9999.0
 TRACE = "T"
+CLOCK_PATTERN = r"^(0?[1-9]|1[0-2]):([0-5][0-9]) ?[AP]M$"
 
 
 def station_number(raw: Column) -> Column:
@@ -37,12 +40,12 @@ def precipitation_amount(raw: Column) -> Column:
 
 
 def read_weather(raw: DataFrame, positions: tuple[int, int, int, int] = WEATHER_POSITIONS,
-                 order_col: str = "obs_seq") -> DataFrame:
+                 order_col: str = "obs_seq", keep: Sequence[Column] = ()) -> DataFrame:
     """Typed observations: ``obs_seq, hour, temperature, pressure,
     precipitation``, one row per observation, rows never merged.
 
     ``positions`` picks the hour, temperature, pressure and precipitation
-    fields by position in the station layout.
+    fields by position in the station layout; ``keep`` adds more columns.
     """
     cols = raw.columns
     hour_c, temp_c, pres_c, prec_c = (cols[p] for p in positions)
@@ -51,8 +54,7 @@ def read_weather(raw: DataFrame, positions: tuple[int, int, int, int] = WEATHER_
         text.parse_hour_key(F.col(hour_c)).alias("hour"),
         station_number(F.col(temp_c)).alias("temperature"),
         station_number(F.col(pres_c)).alias("pressure"),
-        precipitation_amount(F.col(prec_c)).alias("precipitation"),
-    )
+        precipitation_amount(F.col(prec_c)).alias("precipitation"), *keep)
 
 
 def weather_bad_values(raw: DataFrame) -> DataFrame:
@@ -127,6 +129,44 @@ def attach_weather(trips: DataFrame, weather: DataFrame, on_missing: str = "null
     return trips.join(lookup, "hour", "left")
 
 
+def observed_at(hour: Column | str = "hour", clock: Column | str = "obs_time") -> Column:
+    """When a report was made: the date of its hour at its clock time, like
+    ``8:51 AM``; null without such a time."""
+    text_ = F.upper(F.trim(F.col(clock) if isinstance(clock, str) else clock))
+    h, m = (F.regexp_extract(text_, CLOCK_PATTERN, i).cast("int") for i in (1, 2))
+    minutes = (h % 12 + F.when(F.endswith(text_, F.lit("PM")), 12).otherwise(0)) * 60 + m
+    day = F.to_date(hour).cast("timestamp_ntz")
+    return F.when(text_.rlike(CLOCK_PATTERN), F.timestamp_add("MINUTE", minutes, day))
+
+
+def weather_as_of(trips: DataFrame, weather: DataFrame, within_hours: int = 2) -> DataFrame:
+    """``trips`` with, for each weather field, its latest value observed at or before
+    the pickup and at most ``within_hours`` before it.
+
+    ``weather`` has ``observed_at`` besides the columns of ``read_weather``.  Of values
+    observed at the same time the one first in the file counts, since corrections came
+    later.  The reports that a pickup hour can look back to are gathered in one row per
+    hour, at most one per minute, so a join on the hour finds them and trips never
+    multiply.
+    """
+    first = {f: F.min(F.when(F.col(f).isNotNull(), F.struct("obs_seq", f)))[f].alias(f) for f in WEATHER_FIELDS}
+    reports = weather.filter(F.col("observed_at").isNotNull()).groupBy("observed_at").agg(*first.values())
+    later = F.explode(F.sequence(F.lit(0), F.lit(within_hours))).alias("later")
+    per_hour = (reports.select("*", later)
+                .withColumn("hour", F.timestamp_add("HOUR", F.col("later"), cal.hour_start("observed_at")))
+                .groupBy("hour").agg(F.collect_list(F.struct("observed_at", *WEATHER_FIELDS)).alias("reports")))
+    pickup = F.col("pickup_datetime")
+    oldest = F.timestamp_add("HOUR", F.lit(-within_hours), pickup)
+
+    def latest(field: str) -> Column:
+        seen = F.filter("reports", lambda r: r[field].isNotNull() & (r["observed_at"] <= pickup)
+                        & (r["observed_at"] >= oldest))
+        return F.array_max(F.transform(seen, lambda r: F.struct(r["observed_at"], r[field].alias("value"))))["value"]
+
+    joined = with_pickup_hour(trips).join(broadcast_if_small(per_hour), "hour", "left")
+    return joined.select(*trips.columns, *[latest(f).alias(f) for f in WEATHER_FIELDS])
+
+
 def left_join_weather(trips: DataFrame, weather: DataFrame) -> DataFrame:
     """Plain left join on the pickup hour: an hour reported twice gives the
     trip twice."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripflow.operators import clean, weather as wx
+from tripflow.operators import clean, versions, weather as wx
 from tripflow.sources import tables
 
 
@@ -17,6 +17,11 @@ def kept_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.clean_trips(trips(spark, tables_dir))
 
 
+def current_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest version of each trip, where it passes the cleaning rules."""
+    return clean.clean_trips(versions.latest_versions(trips(spark, tables_dir)))
+
+
 def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed hourly observations, one row per observation."""
     return wx.read_weather(tables.weather_hourly(spark, tables_dir))
@@ -54,6 +59,12 @@ REJECTION_REASON_SQL = """CASE
     END"""
 
 
+# The latest version of each trip, where it passes the cleaning rules.
+CURRENT_TRIPS_SQL = f"""latest_trips AS (
+    SELECT * FROM taxi_trips QUALIFY row_number() OVER (PARTITION BY id ORDER BY uploaded_at DESC) = 1),
+current_trips AS (SELECT * FROM latest_trips WHERE {REJECTION_REASON_SQL} IS NULL)"""
+
+
 def _station_number_sql(col: str) -> str:
     return (f"CASE WHEN regexp_full_match(trim({col}), {DECIMAL_RE_SQL}) "
             f"AND TRY_CAST(trim({col}) AS DOUBLE) <> -9999 "

@@ -17,7 +17,7 @@ from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from tripflow import config, session
-from tripflow.operators import derive, features as feat, models
+from tripflow.operators import derive, features as feat, intervals, models
 from tripflow.operators.joins import collect_small, fixed_partitions
 from tripflow.plans import common
 from tripflow.sources import sinks
@@ -46,14 +46,12 @@ class ModelStudy:
         table = feat.trip_features(kept, weather, mode, keep=("pickup_datetime", "uploaded_at"))
         rows = derive.with_split(feat.complete_rows(table), mode=mode)
         rows = rows.withColumn("part_of_day_", F.col("part_of_day"))
-        # A total order up to identical rows, so seeded fits are reproducible.
-        order = ("id", "uploaded_at", "pickup_datetime", "trip_duration")
-        self.rows = fixed_partitions(rows, order).persist(StorageLevel.MEMORY_AND_DISK)
+        self.rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         counted = self.rows if mode == "legacy" else self.rows.filter(F.col("split") == "train")
         self.index = feat.index_categories(counted)
         self.n_slots = len(feat.slot_names(self.index, self.extra))
         self.assembled = feat.assemble(self.rows, self.index, self.extra,
-                                       keep=("part_of_day_", "pickup_datetime"))
+                                       keep=("part_of_day_", "pickup_datetime", "uploaded_at"))
 
     def names(self) -> list[str]:
         return feat.slot_names(self.index, self.extra)
@@ -65,15 +63,19 @@ class ModelStudy:
         return self.assembled.filter(F.col("split") == "test")
 
     def fit_linear(self) -> models.LinearModel:
-        return models.fit_ols(self.train(), self.n_slots)
+        return models.fit_linear(self.train(), self.n_slots)
 
     def linear_predictions(self, model: models.LinearModel) -> DataFrame:
         return self.test().select("id", F.col("label").alias("actual"),
                                   model.predict().alias("prediction"), "features",
                                   F.col("part_of_day_").alias("part_of_day"))
 
-    def fit_forest(self):
-        return models.fit_forest(self.train())
+    def fit_forest(self, train: DataFrame | None = None, **size):
+        """A forest on ``train`` (by default all training rows), the same however
+        the trips are stored."""
+        # A total order up to identical rows.
+        order = ("id", "uploaded_at", "pickup_datetime", "label")
+        return models.fit_forest(fixed_partitions(self.train() if train is None else train, order), **size)
 
     def forest_predictions(self, model) -> DataFrame:
         scored = models.predict_forest(model, self.test())
@@ -363,11 +365,11 @@ def tune_duration_forest(spark: SparkSession, tables_dir: str, trees: Sequence[i
         tried = []
         for n in trees:
             for depth in depths:
-                forest = models.fit_forest(fitting, num_trees=n, max_depth=depth)
+                forest = study.fit_forest(fitting, num_trees=n, max_depth=depth)
                 count, rmse = models.predict_forest(forest, validation).agg(F.count("label"), error).first()
                 tried.append((n, depth, count, rmse))
         best = min(tried, key=lambda t: (t[3] is None, t[3], t[0], t[1]))
-        models.fit_forest(study.train(), num_trees=best[0], max_depth=best[1]).save(f"{out_dir}/model")
+        study.fit_forest(num_trees=best[0], max_depth=best[1]).save(f"{out_dir}/model")
         saved = RandomForestRegressionModel.load(f"{out_dir}/model")
         test_rmse = models.predict_forest(saved, study.test()).agg(error).first()[0]
     finally:
@@ -378,6 +380,35 @@ def tune_duration_forest(spark: SparkSession, tables_dir: str, trees: Sequence[i
         "test_rmse double")
 
 
+def duration_intervals(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The forest's predictions as ranges that hold about nine trips in ten.
+
+    The last week before the held-out rows is kept from training; how far its
+    predictions miss gives each part of day the factor by which ranges reach below and
+    above.  The share of held-out trips inside their range is written to
+    ``coverage``."""
+    out_dir = out_dir or session.new_run_dir(spark, "duration_intervals")
+    study = ModelStudy(spark, tables_dir)
+    held_back = F.to_date("pickup_datetime") >= F.lit(config.VALIDATION_DATE).cast("date")
+    try:
+        forest = study.fit_forest(study.train().filter(~held_back))
+        rows = study.assembled.filter((F.col("split") == "test") | held_back)
+        scored = _written(spark, models.predict_forest(forest, rows).select(
+            "id", F.when(F.col("split") == "test", "test").otherwise("calibration").alias("role"),
+            F.col("part_of_day_").alias("part_of_day"), F.col("label").alias("actual"), "prediction"),
+            f"{out_dir}/predictions")
+    finally:
+        study.close()
+    factors = intervals.interval_factors(scored.filter("role = 'calibration'"), "part_of_day")
+    out = scored.join(F.broadcast(factors), "part_of_day", "left").select(  # a row per part of day
+        "id", "role", "part_of_day", "actual", "prediction", (F.col("prediction") / F.col("factor")).alias("lower"),
+        (F.col("prediction") * F.col("factor")).alias("upper"))
+    inside = F.avg(F.col("actual").between(F.col("lower"), F.col("upper")).cast("double")).alias("share_inside")
+    sinks.write_table(out.filter("role = 'test'").groupBy("part_of_day").agg(F.count(F.lit(1)).alias("n_trips"), inside),
+                      f"{out_dir}/coverage")
+    return out
+
+
 # DuckDB statements stating what the deterministic jobs above return; the
 # tests compare each job with its statement.
 

@@ -64,9 +64,31 @@ def stream_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_snapshot(spark, paths.table("trips"), TRIP_SCHEMA).select(*TRIP_COLUMNS)
 
 
+def stream_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each corrected trip version beside the one it replaces, sent within two days."""
+    stream, paths = _feed(spark, tables_dir, "stream_corrections")
+    again, _ = _feed(spark, tables_dir, "stream_corrections")
+    jobs.process(jobs.run_corrections(stream, again, paths))
+    return jobs.read_corrections(spark, paths)
+
+
 def stream_hourly_windows_watermark(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed hourly pickup windows of kept trips, two hours' lateness
     allowed."""
     stream, paths = _feed(spark, tables_dir, "stream_hourly_windows_watermark")
     jobs.process(jobs.run_hourly_windows(stream, paths))
     return jobs.read_sink(spark, paths.table("windows"))
+
+
+# DuckDB statement stating what the job returns.
+
+STREAM_CORRECTIONS_SQL = f"""WITH versions AS (
+    SELECT id, uploaded_at, any_value(trip_duration) AS duration,
+           any_value(coalesce({common.REJECTION_REASON_SQL}, 'kept')) AS outcome
+    FROM taxi_trips GROUP BY id, uploaded_at),
+pairs AS (
+    SELECT id, lag(uploaded_at) OVER w AS replaced_at, uploaded_at AS corrected_at,
+           lag(duration) OVER w AS duration_before, duration AS duration_after,
+           lag(outcome) OVER w AS outcome_before, outcome AS outcome_after
+    FROM versions WINDOW w AS (PARTITION BY id ORDER BY uploaded_at))
+SELECT * FROM pairs WHERE corrected_at <= replaced_at + INTERVAL 48 HOURS"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripflow.functions import text
 from tripflow.operators import derive, profiles, weather as wx
 from tripflow.plans import common
 from tripflow.sources import tables
@@ -72,6 +73,14 @@ def duration_by_rain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.mean_log_duration(attached, wx.rain_class(), "rain")
 
 
+def weather_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept trips with only the weather already observed at their pickup, as a model
+    that predicts at the pickup would have it."""
+    observed = wx.observed_at(text.parse_hour_key("hour_key")).alias("observed_at")
+    weather = wx.read_weather(tables.weather_hourly(spark, tables_dir), keep=[observed])
+    return wx.weather_as_of(common.kept_trips(spark, tables_dir).select("id", "pickup_datetime"), weather)
+
+
 # DuckDB statements stating what each job above returns; the tests compare
 # each job with its statement.
 
@@ -134,3 +143,25 @@ SELECT 'pressure', hour, obs_seq IS NOT NULL, CAST(n AS BIGINT) FROM j WHERE pre
 UNION ALL
 SELECT 'precipitation', hour, obs_seq IS NOT NULL, CAST(n AS BIGINT) FROM j
 WHERE precipitation IS NULL"""
+
+
+def _as_of_sql(field: str, value: str) -> str:
+    """The latest value of a field observed up to two hours before the pickup."""
+    return f"""{field}_at AS (
+    SELECT observed_at, arg_min({value}, obs_seq) AS v FROM observed
+    WHERE {value} IS NOT NULL AND observed_at IS NOT NULL GROUP BY 1),
+{field}_of AS (
+    SELECT k.rn, CASE WHEN o.observed_at >= k.pickup_datetime - INTERVAL 2 HOUR THEN o.v END AS {field}
+    FROM kept_n k ASOF LEFT JOIN {field}_at o ON k.pickup_datetime >= o.observed_at)"""
+
+
+WEATHER_AS_OF_SQL = f"""WITH {common.KEPT_TRIPS_SQL}, {common.KEPT_NUMBERED_SQL},
+observed AS (
+    SELECT *, CAST(CAST(try_strptime(trim(hour_key), '%m/%d/%Y %H:%M') AS DATE) AS TIMESTAMP)
+              + (try_strptime(upper(trim(obs_time)), '%I:%M %p') - TIMESTAMP '1900-01-01') AS observed_at
+    FROM weather_hourly),
+{_as_of_sql("temperature", common.TEMPERATURE_SQL)},
+{_as_of_sql("pressure", common.PRESSURE_SQL)},
+{_as_of_sql("precipitation", common.PRECIPITATION_SQL)}
+SELECT k.id, k.pickup_datetime, temperature, pressure, precipitation
+FROM kept_n k JOIN temperature_of USING (rn) JOIN pressure_of USING (rn) JOIN precipitation_of USING (rn)"""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from tripflow import config, session
 from tripflow.functions import geo
-from tripflow.operators import silhouette as sil
+from tripflow.operators import demand, silhouette as sil
 from tripflow.operators import zones
 from tripflow.plans import common
-from tripflow.sources import tables
+from tripflow.sources import sinks, tables
 
 ZONE_K = 3
 
@@ -113,6 +114,18 @@ def given_centroid_silhouettes(spark: SparkSession, tables_dir: str) -> DataFram
     return spark.createDataFrame(rows, "endpoint string, k int, silhouette double")
 
 
+def forecast_zone_demand(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pickups of every saved zone and hour of the week after the training rows, with
+    their forecast from the three weeks before.  The error per zone, beside that of
+    repeating the last week, is written to ``errors``."""
+    out_dir = out_dir or session.new_run_dir(spark, "forecast_zone_demand")
+    labelled, centres = _labelled(spark, tables_dir)
+    forecast = spark.read.parquet(sinks.write_table(
+        demand.forecast_demand(labelled, [c[0] for c in centres], config.SPLIT_DATE), f"{out_dir}/forecast"))
+    sinks.write_table(demand.forecast_errors(forecast), f"{out_dir}/errors")
+    return forecast.drop("last_week")
+
+
 # DuckDB statements stating what each job above returns; the tests compare
 # each job with its statement.
 

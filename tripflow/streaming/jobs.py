@@ -167,6 +167,44 @@ def run_hourly_windows(stream: DataFrame, paths: Paths, lateness: str = "2 hours
                   .option("path", paths.table("windows")), available_now, processing_time)
 
 
+CORRECTION_FIELDS = {"uploaded_at": "timestamp_ntz", "trip_duration": "bigint", "outcome": "string"}
+MATCHES = ", ".join(["id string", *[f"{side}_{c} {t}" for side in ("old", "new") for c, t in CORRECTION_FIELDS.items()]])
+
+
+def run_corrections(old: DataFrame, new: DataFrame, paths: Paths, within_hours: int = 48, lateness: str = "2 hours",
+                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Append to ``matches`` each version of a trip beside every earlier version
+    uploaded at most ``within_hours`` before it.  ``old`` and ``new`` are the same feed,
+    read twice and in upload order; ``read_corrections`` reads the result.
+
+    Both sides have a watermark on the upload time, so a version leaves the state once
+    no upload can meet it any more: ``lateness`` plus ``within_hours`` after it.
+    """
+    def side(feed: DataFrame, name: str) -> DataFrame:
+        judged = clean.with_outcome(feed)
+        return (judged.select(F.col("id").alias(f"{name}_id"), cal.event_time("uploaded_at").alias(f"{name}_at"),
+                              *[F.col(c).alias(f"{name}_{c}") for c in CORRECTION_FIELDS])
+                .withWatermark(f"{name}_at", lateness))
+
+    matches = side(old, "old").join(side(new, "new"), F.expr(
+        f"old_id = new_id AND new_at > old_at AND new_at <= old_at + INTERVAL {within_hours} HOURS"))
+    out = matches.select(F.col("new_id").alias("id"), *[c.split()[0] for c in MATCHES.split(", ")[1:]])
+    return _start(out.writeStream.format("parquet").outputMode("append")
+                  .option("checkpointLocation", paths.checkpoint("matches"))
+                  .option("path", paths.table("matches")), available_now, processing_time)
+
+
+def read_corrections(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Each correction beside the version that it replaces, the latest before it.
+    Repeated deliveries give repeated matches, which count once."""
+    latest = F.max_by(F.struct("old_uploaded_at", "new_uploaded_at", "old_trip_duration", "new_trip_duration",
+                               "old_outcome", "new_outcome"), "old_uploaded_at").alias("m")
+    names = ("replaced_at", "corrected_at", "duration_before", "duration_after", "outcome_before", "outcome_after")
+    found = (spark.read.schema(MATCHES).parquet(paths.table("matches"))
+             .groupBy("id", F.col("new_uploaded_at").alias("at")).agg(latest).select("id", "m.*"))
+    return found.toDF("id", *names)
+
+
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
