@@ -96,16 +96,60 @@ def test_packing_keeps_every_token(documents, odd_texts, vocabulary):
 
 
 def test_local_search_empties_bins():
-    # Best fit, longest first, needs three bins here; two are enough.
     lengths = [6, 5, 5, 4, 4, 3, 3]
     bins = packing.best_fit(lengths, 15)
     better = packing.improve([list(b) for b in bins], lengths, 15)
     assert sorted(i for b in better for i in b) == list(range(len(lengths)))
     assert all(sum(lengths[i] for i in b) <= 15 for b in better)
-    assert len(better) <= len(bins)
+    assert len(better) == len(bins) == 2
     # Each move pairs a long document with the gap it fits.
     assert len(packing.improve([[0], [1], [2]], [5, 6, 9], 15)) == 2
 
 
+@pytest.mark.parametrize("held", [
+    [[6, 3], [7], [4]],  # the 4 fits only where the 3 leaves
+    [[5, 2, 2], [6], [5]],  # the last 5 fits only where both 2s leave
+])
+def test_exchanges_empty_a_bin_that_no_move_could(held):
+    lengths = [n for b in held for n in b]
+    places = iter(range(len(lengths)))
+    bins = packing.improve([[next(places) for _ in b] for b in held], lengths, 10)
+    assert sorted(sum(lengths[i] for i in b) for b in bins) == [10, 10]
+
+
+def fewest_bins(lengths, capacity):
+    """The least number of bins, by trying every place for every length."""
+    best = len(lengths)
+
+    def place(i, fills):
+        nonlocal best
+        if len(fills) >= best:
+            return
+        if i == len(lengths):
+            best = len(fills)
+            return
+        for fill in set(fills):
+            if fill + lengths[i] <= capacity:
+                rest = list(fills)
+                rest.remove(fill)
+                place(i + 1, [*rest, fill + lengths[i]])
+        place(i + 1, [*fills, lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_is_close_to_the_best():
+    rng = np.random.default_rng(4)
+    more = []
+    for _ in range(150):
+        lengths = rng.integers(1, 60, rng.integers(1, 10)).tolist()
+        more.append(len(packing.pack_lengths(lengths, 64)) - fewest_bins(sorted(lengths, reverse=True), 64))
+    assert set(more) <= {0, 1} and sum(more) <= 3
+    # Lengths that leave gaps everywhere: the search saves bins.
+    lengths = rng.integers(500, 1001, 1000).tolist()
+    assert len(packing.pack_lengths(lengths, 2048)) < 0.975 * len(packing.best_fit(lengths, 2048))
+
+
 def test_packing_of_no_documents(documents, vocabulary):
     assert packing.pack_documents(documents(["x"]).limit(0), vocabulary).count() == 0

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import combinations
 
 import numpy as np
@@ -30,7 +31,9 @@ from tripflow.llm.tokens import text_encoder, tokenizer_path
 
 SEQUENCE_TOKENS = 2048
 END_ID = 0
-GROUP_PIECES = 50_000
+#: The search over so many pieces takes a second on most lengths and minutes on the
+#: worst; each group leaves at most one sequence barely filled.
+GROUP_PIECES = 20_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PACKED = PIECES + ", sequence_id bigint, offset bigint"
@@ -72,8 +75,8 @@ class _Slots:
         self.at: list[list] = [[] for _ in range(capacity + 1)]
         self.filled = 0
 
-    def add(self, size: int, thing) -> None:
-        self.at[size].append(thing)
+    def add(self, size: int, thing, put=list.append) -> None:
+        put(self.at[size], thing)
         self.filled |= 1 << size
 
     def sizes_from(self, size: int) -> Iterator[int]:
@@ -106,18 +109,20 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _exchanges(held: list[int], lengths: list[int]) -> Iterator[tuple[int, ...]]:
-    """What a bin may give back for a longer document: nothing, one or two."""
-    yield ()
-    by_length = {lengths[i]: i for i in held}  # equal lengths are interchangeable
-    for i in by_length.values():
-        yield (i,)
-    shortest = sorted(held, key=lambda i: lengths[i])[:8]
-    yield from combinations(shortest, 2)
+def _exchanges(held: list[int], lengths: list[int]) -> dict[int, tuple[int, ...]]:
+    """What a bin may give back for a longer document, by its length: nothing, one
+    document or two.  Documents of equal length are interchangeable, and so are pairs
+    of equal sum."""
+    by_length = {lengths[i]: i for i in held}
+    twice = {lengths[i]: (i, by_length[lengths[i]]) for i in held if i != by_length[lengths[i]]}
+    found = {a + b: (by_length[a], by_length[b]) for a, b in combinations(by_length, 2)}
+    found |= {2 * length: pair for length, pair in twice.items()}
+    return found | {length: (i,) for length, i in by_length.items()} | {0: ()}
 
 
 def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[list[int]]:
-    """Empty underfull bins by exchanges that each raise the sum of squared fills."""
+    """Empty underfull bins by exchanges that each raise the sum of squared fills,
+    the emptiest bins first."""
     fill = [sum(lengths[i] for i in b) for b in bins]
     version = [0] * len(bins)
     offers = _Slots(capacity)
@@ -126,29 +131,42 @@ def improve(bins: list[list[int]], lengths: list[int], capacity: int) -> list[li
         """File what ``b`` would give back under the longest document it could take for it."""
         version[b] += 1
         if fill[b] < capacity:
-            for given in _exchanges(bins[b], lengths):
-                size = sum(lengths[i] for i in given)
-                offers.add(size + capacity - fill[b], (b, version[b], given, size))
+            for size, given in _exchanges(bins[b], lengths).items():
+                offers.add(size + capacity - fill[b], (size, b, version[b], given), heappush)
+
+    def least(limit: int, b: int) -> tuple | None:
+        """The offer at ``limit`` that gives back least, from a bin other than ``b``."""
+        made, own, found = offers.at[limit], [], None
+        while made and not found:
+            if made[0][2] != version[made[0][1]]:
+                heappop(made)  # its bin has changed since
+            elif made[0][1] == b:
+                own.append(heappop(made))
+            else:
+                found = made[0]
+        for o in own:
+            heappush(made, o)
+        offers.drop_empty(limit)
+        return found
 
     def take(b: int, i: int) -> bool:
         """Place document ``i`` of ``b`` elsewhere, if that fills another bin further."""
         for limit in offers.sizes_from(lengths[i]):
-            fresh = [o for o in offers.at[limit] if o[1] == version[o[0]]]
-            offers.at[limit] = fresh
-            offers.drop_empty(limit)
-            for other, _, given, size in reversed(fresh):
-                gain = lengths[i] - size
-                if other != b and gain > 0 and fill[other] + gain > fill[b]:
-                    bins[b].remove(i)
-                    bins[b].extend(given)
-                    bins[other] = [j for j in bins[other] if j not in given] + [i]
-                    fill[b] -= gain
-                    fill[other] += gain
-                    offer(other)
-                    offer(b)
-                    return True
-            if limit - lengths[i] > capacity // 8:
-                break  # only exchanges that fill the other bin nearly to the brim pay
+            # The other bin ends up this much short of full; with more room than b has
+            # now, the sum of squares would fall.
+            if limit - lengths[i] >= capacity - fill[b]:
+                return False
+            found = least(limit, b)
+            if found and found[0] < lengths[i]:
+                size, other, _, given = found
+                bins[b].remove(i)
+                bins[b].extend(given)
+                bins[other] = [j for j in bins[other] if j not in given] + [i]
+                fill[b] -= lengths[i] - size
+                fill[other] += lengths[i] - size
+                offer(other)
+                offer(b)
+                return True
         return False
 
     for b in range(len(bins)):
@@ -170,7 +188,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS,
     """Give each piece a sequence and an offset in it."""
     n_open = pieces.filter(F.col("length") < capacity).count()
     n_groups = n_open // group_pieces + 1
-    group = F.when(F.col("length") < capacity, F.pmod(F.xxhash64("doc_id"), F.lit(n_groups)))
+    group = F.when(F.col("length") < capacity, F.pmod(F.xxhash64("doc_id", "ids_crc32"), F.lit(n_groups)))
 
     def packed(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["length", "doc_id", "ids_crc32"], ignore_index=True)
