@@ -53,3 +53,10 @@ def test_repeated_ids_are_judged_by_their_own_payload(spark):
               for html, to in (("<p>a</p>", 1), ("<p>b</p>", 2), ("<p>c</p>", None))}
     assert len(read) == 3
     assert {r["payload_digest"]: r["refers_to"] for r in read} == refers
+
+
+def test_shards_are_even_however_the_ids_are_spread(spark):
+    rows = [(i * i, "u", "x" * 500) for i in range(2000)] + [(2 ** 31 - 1, "u", "x" * 500)]
+    _, manifest = archive(spark, rows, shard_bytes=100_000)
+    sizes = [r.n_records for r in manifest.collect()]
+    assert sum(sizes) == len(rows) and len(sizes) >= 15 and max(sizes) < 3 * len(rows) / len(sizes)

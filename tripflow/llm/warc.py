@@ -10,8 +10,8 @@ and only the manifest makes them part of the archive.
 Of records with equal payloads the one with the smallest id holds the payload as
 a ``response``; the others are ``revisit`` records that refer to it.  A null page
 is an empty payload.  Ids must be whole numbers, not null; rows with the same id
-are each written, and each is judged by its own payload.  An empty table gives an empty archive, and other columns are
-ignored.
+are each written, and each is judged by its own payload.  An empty table gives an
+empty archive, and other columns are ignored.
 """
 
 from __future__ import annotations
@@ -23,8 +23,9 @@ import re
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripflow.llm.files import storage
@@ -34,8 +35,8 @@ from tripflow.llm.tables import new_run_dir, read_table, written
 ROLL_BYTES = 32 << 20
 #: Payload bytes that one task writes.
 SHARD_BYTES = 128 << 20
-#: Parts of the id range whose bytes are added up to place the shards' borders.
-ID_STEPS = 10_000
+#: Pages, for each shard, whose ids and sizes place the shards' borders.
+SAMPLED_PER_SHARD = 100
 #: The capture time in the headers; pages carry none.
 DATE = "1970-01-01T00:00:00Z"
 
@@ -97,12 +98,22 @@ def read_records(stream) -> Iterator[tuple]:
                refers_to and int(refers_to[page:-1]), fields.get("WARC-Target-URI"))
 
 
-def _shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
-    """The shard of each step of the id range; at most ``ID_STEPS`` rows."""
-    steps = pages.groupBy("step").agg(F.sum(F.octet_length("payload") + 500).alias("n"))
-    so_far = F.sum("n").over(Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1))
-    return steps.select("step", F.floor(F.coalesce(so_far, F.lit(0)) / shard_bytes)
-                        .cast("int").alias("shard"))
+def shard_borders(sizes: DataFrame, shard_bytes: int) -> np.ndarray:
+    """The first id of each shard but the first, so that shards hold about equal bytes
+    however the ids are spread.
+
+    They are read off pages sampled by a hash of their ids, so the same pages always
+    have the same borders; every page is written whatever the sample says."""
+    n_pages, n_bytes = sizes.agg(F.count("*"), F.sum("n_bytes")).first()
+    n_shards = -(-(n_bytes or 0) // shard_bytes)
+    if n_shards < 2:
+        return np.empty(0, np.int64)
+    share = min(1.0, SAMPLED_PER_SHARD * n_shards / n_pages)
+    drawn = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    rows = np.array(sorted(sizes.filter(drawn).select("id", "n_bytes").collect()), np.int64).reshape(-1, 2)
+    before = np.cumsum(rows[:, 1]) - rows[:, 1]
+    wanted = rows[:, 1].sum() * np.arange(1, n_shards) / n_shards
+    return np.unique(rows[np.searchsorted(before, wanted).clip(max=len(rows) - 1), 0]) if len(rows) else rows[:, 0]
 
 
 def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
@@ -112,18 +123,19 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
     rows = pages.select(F.col(id_col).cast("long").alias("id"), F.col(url_col).alias("url"),
                         F.coalesce(F.col(payload_col), F.lit("")).alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256))
-    low, high = rows.agg(F.min("id"), F.max("id")).first()
-    low, high = low or 0, high or 0
-    stepped = rows.withColumn(
-        "step", F.expr(f"cast(floor((id - {low}D) * {ID_STEPS} / {high - low + 1}D) as int)"))
-    shards = F.broadcast(_shards(stepped, shard_bytes))
+    digests = written(rows.select("id", "digest", (F.octet_length("payload") + 500).cast("long").alias("n_bytes")),
+                      f"{folder}/_digests")
+    borders = shard_borders(digests, shard_bytes)
+
+    @F.pandas_udf("int")
+    def shard(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(borders, ids, "right").astype("int32"))
 
-    digests = written(rows.select("id", "digest"), f"{folder}/_digests")
     firsts = (digests.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
     revisits = (digests.join(firsts, "digest").filter("id > first")
                 .select("id", "digest", F.col("first").alias("refers_to")).distinct())
-    ordered = (stepped.join(shards, "step").join(revisits, ["id", "digest"], "left")
+    ordered = (rows.withColumn("shard", shard("id")).join(revisits, ["id", "digest"], "left")
                .repartition("shard").sortWithinPartitions("shard", "id", "url", "digest")
                .select("shard", "id", "url", "payload", "refers_to"))
 
