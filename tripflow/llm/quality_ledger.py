@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripflow.llm.tables import read_table
+from tripflow.llm.tables import new_run_dir, read_table, written
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\x0c\r"
@@ -145,8 +145,13 @@ def ablation(entries: DataFrame, policy: str = "v1") -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ledger of ``documents`` with the verdict of the current policy."""
-    entries = ledger(read_table(spark, tables_dir, "documents"))
+    """The ledger of ``documents`` with the verdict of the current policy.
+
+    The ledger is stored in ``ledger``; the verdicts are read from it, and so is what
+    each rule of the policy costs, stored in ``ablation``."""
+    run_dir = new_run_dir(spark, "quality")
+    entries = written(ledger(read_table(spark, tables_dir, "documents")), f"{run_dir}/ledger")
+    written(ablation(entries), f"{run_dir}/ablation")
     return entries.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                           "n_repeat_words", (~passes(F.col("failures"), "base")).alias("base_failed"),
                           passes(F.col("failures"), "v1").alias("kept"), "n_lines", "failures")
