@@ -1,7 +1,7 @@
 """Find license texts in documents, whole or slightly changed.
 
-Every word window of the templates is in an inverted index.  A document's
-windows are looked up there; each hit pairs a place in a template with one in
+The templates' word windows are winnowed: of any few in a row the one with the least
+hash is kept, in an inverted index.  A document's windows are looked up there; each hit pairs a place in a template with one in
 the document.  Where enough hits of a template lie near one diagonal, the
 longest chain of them is aligned word by word, and matches that cover enough of
 the template are reported.  Licenses of one family share most of their words, so
@@ -24,6 +24,7 @@ import re
 from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
+from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ from tripflow.llm.tables import read_table
 WORD = re.compile(r"\w+")
 #: Words in an indexed window.
 WINDOW = 3
+#: Of so many windows in a row, one at least is indexed.
+WINNOWED = 2
 #: Words by which the ends of an alignment may drift from its diagonal.
 BAND = 8
 #: Share of a template's words that a finding must cover.
@@ -120,6 +123,13 @@ def marks(words: list[str]) -> set[int]:
     return found
 
 
+def winnow(windows: list[tuple[str, ...]]) -> list[int]:
+    """Places of the windows with the least hash among ``WINNOWED`` in a row."""
+    codes = [crc32(" ".join(w).encode()) for w in windows]
+    return sorted({min(range(i, min(i + WINNOWED, len(codes))), key=codes.__getitem__)
+                   for i in range(max(1, len(codes) - WINNOWED + 1))})
+
+
 class LicenseIndex:
     """The inverted index of the templates' windows and of the notices' names."""
 
@@ -127,6 +137,8 @@ class LicenseIndex:
         self.min_coverage = min_coverage
         self.templates: dict[str, list[str]] = {}
         self.index: dict[tuple[str, ...], list[tuple[str, int]]] = defaultdict(list)
+        #: The share of each template's windows that is indexed.
+        self.density: dict[str, float] = {}
         #: Names by their first word, longest first, and whether "under" must precede.
         self.names: dict[str, list[tuple[list[str], str, bool]]] = defaultdict(list)
         for name, text in templates.items():
@@ -138,8 +150,11 @@ class LicenseIndex:
                 self.names[words[lead]].append((words[lead:], name.split("/")[0], lead > 0))
                 continue
             self.templates[name] = words
-            for place, window in enumerate(zip(*(words[k:] for k in range(WINDOW)))):
-                self.index[window].append((name, place))
+            windows = list(zip(*(words[k:] for k in range(WINDOW))))
+            picked = winnow(windows)
+            self.density[name] = len(picked) / len(windows)
+            for place in picked:
+                self.index[windows[place]].append((name, place))
         for names in self.names.values():
             names.sort(key=lambda n: -len(n[0]))
         self.marks = {name: marks(words) for name, words in self.templates.items()}
@@ -185,7 +200,8 @@ class LicenseIndex:
             size = len(self.templates[name])
             # Changed words, each by itself, leave this share of the windows
             # whole; half of it leaves room for words put in between.
-            fewest = max(1, int(size * (1 - WINDOW * (1 - self.min_coverage)) / 2) - WINDOW)
+            whole = size * (1 - WINDOW * (1 - self.min_coverage)) / 2
+            fewest = max(1, int((whole - WINDOW) * self.density[name]))
             if len(pairs) < fewest:
                 continue
             drift = BAND + size // 5
