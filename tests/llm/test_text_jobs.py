@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tripflow.llm import (decontaminate, interleave, jaccard_join, language, license_scan,
                           quality_ledger)
+from tripflow.llm.tables import read_table
 
 PLAIN_WORDS = "a river ran past the old mill where seven geese slept in the tall grass".split()
 
@@ -28,6 +29,13 @@ def test_license_spans():
     assert found == text[start:end] == "Released under the MIT  License"
 
 
+def test_winnowing_keeps_one_of_any_windows_in_a_row():
+    windows = [(str(i * 7919 % 101), "a", "b") for i in range(300)]
+    picked = license_scan.winnow(windows)
+    assert picked[0] < license_scan.WINNOWED and len(picked) < len(windows)
+    assert all(b - a <= license_scan.WINNOWED for a, b in zip(picked, picked[1:]))
+
+
 def test_license_with_changed_words_and_no_license():
     index = license_scan.LicenseIndex(license_scan.TEMPLATES)
     changed = license_scan.TEMPLATES["bsd"].replace("binary", "object").replace("provided that", "if")
@@ -129,6 +137,15 @@ def test_one_of_each_stays(documents):
     assert jaccard_join.keep_one_of_each(docs.limit(0)).count() == 0
 
 
+def test_repeated_rows_and_ids(spark, documents):
+    docs = documents([prose(60), prose(60, seed=3), prose(70, seed=4)])
+    docs = docs.union(docs.filter("doc_id = 0")).union(docs.filter("doc_id = 2").withColumn("doc_id", F.lit(1)))
+    found = jaccard_join.near_duplicates(docs).collect()
+    assert sorted(r["doc_id"] for r in found) == [0, 0, 1, 1, 2]
+    kept = jaccard_join.keep_one_of_each(docs).collect()
+    assert [r["doc_id"] for r in kept].count(0) == 1
+
+
 def test_fewest_matches_keep_sure_pairs():
     fewest = jaccard_join.least_matches(0.8, 1e-6)
     assert fewest[0] == 0 and (fewest[1:] <= range(1, len(fewest))).all()
@@ -321,6 +338,20 @@ def test_window_keys_of_many_words():
     assert quality_ledger.repeated_words(words + words[100:107]) == 14
 
 
+def test_verdicts_and_ablation_come_from_the_stored_ledger(spark, table_sets):
+    for tables_dir in table_sets:
+        texts = {r["doc_id"]: r["text"] for r in read_table(spark, tables_dir, "documents").collect()}
+        rows = quality_ledger.quality_verdicts(spark, tables_dir)
+        assert all("/ledger/" in f for f in rows.inputFiles())
+        for r in rows.collect():
+            measured = dict(zip(quality_ledger.MEASURES, plain_measures(texts[r["doc_id"]])))
+            assert all(r[m] == n for m, n in measured.items())
+            assert r["base_failed"] == (r["n_words"] < 10 or 100 * r["n_repeat_words"] > 20 * r["n_words"])
+            assert r["kept"] == (r["failures"] == 0)
+        stored = spark.read.parquet(rows.inputFiles()[0].rsplit("/ledger/", 1)[0] + "/ablation").collect()
+        assert {r["n_rejected"] for r in stored} == {rows.filter("not kept").count()}
+
+
 def test_ledger_policies_and_ablation(documents, odd_texts):
     texts = [prose(40), "$ " + "## " * 30 + prose(10), "again and again we say it " * 9, "few words"]
     docs = documents([*texts, *odd_texts])

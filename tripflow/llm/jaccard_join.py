@@ -16,8 +16,9 @@ number of links and enough links to connect the group.
 
 Words are what white space separates, lower-cased.  A text of fewer than five
 words is one shingle.  Null, empty and wordless texts resemble nothing, not
-even each other.  Ids must be whole numbers and not null; a row that repeats another, id
-and text, counts as the same document.  Other columns are ignored.
+even each other.  Ids must be whole numbers and not null.  A row that repeats another, id
+and text, counts as the same document.  An id with several texts is judged by the one
+with the least digest.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -39,10 +40,10 @@ from tripflow.llm.tables import new_run_dir, read_table, written
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
 TOLERANCE = 1e-6
-#: A pair at the threshold misses all bands once in about 50,000 times, and is
+#: A pair at the threshold misses all bands once in about 12 million times, and is
 #: still found if a third text connects the two.
-BANDS = 34
-BAND_VALUES = 6
+BANDS = 41
+BAND_VALUES = 5
 #: MinHash values compared before a pair is judged again.
 STEP = 17
 #: Shingles of a neighbourhood that one side of a comparison holds.
@@ -129,6 +130,11 @@ def linked(left: list, right: list | None, threshold: float,
             yield i, alive[common >= threshold * union]
 
 
+def digest(text: str) -> bytes:
+    """Equal for texts with the same words."""
+    return hashlib.blake2b(" ".join(text.lower().split()).encode(), digest_size=16).digest()
+
+
 def _signed(docs: DataFrame) -> DataFrame:
     """``id``, a digest of the words, the number of shingles and the bands' keys."""
     def signed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -142,9 +148,7 @@ def _signed(docs: DataFrame) -> DataFrame:
                     for k in range(BAND_VALUES):
                         keys = (keys ^ bands[:, k]) * _WORD_PRIME
                         keys ^= keys >> np.uint64(31)
-                    words = " ".join(text.lower().split())
-                    rows.append((doc_id, hashlib.blake2b(words.encode(), digest_size=16).digest(),
-                                 len(found), keys.view(np.int64)))
+                    rows.append((doc_id, digest(text), len(found), keys.view(np.int64)))
             yield pd.DataFrame(rows, columns=["id", "digest", "n", "bands"])
 
     return docs.mapInPandas(signed, "id bigint, digest binary, n bigint, bands array<bigint>")
@@ -203,11 +207,11 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
     run_dir = new_run_dir(docs.sparkSession, "near_duplicates")
     narrow = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     signed = written(_signed(narrow), f"{run_dir}/signed")
-    known = signed.select("id", "digest", "n").distinct()
+    known = signed.groupBy("id").agg(F.min(F.struct("digest", "n")).alias("text")).select("id", "text.*")
     texts = written(known.groupBy("digest").agg(F.min("id").alias("id"), F.first("n").alias("n"),
                                                 F.count("*").alias("copies")), f"{run_dir}/texts")
 
-    bands = (signed.join(texts, "id", "left_semi")
+    bands = (signed.join(texts, ["id", "digest"], "left_semi")
              .select("id", F.posexplode("bands").alias("band", "key")))
     smallest = bands.groupBy("band", "key").agg(F.min("id").alias("least"), F.count("*").alias("n"))
     agreeing = (bands.join(smallest.filter("n > 1"), ["band", "key"]).filter("id != least")
@@ -220,12 +224,14 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
         (F.sum("n") / BLOCK_SHINGLES + 1).cast("int").alias("n_blocks"))
     own = F.pmod(F.xxhash64("id"), F.col("n_blocks")).cast("int")
     placed = (sized.join(blocks, "component")
-              .select("id", "component", "n_blocks", "copies", own.alias("own")))
+              .select("id", "digest", "component", "n_blocks", "copies", own.alias("own")))
 
     def shingled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            judged = [t is not None and digest(t) == d for t, d in zip(batch["text"], batch["digest"])]
+            batch = batch[judged]
             found = [shingles(t).astype("<u8").tobytes() for t in batch["text"]]
-            yield batch.drop(columns="text").assign(shingles=found)
+            yield batch.drop(columns=["text", "digest"]).assign(shingles=found)
 
     held = narrow.join(placed, "id").mapInPandas(
         shingled, "id bigint, component bigint, n_blocks int, copies bigint, own int, "
@@ -246,11 +252,18 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, tolerance: fl
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")))
 
 
-def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The rows of ``docs`` that name their class, all columns as they are."""
-    found = near_duplicates(docs, id_col=id_col, **options)
+def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     **options) -> DataFrame:
+    """The rows of ``docs`` that name their class, all columns as they are.  Of rows
+    with the same id and text one stays."""
+    found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
     dropped = found.filter(F.col(id_col) != F.col("class_id"))
-    return docs.join(dropped.select(id_col), id_col, "left_anti").select(docs.columns)
+    kept = docs.join(dropped.select(id_col), id_col, "left_anti").select(docs.columns)
+    repeated = docs.groupBy(id_col).count().filter("count > 1").select(id_col)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, id_col, "left_semi").dropDuplicates([id_col, text_col])
+    return kept.join(repeated, id_col, "left_anti").unionByName(once).select(docs.columns)
 
 
 def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
