@@ -8,7 +8,8 @@ import random
 from pyspark.sql import functions as F
 
 from tests.rows import trip, trips_df
-from tripflow.operators import demand, intervals, occupancy, places, zones
+from tripflow.functions import geo
+from tripflow.operators import demand, intervals, occupancy, places, sharing, zones
 from tripflow.plans import common, modelling, places as place_jobs
 from tripflow.sources import tables
 
@@ -81,3 +82,36 @@ def test_intervals_hold_about_nine_trips_in_ten(spark, data_dir, scratch):
     per_part = spark.read.parquet(f"{scratch}/out/coverage").collect()
     assert sum(r.n_trips for r in per_part) == rows.filter("role = 'test'").count()
     assert all(0.8 < r.share_inside < 0.97 for r in per_part)
+
+
+def test_shareable_trips_equal_a_comparison_of_each_with_each(spark):
+    draw = random.Random(3)
+    # A crowded rank, and trips strewn around it over two hours.
+    spread = lambda at, by: at + draw.uniform(-by, by)
+    rows = []
+    for i in range(600):
+        by = 0.0 if i % 3 == 0 else 0.03
+        rows.append(trip(id=str(i), pickup_longitude=spread(-73.9, by), pickup_latitude=spread(40.75, by),
+                         dropoff_longitude=spread(-73.95, 0.03), dropoff_latitude=spread(40.72, 0.03),
+                         pickup_datetime=dt.datetime(2025, 6, 4, 23) + dt.timedelta(seconds=draw.randrange(7200))))
+    # Exactly ten minutes apart, and a second more.
+    far = dict(pickup_longitude=-73.8, dropoff_longitude=-73.76)
+    at = dt.datetime(2025, 6, 5, 8, 55)
+    rows += [trip(id="first", pickup_datetime=at, **far),
+             trip(id="second", pickup_datetime=at + dt.timedelta(minutes=10), **far),
+             trip(id="late", pickup_datetime=at + dt.timedelta(minutes=20, seconds=1), **far)]
+    trips = trips_df(spark, rows).cache()
+    a, b = trips.alias("a"), trips.alias("b")
+    km = lambda end: geo.haversine_km(*[f"{t}.{end}_{c}" for t in "ab" for c in ("longitude", "latitude")])
+    matched = {r.id for r in a.join(b, F.expr(
+        "a.id <> b.id AND abs(timestampdiff(SECOND, a.pickup_datetime, b.pickup_datetime)) <= 600")
+        & (km("pickup") <= 1) & (km("dropoff") <= 1)).select("a.id").distinct().collect()}
+    assert {"first", "second"} <= matched and "late" not in matched and 100 < len(matched) < 550
+    want = {}
+    for r in trips.collect():
+        n, m = want.get((r.pickup_datetime.date(), r.pickup_datetime.hour), (0, 0))
+        want[r.pickup_datetime.date(), r.pickup_datetime.hour] = (n + 1, m + (r.id in matched))
+    for per_search in (sharing.TRIPS_PER_SEARCH, 2):
+        got = sharing.shareable_trips(trips, trips_per_search=per_search).collect()
+        assert {(r.pickup_date, r.hour): (r.n_trips, r.n_shareable) for r in got} == want
+    assert sharing.shareable_trips(trips_df(spark, [])).count() == 0

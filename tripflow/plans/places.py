@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripflow import session
-from tripflow.operators import occupancy, places
+from tripflow.operators import occupancy, places, sharing
 from tripflow.plans import common
 from tripflow.sources import sinks, tables
 
@@ -41,6 +41,15 @@ def place_counts_any_range(spark: SparkSession, tables_dir: str, out_dir: str |
     return places.place_counts(sketches, sorted({*weeks, (first, last)}))
 
 
+def shareable_trips(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per pickup hour the current trips, and those that could have shared a cab: another
+    left within 10 minutes and 1 km, for a place within 1 km.  What the search needs
+    of the current trips is written to ``points``, since it reads them several times."""
+    out_dir = out_dir or session.new_run_dir(spark, "shareable_trips")
+    points = common.current_trips(spark, tables_dir).select("id", "pickup_datetime", *sharing.ENDS)
+    return sharing.shareable_trips(spark.read.parquet(sinks.write_table(points, f"{out_dir}/points")))
+
+
 # DuckDB statements stating what the jobs above return.
 
 TRIPS_UNDER_WAY_SQL = f"""WITH {common.CURRENT_TRIPS_SQL},
@@ -89,3 +98,16 @@ spots AS (
 near AS (SELECT cell_x, cell_y, min({{'km': {_NEAREST}, 'id': landmark_id}}) AS near
          FROM spots s CROSS JOIN landmarks l GROUP BY 1, 2)
 SELECT s.*, near.id AS landmark_id, near.km AS km_to_landmark FROM spots s LEFT JOIN near USING (cell_x, cell_y)"""
+
+_PICKUPS = _km_sql("a.pickup_longitude", "a.pickup_latitude", "b.pickup_longitude", "b.pickup_latitude")
+_DROPOFFS = _km_sql("a.dropoff_longitude", "a.dropoff_latitude", "b.dropoff_longitude", "b.dropoff_latitude")
+
+SHAREABLE_TRIPS_SQL = f"""WITH {common.CURRENT_TRIPS_SQL},
+matched AS (
+    SELECT DISTINCT a.id FROM current_trips a JOIN current_trips b
+      ON b.pickup_datetime >= a.pickup_datetime - INTERVAL 10 MINUTE
+     AND b.pickup_datetime <= a.pickup_datetime + INTERVAL 10 MINUTE
+    WHERE a.id <> b.id AND {_PICKUPS} <= 1 AND {_DROPOFFS} <= 1)
+SELECT CAST(pickup_datetime AS DATE) AS pickup_date, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS n_trips, CAST(count(m.id) AS BIGINT) AS n_shareable
+FROM current_trips c LEFT JOIN matched m USING (id) GROUP BY 1, 2"""
