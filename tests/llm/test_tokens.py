@@ -49,7 +49,7 @@ def test_grammar_gives_back_any_stretch(n, kinds):
     rng = np.random.default_rng(n + kinds)
     ids = rng.integers(0, kinds, n)
     grammar = token_files.compress(ids, min_pairs=4)
-    assert grammar.decode().tolist() == ids.tolist()
+    assert grammar.decode_all().tolist() == ids.tolist()
     for _ in range(10):
         start, stop = sorted(rng.integers(0, n + 1, 2))
         assert grammar.decode(start, stop).tolist() == ids[start:stop].tolist()
@@ -71,6 +71,16 @@ def test_token_files_round_trip(spark, documents, odd_texts, vocabulary):
     assert sorted(map(tuple, token_files.read_token_files(spark, path).collect())) == expected
 
 
+def test_token_files_keep_rows_without_an_id(spark, vocabulary):
+    path, large = new_run_dir(spark, "test"), (1 << 60) + 1
+    docs = spark.createDataFrame([(None, "no id"), (5, "five"), (None, "none either"), (large, "large")],
+                                 "doc_id bigint, text string")
+    token_files.write_token_files(docs.coalesce(1), path, vocabulary, shard_tokens=1)
+    rows = token_files.read_token_files(spark, path).sort("start").collect()
+    assert [r.doc_id for r in rows] == [None, None, 5, large]
+    assert [r.start for r in rows] == [sum(r.n_tokens for r in rows[:i]) for i in range(4)]
+
+
 def test_token_files_of_no_documents(spark, documents, vocabulary):
     path = new_run_dir(spark, "test")
     token_files.write_token_files(documents(["x"]).limit(0), path, vocabulary)

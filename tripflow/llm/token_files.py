@@ -9,7 +9,8 @@ left.  Those lengths say where any id lies, so a stretch is decoded alone.
 The shards are rows of a Parquet table, so Spark's own commit decides which
 files count when executors are lost.  A document is never split over shards.  A
 null or empty text has the end id only; rows with the same id stay in one shard,
-an empty table gives an empty one, and other columns are ignored.
+those without an id come first, an empty table gives an empty one, and other columns
+are ignored.
 """
 
 from __future__ import annotations
@@ -17,9 +18,11 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,8 +34,8 @@ SHARD_TOKENS = 1 << 20
 #: Occurrences in a shard that make a pair worth a rule.
 MIN_PAIRS = 64
 
-SHARDS = ("doc_ids array<bigint>, doc_lengths array<bigint>, first_symbol bigint, rules binary, "
-          "rule_lengths binary, sequence binary, symbol_bytes int")
+SHARDS = ("shard bigint, doc_ids array<bigint>, doc_lengths array<bigint>, first_symbol bigint, "
+          "rules binary, rule_lengths binary, sequence binary, symbol_bytes int")
 
 
 @dataclass
@@ -45,9 +48,29 @@ class Grammar:
     rule_lengths: np.ndarray
     sequence: np.ndarray
 
-    def expansions(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All ids and rules written out one after another, with each one's
-        place and length."""
+    @cached_property
+    def ends(self) -> np.ndarray:
+        """Where the ids of each symbol of the sequence end."""
+        lengths = np.concatenate((np.ones(self.first_symbol, np.int64), self.rule_lengths))
+        return np.cumsum(lengths[self.sequence])
+
+    def decode(self, start: int, stop: int) -> np.ndarray:
+        """The ids from ``start`` to ``stop``, following the rules of the symbols
+        that overlap them alone."""
+        first, last = np.searchsorted(self.ends, start, "right"), np.searchsorted(self.ends, stop) + 1
+        symbols = self.sequence[first:last]
+        while (ruled := symbols >= self.first_symbol).any():
+            places = np.arange(len(symbols)) + np.cumsum(ruled) - ruled
+            longer = np.empty(len(symbols) + int(ruled.sum()), np.int64)
+            longer[places] = symbols
+            pairs = self.rules[symbols[ruled] - self.first_symbol]
+            longer[places[ruled]], longer[places[ruled] + 1] = pairs[:, 0], pairs[:, 1]
+            symbols = longer
+        before = int(self.ends[first - 1]) if first else 0
+        return symbols[start - before:stop - before]
+
+    def decode_all(self) -> np.ndarray:
+        """All ids; each rule is written out once and copied to where it stands."""
         lengths = np.concatenate((np.ones(self.first_symbol, np.int64), self.rule_lengths))
         places = np.cumsum(lengths) - lengths
         flat = np.empty(int(lengths.sum()), np.uint32)
@@ -56,20 +79,9 @@ class Grammar:
             at, middle = places[symbol], places[symbol] + lengths[left]
             flat[at:middle] = flat[places[left]:places[left] + lengths[left]]
             flat[middle:at + lengths[symbol]] = flat[places[right]:places[right] + lengths[right]]
-        return flat, places, lengths
-
-    def decode(self, start: int = 0, stop: int | None = None) -> np.ndarray:
-        """The ids from ``start`` to ``stop``, expanding only what overlaps them."""
-        flat, places, lengths = self.expansions()
-        ends = np.cumsum(lengths[self.sequence])
-        stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
-        first, last = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
-        symbols = self.sequence[first:last]
-        sizes = lengths[symbols]
+        sizes = lengths[self.sequence]
         begins = np.cumsum(sizes) - sizes
-        ids = flat[np.repeat(places[symbols] - begins, sizes) + np.arange(int(sizes.sum()))]
-        before = int(ends[first - 1]) if first else 0
-        return ids[start - before:stop - before]
+        return flat[np.repeat(places[self.sequence] - begins, sizes) + np.arange(int(sizes.sum()))]
 
 
 def compress(ids: np.ndarray, min_pairs: int = MIN_PAIRS) -> Grammar:
@@ -115,10 +127,10 @@ def compress(ids: np.ndarray, min_pairs: int = MIN_PAIRS) -> Grammar:
                    sequence)
 
 
-def _shard(doc_ids: list, parts: list[bytes]) -> dict:
+def _shard(number: int, doc_ids: list, parts: list[bytes]) -> dict:
     grammar = compress(np.frombuffer(b"".join(parts), "<u4"))
     width = 2 if len(grammar.rules) + grammar.first_symbol <= 1 << 16 else 4
-    return {"doc_ids": doc_ids, "doc_lengths": [len(p) // 4 for p in parts],
+    return {"shard": number, "doc_ids": doc_ids, "doc_lengths": [len(p) // 4 for p in parts],
             "first_symbol": grammar.first_symbol, "rules": grammar.rules.astype("<u4").tobytes(),
             "rule_lengths": grammar.rule_lengths.astype("<u4").tobytes(),
             "sequence": grammar.sequence.astype(f"<u{width}").tobytes(), "symbol_bytes": width}
@@ -140,20 +152,25 @@ def write_token_files(docs: DataFrame, path: str, vocabulary_path: str, end_id:
 
     def sharded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = text_encoder(vocabulary_path).encode
+        # Tasks hold ascending ranges of ids, so these numbers ascend with the ids.
+        number = TaskContext.get().partitionId() << 32
         doc_ids, parts, size = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["id"], batch["text"]):
+                doc_id = int(doc_id) if isinstance(doc_id, str) else None
                 if size >= shard_tokens and doc_id != doc_ids[-1]:
-                    yield pd.DataFrame([_shard(doc_ids, parts)])
-                    doc_ids, parts, size = [], [], 0
+                    yield pd.DataFrame([_shard(number, doc_ids, parts)])
+                    doc_ids, parts, size, number = [], [], 0, number + 1
                 doc_ids.append(doc_id)
                 parts.append(encode(text) + end)
                 size += len(parts[-1]) // 4
         if doc_ids:
-            yield pd.DataFrame([_shard(doc_ids, parts)])
+            yield pd.DataFrame([_shard(number, doc_ids, parts)])
 
     ordered = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-               .repartitionByRange("id").sortWithinPartitions("id"))
+               .repartitionByRange("id").sortWithinPartitions("id")
+               # As text, since pandas turns whole numbers with nulls into doubles.
+               .withColumn("id", F.col("id").cast("string")))
     ordered.mapInPandas(sharded, SHARDS).write.parquet(path)
 
 
@@ -161,30 +178,28 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Per document of a token table: its place among all ids, its number of
     ids and their checksum, all from the decoded ids."""
     shards = spark.read.schema(SHARDS).parquet(path)
-    first = F.col("doc_ids")[0]
-    before = Window.orderBy("first_doc").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     # One narrow row per shard, about a millionth of the ids.
-    starts = (shards.select(first.alias("first_doc"),
-                            F.aggregate("doc_lengths", F.lit(0).cast("long"), lambda a, b: a + b)
+    starts = (shards.select("shard", F.aggregate("doc_lengths", F.lit(0).cast("long"), lambda a, b: a + b)
                             .alias("n"))
-              .select("first_doc", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start")))
+              .select("shard", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("shard_start")))
 
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for row in batch.to_dict("records"):
-                ids = stored_grammar(row).decode().astype("<u4")
+                ids = stored_grammar(row).decode_all().astype("<u4")
                 ends = np.cumsum(row["doc_lengths"])
                 parts = np.split(ids, ends[:-1])
                 yield pd.DataFrame({"doc_id": row["doc_ids"], "start": ends - row["doc_lengths"],
                                     "n_tokens": [len(p) for p in parts],
                                     "ids_crc32": [zlib.crc32(p.tobytes()) for p in parts],
-                                    "first_doc": row["doc_ids"][0]})
+                                    "shard": row["shard"]})
 
-    docs = shards.mapInPandas(decoded, "doc_id bigint, start bigint, n_tokens bigint, "
-                                       "ids_crc32 bigint, first_doc bigint")
-    return (docs.join(starts.withColumnRenamed("start", "shard_start"), "first_doc")
-            .select("doc_id", (F.col("shard_start") + F.col("start")).alias("start"), "n_tokens",
-                    "ids_crc32"))
+    docs = (shards.withColumn("doc_ids", F.col("doc_ids").cast("array<string>"))
+            .mapInPandas(decoded, "doc_id string, start bigint, n_tokens bigint, ids_crc32 bigint, shard bigint"))
+    return (docs.join(starts, "shard")
+            .select(F.col("doc_id").cast("long").alias("doc_id"),
+                    (F.col("shard_start") + F.col("start")).alias("start"), "n_tokens", "ids_crc32"))
 
 
 def document_token_files(spark: SparkSession, tables_dir: str,
