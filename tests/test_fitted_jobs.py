@@ -3,9 +3,11 @@ by the laws their results must obey, against brute force over the kept
 points."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tripflow import session
+from tripflow.operators.features import CATEGORIES, NUMERIC_SLOTS, complete_rows
 from tripflow.plans import clustering, common, modelling, profiles
 from tests.test_models import brute_silhouette
 
@@ -172,3 +174,40 @@ def test_forest_error_by_zone_pair_covers_every_test_row(spark, tables):
     assert all(r.cluster_a <= r.cluster_b and r.mae >= abs(r.mean_error) - 1e-9 for r in rows)
     total_abs = sum(abs(p.prediction - p.actual) for p in pred)
     assert sum(r.mae * r.n_rows for r in rows) == pytest.approx(total_abs, rel=1e-9)
+
+
+def plain_least_squares(spark, tables, features, trained, extra=()):
+    """Test metrics of NumPy's least squares on plain indicators of every category."""
+    rows = complete_rows(features(spark, tables)).toPandas()
+    flags = pd.get_dummies(rows[list(CATEGORIES)]).to_numpy(float)
+    x = np.column_stack([np.ones(len(rows)), rows[[*NUMERIC_SLOTS, *extra]].to_numpy(float), flags])
+    # Columns of one scale keep the solution exact.
+    x[:, 1:] -= x[:, 1:].mean(0)
+    x /= np.maximum(np.abs(x).max(0), 1e-12)
+    y, train = rows["trip_duration"].to_numpy(float), trained(rows["day_of_month"]).to_numpy()
+    fitted = np.linalg.lstsq(x[train], y[train], rcond=None)[0]
+    error = x[~train] @ fitted - y[~train]
+    mse = (error ** 2).mean()
+    return {"mse": mse, "rmse": mse ** 0.5, "mae": np.abs(error).mean(), "r2": 1 - mse / y[~train].var()}
+
+
+@pytest.mark.parametrize("job, features, trained, extra", [
+    # The feed begins on the evening of 31 May, which trains by date and tests by day of month.
+    (modelling.linear_with_log_distance, modelling.trip_features, lambda day: (day < 24) | (day == 31),
+     ["log_great_circle"]),
+    (modelling.legacy_linear_report, modelling.trip_features_legacy, lambda day: day < 24, [])])
+def test_least_squares_variants_equal_numpy(spark, tables, job, features, trained, extra):
+    got = {r.metric: r.value for r in job(spark, tables).collect()}
+    assert got == pytest.approx(plain_least_squares(spark, tables, features, trained, extra), rel=1e-4)
+
+
+def test_forest_report_is_that_of_its_written_predictions(spark, tables, scratch):
+    got = {r.metric: r.value for r in modelling.forest_duration_report(spark, tables, scratch).collect()}
+    rows = spark.read.parquet(f"{scratch}/predictions").toPandas()
+    error = rows["prediction"] - rows["actual"]
+    mse = (error ** 2).mean()
+    assert got == pytest.approx({"mse": mse, "rmse": mse ** 0.5, "mae": error.abs().mean(),
+                                 "r2": 1 - mse / rows["actual"].var(ddof=0)})
+    linear = {r.metric: r.value for r in modelling.linear_duration_report(spark, tables).collect()}
+    assert got["r2"] > linear["r2"]
+    assert len(rows) == modelling.assemble_features(spark, tables).filter("split = 'test'").count()

@@ -3,11 +3,12 @@ restarted from their checkpoints, they end with the batch results."""
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import compare
 from tripflow.operators import clean, versions, weather as wx, zones
-from tripflow.plans import common
+from tripflow.plans import common, streams
 from tripflow.schemas import TRIP_COLUMNS
 from tripflow.sources import tables
 from tripflow.streaming import jobs, snapshots, source
@@ -120,6 +121,18 @@ def test_hourly_windows_drop_rows_behind_the_watermark(spark, scratch):
     assert all(start != dt.datetime(2025, 6, 4, 1) for start, _ in got)
 
 
+def test_registered_hourly_windows_equal_a_batch_count(spark, data_dir):
+    tables = f"{data_dir}/sf0.001"
+    want = {r.start: (r.n, r.mean) for r in common.kept_trips(spark, tables).groupBy(
+        F.date_trunc("hour", "pickup_datetime").cast("timestamp_ntz").alias("start")).agg(
+        F.count("*").alias("n"), F.avg(F.ln("trip_duration")).alias("mean")).collect()}
+    got = {r.window_start: (r.n_trips, r.mean_log_duration)
+           for r in streams.stream_hourly_windows_watermark(spark, tables).collect()}
+    # Only windows that the lateness allowance keeps open at the end are missing.
+    assert all(got[s] == pytest.approx(want[s]) for s in got)
+    assert sorted(want)[:len(got)] == sorted(got) and len(want) - len(got) <= 3
+
+
 def test_stream_path_accepts_a_single_file():
     assert source.stream_path("/x/y/taxi_trips.parquet", True) == "/x/y/[t]axi_trips.parquet"
     assert source.stream_path("/x/y/uploads.parquet/", False) == "/x/y/uploads.parquet"
