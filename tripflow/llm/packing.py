@@ -34,6 +34,9 @@ END_ID = 0
 #: The search over so many pieces takes a second on most lengths and minutes on the
 #: worst; each group leaves at most one sequence barely filled.
 GROUP_PIECES = 20_000
+#: Pieces of text whose ids one Python worker remembers, about 100 MB: packing follows
+#: other stages, whose memory the executors still hold.
+REMEMBERED_PIECES = 500_000
 
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PACKED = PIECES + ", sequence_id bigint, offset bigint"
@@ -52,7 +55,7 @@ def cut_documents(docs: DataFrame, vocabulary_path: str, capacity: int = SEQUENC
     end = np.array([end_id], "<u4").tobytes()
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = text_encoder(vocabulary_path).encode
+        encode = text_encoder(vocabulary_path, REMEMBERED_PIECES).encode
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["id"], batch["text"]):

@@ -85,7 +85,7 @@ def _byte_letters() -> dict[int, str]:
 class TextEncoder:
     """Encodes texts with one ``.json`` vocabulary of the tokenizers library."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, remembered: int = REMEMBERED_PIECES):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         from tokenizers.pre_tokenizers import ByteLevel
@@ -101,7 +101,7 @@ class TextEncoder:
                                and not split["add_prefix_space"] and not spec["normalizer"])
         self._merge = self.tokenizer.model.tokenize
         self._letters = _byte_letters()
-        self._ids = self.memories(lambda piece: _packed(self.piece(piece)))
+        self._ids = self.memories(lambda piece: _packed(self.piece(piece)), limit=remembered)
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -116,11 +116,12 @@ class TextEncoder:
         return self.whole(piece)
 
     @staticmethod
-    def memories(value, known: dict | None = None) -> tuple[PieceMemory, PieceMemory]:
+    def memories(value, known: dict | None = None,
+                 limit: int = REMEMBERED_PIECES) -> tuple[PieceMemory, PieceMemory]:
         """A memory for the first piece of a text and one for those after a
         space, where ``known`` holds values that are never forgotten."""
-        first = PieceMemory(value)
-        return first, PieceMemory(value, " ", first, known)
+        first = PieceMemory(value, limit=limit)
+        return first, PieceMemory(value, " ", first, known, limit)
 
     def may_cut(self, text: str) -> bool:
         return self.cuts_at_spaces and not any(t in text for t in self.added)
@@ -141,6 +142,6 @@ def _packed(ids: list[int]) -> bytes:
 
 
 @functools.lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
+def text_encoder(path: str, remembered: int = REMEMBERED_PIECES) -> TextEncoder:
     """The encoder of this Python worker; it keeps its pieces from task to task."""
-    return TextEncoder(path)
+    return TextEncoder(path, remembered)
