@@ -68,6 +68,20 @@ def test_clean_and_flows_resume_without_double_counting(spark, data_dir, scratch
     same(daily, profiles.duration_by_day(spark, tables_dir))
 
 
+def test_flows_are_counted_where_no_side_is_broadcast(spark, data_dir, scratch):
+    tables_dir = f"{data_dir}/odd"
+    paths = jobs.Paths(os.path.join(scratch, "out"))
+    centres = zones.model_centres(tables.zone_centroids(spark, tables_dir), 3)
+    land(spark, common.trips(spark, tables_dir), os.path.join(scratch, "landing"), 2, 0, 2)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        jobs.process(jobs.run_cluster_flows(feed(spark, os.path.join(scratch, "landing")), centres, paths))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    same(snapshots.read_latest(spark, paths.table("flows")), zones.undirected_flows(
+        zones.label_endpoints(common.kept_trips(spark, tables_dir), centres), centres))
+
+
 def test_enrich_stream_matches_batch(spark, data_dir, scratch):
     tables_dir = f"{data_dir}/sf0.001"
     trips = common.trips(spark, tables_dir)

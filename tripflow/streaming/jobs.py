@@ -111,11 +111,12 @@ def run_cluster_flows(stream: DataFrame, centres, paths: Paths, available_now: b
         ids = [c[0] for c in centres]
         grid = spark.createDataFrame([(a, b) for a in ids for b in ids if a <= b],
                                      "cluster_a int, cluster_b int")
-        return (grid.join(batch, ["cluster_a", "cluster_b"], "left")
+        # A join could leave parts of the batch unread, and then their state is not saved.
+        filled = grid.withColumn("trips", F.lit(0).cast("bigint")).unionByName(batch)
+        return (filled.groupBy("cluster_a", "cluster_b").agg(F.sum("trips").alias("trips"))
                 .select("cluster_a", "cluster_b",
                         F.when(F.col("cluster_a") == F.col("cluster_b"), "intra")
-                        .otherwise("inter").alias("kind"),
-                        F.coalesce("trips", F.lit(0)).cast("bigint").alias("trips")))
+                        .otherwise("inter").alias("kind"), "trips"))
 
     writer = (counts.writeStream.outputMode("complete")
               .option("checkpointLocation", paths.checkpoint("flows"))
