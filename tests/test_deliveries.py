@@ -70,6 +70,21 @@ def test_corrections_over_batches_and_a_restart(spark, data_dir, scratch):
     same(got.filter("id != 'x'"), streams.stream_corrections(spark, tables_dir))
 
 
+def test_versions_that_nothing_can_correct_any_more_are_forgotten(spark, scratch):
+    at = lambda day, hour=9: dt.datetime(2025, 6, day, hour)
+    uploads = [[trip(id="a", uploaded_at=at(1)), trip(id="b", uploaded_at=at(5))],
+               [trip(id="b", uploaded_at=at(5)), trip(id="b", uploaded_at=at(6)), trip(id="c", uploaded_at=at(7, 12))]]
+    landing, paths = os.path.join(scratch, "landing"), jobs.Paths(os.path.join(scratch, "out"))
+    left = []
+    for i, rows in enumerate(uploads):
+        trips_df(spark, rows).coalesce(1).write.parquet(f"{landing}/part={i}")
+        jobs.process(jobs.run_corrections(feed(spark, landing), None, paths))
+        left.append(sorted((r.id, r.uploaded_at) for r in snapshots.read_latest(spark, paths.table("recent")).collect()))
+    assert left == [[("b", at(5))], [("b", at(6)), ("c", at(7, 12))]]
+    assert [(r.id, r.replaced_at, r.corrected_at) for r in jobs.read_corrections(spark, paths).collect()] == [
+        ("b", at(5), at(6))]
+
+
 def test_the_batch_profile_is_the_same_from_hours(spark, data_dir):
     kept = common.kept_trips(spark, f"{data_dir}/odd")
     per_day = profiles.duration_profiles(kept).filter("profile = 'date'").agg(F.sum("n_trips")).first()[0]

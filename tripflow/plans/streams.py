@@ -67,8 +67,7 @@ def stream_latest_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each corrected trip version beside the one it replaces, sent within two days."""
     stream, paths = _feed(spark, tables_dir, "stream_corrections")
-    again, _ = _feed(spark, tables_dir, "stream_corrections")
-    jobs.process(jobs.run_corrections(stream, again, paths))
+    jobs.process(jobs.run_corrections(stream, None, paths))
     return jobs.read_corrections(spark, paths)
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tripflow.functions import calendar as cal
@@ -168,42 +168,68 @@ def run_hourly_windows(stream: DataFrame, paths: Paths, lateness: str = "2 hours
                   .option("path", paths.table("windows")), available_now, processing_time)
 
 
-CORRECTION_FIELDS = {"uploaded_at": "timestamp_ntz", "trip_duration": "bigint", "outcome": "string"}
-MATCHES = ", ".join(["id string", *[f"{side}_{c} {t}" for side in ("old", "new") for c, t in CORRECTION_FIELDS.items()]])
-
+VERSION = "id string, uploaded_at timestamp_ntz, trip_duration bigint, outcome string"
+CORRECTION = ("id string, replaced_at timestamp_ntz, corrected_at timestamp_ntz, duration_before bigint, "
+              "duration_after bigint, outcome_before string, outcome_after string")
+
+
+def _corrections(versions: DataFrame, within_hours: int) -> DataFrame:
+    """Each version beside the latest before it, where one of the two is ``new``."""
+    by_time = Window.partitionBy("id").orderBy("uploaded_at", "new")
+    # Copies stand side by side, and one that was known before comes first.
+    distinct = (versions.withColumn("copy_of", F.lag("uploaded_at").over(by_time))
+                .filter("copy_of is null or copy_of < uploaded_at"))
+    before = F.lag(F.struct("uploaded_at", "trip_duration", "outcome", "new")).over(by_time)
+    return (distinct.withColumn("old", before)
+            .filter(f"(new or old.new) and uploaded_at <= old.uploaded_at + INTERVAL {within_hours} HOURS")
+            .select("id", F.col("old.uploaded_at").alias("replaced_at"), F.col("uploaded_at").alias("corrected_at"),
+                    F.col("old.trip_duration").alias("duration_before"), F.col("trip_duration").alias("duration_after"),
+                    F.col("old.outcome").alias("outcome_before"), F.col("outcome").alias("outcome_after")))
+
+
+def run_corrections(feed: DataFrame, again: DataFrame | None, paths: Paths, within_hours: int = 48,
+                    lateness: str = "2 hours", available_now: bool = True,
+                    processing_time: str | None = None) -> StreamingQuery:
+    """Append to ``corrections`` each version of a trip beside the one that it replaces,
+    the latest before it, if that was uploaded at most ``within_hours`` earlier.
+    ``read_corrections`` reads the result.
+
+    A batch also meets the versions that earlier ones left in ``recent``.  They stay
+    there until uploads are ``lateness`` plus ``within_hours`` ahead of them, when none
+    can meet them any more.  Both tables have a folder per batch, so a replayed batch
+    replaces its own rows.  One reading of the feed holds both versions, so ``again``,
+    a second one, is not needed and not read.
+    """
+    recent, found = paths.table("recent"), paths.table("corrections")
 
-def run_corrections(old: DataFrame, new: DataFrame, paths: Paths, within_hours: int = 48, lateness: str = "2 hours",
-                    available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Append to ``matches`` each version of a trip beside every earlier version
-    uploaded at most ``within_hours`` before it.  ``old`` and ``new`` are the same feed,
-    read twice and in upload order; ``read_corrections`` reads the result.
+    def match(batch: DataFrame, batch_id: int) -> None:
+        known = snapshots.read_latest(batch.sparkSession, recent, below=batch_id)
+        versions = batch.withColumn("new", F.lit(True))
+        if known is not None:
+            versions = versions.unionByName(known.withColumn("new", F.lit(False)))
+        snapshots.write_snapshot(_corrections(versions, within_hours), found, batch_id)
+        newest = versions.agg(F.max("uploaded_at")).first()[0]
+        kept_from = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {within_hours} HOURS") - F.expr(
+            f"INTERVAL {lateness}")
+        snapshots.write_snapshot(versions.drop("new").filter(F.col("uploaded_at") >= kept_from)
+                                 .dropDuplicates(["id", "uploaded_at"]), recent, batch_id)
 
-    Both sides have a watermark on the upload time, so a version leaves the state once
-    no upload can meet it any more: ``lateness`` plus ``within_hours`` after it.
-    """
-    def side(feed: DataFrame, name: str) -> DataFrame:
-        judged = clean.with_outcome(feed)
-        return (judged.select(F.col("id").alias(f"{name}_id"), cal.event_time("uploaded_at").alias(f"{name}_at"),
-                              *[F.col(c).alias(f"{name}_{c}") for c in CORRECTION_FIELDS])
-                .withWatermark(f"{name}_at", lateness))
-
-    matches = side(old, "old").join(side(new, "new"), F.expr(
-        f"old_id = new_id AND new_at > old_at AND new_at <= old_at + INTERVAL {within_hours} HOURS"))
-    out = matches.select(F.col("new_id").alias("id"), *[c.split()[0] for c in MATCHES.split(", ")[1:]])
-    return _start(out.writeStream.format("parquet").outputMode("append")
-                  .option("checkpointLocation", paths.checkpoint("matches"))
-                  .option("path", paths.table("matches")), available_now, processing_time)
+    judged = clean.with_outcome(feed).select(*[c.split()[0] for c in VERSION.split(", ")])
+    return _start(judged.writeStream.option("checkpointLocation", paths.checkpoint("corrections"))
+                  .foreachBatch(match), available_now, processing_time)
 
 
 def read_corrections(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Each correction beside the version that it replaces, the latest before it.
-    Repeated deliveries give repeated matches, which count once."""
-    latest = F.max_by(F.struct("old_uploaded_at", "new_uploaded_at", "old_trip_duration", "new_trip_duration",
-                               "old_outcome", "new_outcome"), "old_uploaded_at").alias("m")
-    names = ("replaced_at", "corrected_at", "duration_before", "duration_after", "outcome_before", "outcome_after")
-    found = (spark.read.schema(MATCHES).parquet(paths.table("matches"))
-             .groupBy("id", F.col("new_uploaded_at").alias("at")).agg(latest).select("id", "m.*"))
-    return found.toDF("id", *names)
+    """Each correction beside the version that it replaces.  Where a version between the
+    two came in a later batch, the latest one counts."""
+    table = paths.table("corrections")
+    folders = [snapshots.snapshot_path(table, n) for n in snapshots.snapshot_numbers(spark, table)]
+    if not folders:
+        return spark.createDataFrame([], CORRECTION)
+    names = [c.split()[0] for c in CORRECTION.split(", ")]
+    latest = F.max_by(F.struct(*[c for c in names if c not in ("id", "corrected_at")]), "replaced_at").alias("m")
+    return (spark.read.schema(CORRECTION).parquet(*folders).groupBy("id", "corrected_at").agg(latest)
+            .select("id", "corrected_at", "m.*").select(*names))
 
 
 def read_sink(spark: SparkSession, path: str) -> DataFrame:
