@@ -102,3 +102,10 @@ def test_silhouette_matches_brute_force(spark):
     assert got == pytest.approx(brute_silhouette(P, labels), abs=1e-9)
     one = spark.createDataFrame([(1.0, 2.0, 0), (1.5, 2.0, 0)], "x double, y double, label int")
     assert sil.silhouette(one, "label").first()[0] is None
+
+
+def test_no_fit_partition_grows_with_the_table(spark):
+    from tripflow.operators.joins import fixed_partitions
+    rows = fixed_partitions(spark.range(4_000_000), ["id"])
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 4_000_000 and max(sizes) < 320_000

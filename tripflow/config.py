@@ -50,5 +50,6 @@ MAX_LITERAL_ROWS = 1000
 MAX_BROADCAST_ROWS = 100_000
 
 # Rows that a seeded fit reads in one partition, and the fewest partitions it has.
-ROWS_PER_FIT_PARTITION = 1_000_000
+# A forest of 100 trees keeps about 2.3 KB for each row while it grows.
+ROWS_PER_FIT_PARTITION = 300_000
 MIN_FIT_PARTITIONS = 8
