@@ -115,3 +115,10 @@ def test_shareable_trips_equal_a_comparison_of_each_with_each(spark):
         got = sharing.shareable_trips(trips, trips_per_search=per_search).collect()
         assert {(r.pickup_date, r.hour): (r.n_trips, r.n_shareable) for r in got} == want
     assert sharing.shareable_trips(trips_df(spark, [])).count() == 0
+
+
+def test_current_trips_read_only_the_columns_asked_for(spark, data_dir):
+    from tripflow.plans import common
+    got = common.current_trips(spark, f"{data_dir}/sf0.001", ["pickup_datetime"])
+    assert sorted(got.columns) == sorted(["id", "pickup_datetime", "trip_duration", "uploaded_at", *sharing.ENDS])
+    assert got.count() == common.current_trips(spark, f"{data_dir}/sf0.001").count()

@@ -71,37 +71,44 @@ def shareable_trips(trips: DataFrame, minutes: int = 10, km: float = 1.0,
     def search_cell(value: Column, name: str) -> Column:
         return F.floor(value / (SEARCH_WIDTH * reach[name]))
 
+    # Crowded search cells are dealt to several tasks.
     others = points.withColumn("key", _search_key([search_cell(F.col(c), c) for c in reach]))
-    searches = alone
-    for c in reach:
-        searches = searches.withColumn(f"in_{c}", F.explode(F.sequence(
-            search_cell(F.col(c) - reach[c], c), search_cell(F.col(c) + reach[c], c))))
-    searches = searches.select("hours", *reach, _search_key([F.col(f"in_{c}") for c in reach]))
-
-    # Crowded search cells are dealt to several tasks, each visited by every search.
     crowded = broadcast_if_small(
         others.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / trips_per_search).alias("parts")).filter("parts > 1"))
     parts = F.coalesce("parts", F.lit(1))
     others = (others.join(crowded, "key", "left")
-              .select("key", F.pmod(F.xxhash64("id"), parts).alias("part"), *[F.col(c).alias(f"other_{c}") for c in reach]))
-    searches = (searches.join(crowded, "key", "left")
-                .select("key", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), "hours", *reach))
+              .select(F.col("key").alias("other_key"), F.pmod(F.xxhash64("id"), parts).alias("other_part"),
+                      *[F.col(c).alias(f"other_{c}") for c in reach]))
 
     # A trip with the same time and points would share the small cell, so this is itself.
     itself = F.lit(True)
     for c in reach:
         itself &= F.col(c) == F.col(f"other_{c}")
-    matches = ((searches["key"] == others["key"]) & (searches["part"] == others["part"])
+    matches = ((F.col("key") == F.col("other_key")) & (F.col("part") == F.col("other_part"))
                & (F.abs(F.col("at") - F.col("other_at")) <= limit) & ~itself)
     for end in ("pickup", "dropoff"):
         matches &= geo.haversine_km(f"{end}_longitude", f"{end}_latitude",
                                     f"other_{end}_longitude", f"other_{end}_latitude") <= km
+
+    # Most lone trips have a partner in their own search cell, where one copy of them
+    # finds it.  Only the rest visit every part of all search cells around them.
+    rest = (alone.withColumn("key", _search_key([search_cell(F.col(c), c) for c in reach]))
+            .join(crowded, "key", "left")
+            .select("key", F.pmod(F.xxhash64("at"), parts).alias("part"), "hours", *reach)
+            .join(others, matches, "left_anti").select("hours", *reach))
+    searches = rest
+    for c in reach:
+        searches = searches.withColumn(f"in_{c}", F.explode(F.sequence(
+            search_cell(F.col(c) - reach[c], c), search_cell(F.col(c) + reach[c], c))))
+    searches = (searches.select("hours", *reach, _search_key([F.col(f"in_{c}") for c in reach]))
+                .join(crowded, "key", "left")
+                .select("key", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), "hours", *reach))
     found = (searches.join(others, matches, "left_semi").select("hours", *reach).distinct()
              .groupBy("hours").agg(F.count(F.lit(1)).alias("n_found")))
+    left = rest.groupBy("hours").agg(F.count(F.lit(1)).alias("n_rest"))
 
-    per_hour = cells.groupBy("hours").agg(F.sum("n").alias("n_trips"),
-                                          F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("n_together"))
+    per_hour = cells.groupBy("hours").agg(F.sum("n").alias("n_trips"))
     start = F.timestamp_add("HOUR", F.col("hours"), _epoch())
-    return per_hour.join(found, "hours", "left").select(
+    return per_hour.join(left, "hours", "left").join(found, "hours", "left").select(
         F.to_date(start).alias("pickup_date"), F.hour(start).alias("hour"), "n_trips",
-        (F.col("n_together") + F.coalesce("n_found", F.lit(0))).alias("n_shareable"))
+        (F.col("n_trips") - F.coalesce("n_rest", F.lit(0)) + F.coalesce("n_found", F.lit(0))).alias("n_shareable"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripflow.operators import clean, versions, weather as wx
@@ -17,9 +19,11 @@ def kept_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.clean_trips(trips(spark, tables_dir))
 
 
-def current_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The latest version of each trip, where it passes the cleaning rules."""
-    return clean.clean_trips(versions.latest_versions(trips(spark, tables_dir)))
+def current_trips(spark: SparkSession, tables_dir: str, columns: Sequence[str] = ("*",)) -> DataFrame:
+    """The latest version of each trip, where it passes the cleaning rules.  ``columns``
+    are those to read besides what that takes: the id, upload time, duration and points."""
+    needed = columns if "*" in columns else {"id", "uploaded_at", "trip_duration", *clean.COORDS, *columns}
+    return clean.clean_trips(versions.latest_versions(trips(spark, tables_dir).select(*needed)))
 
 
 def weather(spark: SparkSession, tables_dir: str) -> DataFrame:

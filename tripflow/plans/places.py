@@ -46,7 +46,7 @@ def shareable_trips(spark: SparkSession, tables_dir: str, out_dir: str | None =
     left within 10 minutes and 1 km, for a place within 1 km.  What the search needs
     of the current trips is written to ``points``, since it reads them several times."""
     out_dir = out_dir or session.new_run_dir(spark, "shareable_trips")
-    points = common.current_trips(spark, tables_dir).select("id", "pickup_datetime", *sharing.ENDS)
+    points = common.current_trips(spark, tables_dir, ["pickup_datetime"]).select("id", "pickup_datetime", *sharing.ENDS)
     return sharing.shareable_trips(spark.read.parquet(sinks.write_table(points, f"{out_dir}/points")))
 
 
