@@ -135,18 +135,29 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
               .filter("n > 1").drop("n"))
     revisits = (digests.join(firsts, "digest").filter("id > first")
                 .select("id", "digest", F.col("first").alias("refers_to")).distinct())
-    ordered = (rows.withColumn("shard", shard("id")).join(revisits, ["id", "digest"], "left")
-               .repartition("shard").sortWithinPartitions("shard", "id", "url", "digest")
-               .select("shard", "id", "url", "payload", "refers_to"))
+    # What a page refers to travels as a row without a payload, before the page itself:
+    # a join would shuffle all payloads once more.
+    notices = revisits.select("id", F.lit(None).cast("string").alias("url"),
+                              F.lit(None).cast("string").alias("payload"), "digest", "refers_to")
+    ordered = (rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(notices)
+               .withColumn("shard", shard("id")).repartition("shard")
+               .sortWithinPartitions("shard", "id", F.col("payload").isNotNull(), "url", "digest")
+               .select("shard", "id", "url", "payload", "digest", "refers_to"))
 
     def archived(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, path = storage(folder)
         attempt = uuid.uuid4().hex
         out, shard, number, done = None, None, 0, []
+        page, first = None, {}
         for batch in batches:
             refers = batch["refers_to"].astype("Int64")
-            for s, i, url, payload, to in zip(batch["shard"], batch["id"], batch["url"],
-                                              batch["payload"], refers):
+            for s, i, url, payload, digest, to in zip(batch["shard"], batch["id"], batch["url"],
+                                                      batch["payload"], batch["digest"], refers):
+                if i != page:
+                    page, first = i, {}
+                if to is not pd.NA:
+                    first[digest] = int(to)
+                    continue
                 if out is not None and (s != shard or done[-1][3] >= roll_bytes):
                     out.close()
                     out = None
@@ -157,7 +168,7 @@ def write_archive(pages: DataFrame, folder: str, shard_bytes: int = SHARD_BYTES,
                     files.create_dir(f"{path}/_temporary", recursive=True)
                     out = files.open_output_stream(f"{path}/{temporary}", compression=None)
                     done.append([name, temporary, 0, 0])
-                member = record(i, url, payload.encode(), None if to is pd.NA else int(to))
+                member = record(i, url, payload.encode(), first.get(digest))
                 out.write(member)
                 done[-1][2] += 1
                 done[-1][3] += len(member)
