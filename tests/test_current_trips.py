@@ -41,3 +41,18 @@ def test_a_date_left_empty_goes(spark, scratch):
     for row in (trip(), moved):
         current_trips.apply_delivery(spark, scratch, trips_df(spark, [row]), lookup)
     assert list(current_trips.date_folders(spark, scratch)) == [JUNE_5]
+
+
+def test_a_delivery_adds_only_its_own_rows(spark, scratch):
+    lookup = wx.weather_lookup(wx.read_weather(weather_raw(spark, [(1, "6/4/2025 8:00", "1", "1", "0")])))
+    later = dt.datetime(2025, 6, 5, 9)
+    deliveries = [[trip(id=f"t{i}") for i in range(20)], [trip(id="t3", passenger_count=5, uploaded_at=later)],
+                  [trip(id="t4", pickup_datetime=dt.datetime(2025, 6, 5, 8), uploaded_at=later)]]
+    stored = []
+    for rows in deliveries:
+        current_trips.apply_delivery(spark, scratch, trips_df(spark, rows), lookup)
+        stored.append(spark.read.option("recursiveFileLookup", True).parquet(f"{scratch}/trips").count())
+    # A correction adds itself and the mark of the version that it replaces.
+    assert stored == [20, 22, 24]
+    out = {r.id: (r.pickup_date, r.passenger_count) for r in current_trips.read_current(spark, scratch).collect()}
+    assert len(out) == 20 and out["t3"] == (JUNE_4, 5) and out["t4"][0] == JUNE_5

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripflow import config
 
@@ -43,3 +44,28 @@ def fixed_partitions(df: DataFrame, order_by: Sequence[str], key: str = "id",
     """
     n = max(config.MIN_FIT_PARTITIONS, -(-df.count() // rows_per_partition))
     return df.repartition(n, key).sortWithinPartitions(*order_by)
+
+
+# Spark builds a Bloom filter of a join's filtered side and drops other rows of the
+# large side before they are shuffled.  By default it does so from 10 GB on only.
+KEY_FILTERS = {
+    "spark.sql.optimizer.runtime.bloomFilter.enabled": "true",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "32m",
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "33554432",
+}
+
+
+@contextmanager
+def key_filters(spark: SparkSession) -> Iterator[None]:
+    """Have joins run in this block, each of a large table with the few keys of a
+    filtered one, shuffle only the rows that are likely to match."""
+    before = {k: spark.conf.get(k) for k in KEY_FILTERS}
+    try:
+        for k, v in KEY_FILTERS.items():
+            spark.conf.set(k, v)
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)

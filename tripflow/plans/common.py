@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tripflow.operators import clean, versions, weather as wx
+from tripflow.schemas import T
 from tripflow.sources import tables
 
 
@@ -26,6 +28,19 @@ def current_trips(spark: SparkSession, tables_dir: str, columns: Sequence[str] =
     return clean.clean_trips(versions.latest_versions(trips(spark, tables_dir).select(*needed)))
 
 
+def deliveries(feed: DataFrame, table_dir: str) -> Iterator[DataFrame]:
+    """The rows of ``feed`` one upload date at a time, oldest first.
+
+    They are stored by upload date under ``table_dir`` first.  Parquet files can't skip
+    rows by a time without a zone, so each delivery would read the whole feed."""
+    path = f"{table_dir}/deliveries/{uuid.uuid4().hex}"
+    feed.withColumn("upload_date", F.to_date("uploaded_at")).write.partitionBy("upload_date").parquet(path)
+    schema = T.StructType([*feed.schema.fields, T.StructField("upload_date", T.DateType())])
+    stored = feed.sparkSession.read.schema(schema).parquet(path)
+    for (day,) in stored.select("upload_date").distinct().orderBy("upload_date").collect():
+        yield stored.filter(F.col("upload_date") == F.lit(day)).select(*feed.columns)
+
+
 def weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed hourly observations, one row per observation."""
     return wx.read_weather(tables.weather_hourly(spark, tables_dir))

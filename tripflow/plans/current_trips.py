@@ -1,9 +1,11 @@
 """An analysis-ready trips table kept current from daily deliveries.
 
 The table holds the latest version of every trip with its cleaning outcome and
-its pickup hour's weather, stored by pickup date.  A delivery rewrites only the
-dates that it changes: each goes to a new folder, and a small snapshot names the
-folder of every date, so readers see a delivery whole or not at all.  Rejected
+its pickup hour's weather, stored by pickup date.  A delivery adds a folder of its
+own to each date that it changes.  Where it replaces a version, it leaves a mark
+there under the old date, and readers skip marked versions; a date is rewritten
+only once a quarter of its versions are replaced.  A small snapshot names the
+folders of every date, so readers see a delivery whole or not at all.  Rejected
 versions stay in the table, unseen by readers, so that an older version never
 comes back when deliveries are repeated or arrive out of order.
 """
@@ -11,42 +13,63 @@ comes back when deliveries are repeated or arrive out of order.
 from __future__ import annotations
 
 import uuid
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, functions as F
 
 from tripflow import session
 from tripflow.operators import clean, versions, weather as wx
-from tripflow.operators.joins import broadcast_if_small
+from tripflow.operators.joins import broadcast_if_small, key_filters
 from tripflow.plans import common
 from tripflow.schemas import TAXI_TRIPS, TRIP_COLUMNS, T
-from tripflow.sources import paths
 from tripflow.streaming import snapshots
 
 STORED = T.StructType([*TAXI_TRIPS.fields, *[T.StructField(c, T.DoubleType()) for c in wx.WEATHER_FIELDS],
                        T.StructField("outcome", T.StringType())])
+DATES = "pickup_date date, folders array<string>, n_stored bigint, n_replaced bigint"
+# The outcome of a mark: the version with its id and upload time is replaced.
+REPLACED = "replaced"
+# A date is rewritten when more than this share of its versions is replaced.
+REWRITE_SHARE = 0.25
 
 
 def _pickup_date() -> Column:
     return F.to_date("pickup_datetime")
 
 
-def date_folders(spark: SparkSession, table_dir: str) -> dict[date, str]:
-    """The folder that holds each pickup date now."""
+def _dates(spark: SparkSession, table_dir: str) -> dict[date, Row]:
     newest = snapshots.read_latest(spark, f"{table_dir}/dates")
-    return {r.pickup_date: r.folder for r in newest.collect()} if newest is not None else {}
+    return {r.pickup_date: r for r in newest.collect()} if newest is not None else {}
 
 
-def _stored(spark: SparkSession, folders: list[str]) -> DataFrame:
-    if not folders:
+def date_folders(spark: SparkSession, table_dir: str) -> dict[date, list[str]]:
+    """The folders that hold each pickup date now."""
+    return {day: r.folders for day, r in _dates(spark, table_dir).items()}
+
+
+def _stored(spark: SparkSession, dates: list[Row]) -> DataFrame:
+    """All versions and marks of ``dates``."""
+    if not dates:
         return spark.createDataFrame([], STORED)
-    return spark.read.schema(STORED).parquet(*folders)
+    return spark.read.schema(STORED).parquet(*[folder for r in dates for folder in r[1]])
+
+
+def _write_dates(rows: DataFrame, table_dir: str) -> str:
+    """Write ``rows`` to a new folder with one folder per pickup date."""
+    target = f"{table_dir}/trips/{uuid.uuid4().hex}"
+    rows.withColumn("pickup_date", _pickup_date()).write.partitionBy("pickup_date").parquet(target)
+    return target
+
+
+def _current(stored: DataFrame) -> DataFrame:
+    """The versions that no mark names.  Marks lie under the date of their version."""
+    marks = stored.filter(F.col("outcome") == REPLACED).select("id", "uploaded_at")
+    return stored.filter(F.col("outcome") != REPLACED).join(marks, ["id", "uploaded_at"], "left_anti")
 
 
 def read_current(spark: SparkSession, table_dir: str) -> DataFrame:
     """The plausible trips of the table, one row per id."""
-    rows = _stored(spark, list(date_folders(spark, table_dir).values()))
+    rows = _current(_stored(spark, list(_dates(spark, table_dir).values())))
     return (rows.filter(F.col("outcome") == "kept")
             .select(_pickup_date().alias("pickup_date"), *TRIP_COLUMNS, *wx.WEATHER_FIELDS))
 
@@ -55,40 +78,45 @@ def apply_delivery(spark: SparkSession, table_dir: str, delivery: DataFrame, loo
     """Merge ``delivery`` into the table.  ``lookup`` has one weather row per
     hour.  Versions that the table has already, or has later ones of, change
     nothing."""
-    folders = date_folders(spark, table_dir)
+    dates = _dates(spark, table_dir)
     incoming = versions.latest_versions(delivery)
-    # Only ids and times of the table are read here, and only rows of delivered
-    # ids go on.
-    known = (_stored(spark, list(folders.values()))
-             .select("id", F.col("uploaded_at").alias("known_at"), _pickup_date().alias("known_date"))
-             .join(incoming.select("id"), "id", "left_semi"))
-    newer = F.col("known_at").isNull() | (F.col("uploaded_at") > F.col("known_at"))
+    # Only ids and times of the table are read here, and only rows of delivered ids go
+    # on.  A mark is older than the version that replaced its own, so it is never the last.
+    known = (_stored(spark, list(dates.values())).select("id", "uploaded_at", "pickup_datetime")
+             .join(delivery.select("id"), "id", "left_semi")
+             .groupBy("id").agg(F.max(F.struct("uploaded_at", "pickup_datetime")).alias("known")))
+    newer = F.col("known").isNull() | (F.col("uploaded_at") > F.col("known.uploaded_at"))
     accepted = clean.with_outcome(incoming.join(known, "id", "left").filter(newer))
-    accepted = (wx.with_pickup_hour(accepted).join(lookup, "hour", "left")
-                .select(*STORED.names, "known_date").persist(StorageLevel.MEMORY_AND_DISK))
-    try:
-        both = F.explode(F.array(_pickup_date(), F.coalesce("known_date", _pickup_date()))).alias("day")
-        changed = {r.day for r in accepted.select(both).distinct().collect()}
-        if not changed:
-            return
-        unchanged = (_stored(spark, [folders[d] for d in changed if d in folders])
-                     .join(accepted.select("id"), "id", "left_anti"))
-        target = f"{table_dir}/trips/{uuid.uuid4().hex}"
+    accepted = wx.with_pickup_hour(accepted).join(lookup, "hour", "left")
+    # Each accepted version, and a mark for the one that it replaces.
+    mark = {"id": F.col("id"), "uploaded_at": F.col("known.uploaded_at"),
+            "pickup_datetime": F.col("known.pickup_datetime"), "outcome": F.lit(REPLACED)}
+    marks = F.struct(*[mark.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in STORED])
+    version = F.struct(*STORED.names)
+    rows = accepted.select(F.inline(F.when(F.col("known").isNull(), F.array(version)).otherwise(F.array(version, marks))))
+    with key_filters(spark):
+        target = _write_dates(rows, table_dir)
+    replaced = F.count(F.when(F.col("outcome") == REPLACED, 1))
+    written = spark.read.schema(STORED).parquet(target)
+    changed = written.groupBy(_pickup_date().alias("day")).agg(F.count(F.lit(1)), replaced).collect()
+    if not changed:
+        return
+    for day, n_rows, n_replaced in changed:
+        old = dates.get(day) or Row(day, [], 0, 0)
+        dates[day] = Row(day, [*old[1], f"{target}/pickup_date={day}"], old[2] + n_rows - n_replaced, old[3] + n_replaced)
+    worn = [dates[day] for day, *_ in changed if dates[day][3] > REWRITE_SHARE * dates[day][2]]
+    if worn:
         # Rebalancing gives a large date several files and small ones one each.
-        (unchanged.unionByName(accepted.select(*STORED.names)).withColumn("pickup_date", _pickup_date())
-         .hint("rebalance", "pickup_date").write.partitionBy("pickup_date").parquet(target))
-    finally:
-        accepted.unpersist()
-    for day in changed:
-        folder = f"{target}/pickup_date={day}"
-        # A date whose trips all moved away has no folder any more.
-        if paths.exists(spark, folder):
-            folders[day] = folder
-        else:
-            folders.pop(day, None)
+        target = _write_dates(_current(_stored(spark, worn)).withColumn("day", _pickup_date())
+                              .hint("rebalance", "day").drop("day"), table_dir)
+        for day, _, n_stored, n_replaced in worn:
+            dates[day] = Row(day, [f"{target}/pickup_date={day}"], n_stored - n_replaced, 0)
+            # A date whose trips all moved away has no folder any more.
+            if n_stored == n_replaced:
+                del dates[day]
     newest = snapshots.latest_number(spark, f"{table_dir}/dates")
-    named = spark.createDataFrame(sorted(folders.items()), "pickup_date date, folder string").coalesce(1)
-    snapshots.write_snapshot(named, f"{table_dir}/dates", 0 if newest is None else newest + 1)
+    snapshots.write_snapshot(spark.createDataFrame(sorted(dates.values()), DATES).coalesce(1),
+                             f"{table_dir}/dates", 0 if newest is None else newest + 1)
 
 
 def publish_current_trips(spark: SparkSession, tables_dir: str,
@@ -98,12 +126,8 @@ def publish_current_trips(spark: SparkSession, tables_dir: str,
     table_dir = table_dir or session.new_run_dir(spark, "publish_current_trips")
     feed = common.trips(spark, tables_dir)
     lookup = broadcast_if_small(wx.weather_lookup(common.weather(spark, tables_dir)))
-    days = feed.select(F.to_date("uploaded_at").alias("day")).distinct().orderBy("day").collect()
-    for (day,) in days:
-        # A range of upload times, so the scan skips the feed's other parts.
-        start, end = (F.lit(str(d)).cast("timestamp_ntz") for d in (day, day + timedelta(days=1)))
-        apply_delivery(spark, table_dir,
-                       feed.filter((F.col("uploaded_at") >= start) & (F.col("uploaded_at") < end)), lookup)
+    for delivery in common.deliveries(feed, table_dir):
+        apply_delivery(spark, table_dir, delivery, lookup)
     return read_current(spark, table_dir)
 
 
