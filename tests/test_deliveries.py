@@ -38,6 +38,14 @@ def test_profiles_equal_a_recount_after_every_delivery(spark, scratch):
     assert [r["count"] for r in stored.groupBy("v").count().orderBy("v").collect()] == [12, 3, 1]
 
 
+def test_a_delivery_reads_only_its_own_upload_date(spark, scratch):
+    at = [dt.datetime(2025, 6, d, h) for d, h in ((3, 0), (1, 23), (2, 5), (2, 9))]
+    feed = trips_df(spark, [trip(id=f"t{i}", uploaded_at=t) for i, t in enumerate(at)])
+    seen = [(sorted(r.id for r in d.collect()), {f.split("upload_date=")[1][:10] for f in d.inputFiles()})
+            for d in common.deliveries(feed, scratch)]
+    assert seen == [(["t1"], {"2025-06-01"}), (["t2", "t3"], {"2025-06-02"}), (["t0"], {"2025-06-03"})]
+
+
 def test_an_upsert_rewrites_only_the_bucket_of_its_id(spark, scratch):
     rows = [trip(id=f"t{i}") for i in range(200)]
     snapshots.merge_into_latest(spark, scratch, trips_df(spark, rows))

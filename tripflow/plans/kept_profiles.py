@@ -14,12 +14,11 @@ stopped half-way is as if it had never been applied.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from tripflow import session
 from tripflow.operators import clean, profiles, versions
+from tripflow.operators.joins import key_filters
 from tripflow.plans import common
 from tripflow.streaming import snapshots
 
@@ -61,14 +60,15 @@ def apply_delivery(spark: SparkSession, table_dir: str, delivery: DataFrame, n_b
         hit = [r.bucket for r in delivery.select(_bucket(n_buckets)).distinct().collect()]
         stored = spark.read.schema(STORED).parquet(f"{table_dir}/versions")
         known = (stored.filter((F.col("v") <= last) & F.col("bucket").isin(hit))
-                 .join(incoming.select("id"), "id", "left_semi").groupBy("id")
+                 .join(delivery.select("id"), "id", "left_semi").groupBy("id")
                  .agg(F.max(F.struct("uploaded_at", "hour", "log_duration")).alias("old"))
                  .select("id", F.col("old.uploaded_at").alias("known_at"), F.col("old.hour").alias("old_hour"),
                          F.col("old.log_duration").alias("old_log")))
     newer = F.col("known_at").isNull() | (F.col("uploaded_at") > F.col("known_at"))
     path = snapshots.snapshot_path(f"{table_dir}/versions", number)
-    (incoming.join(known, "id", "left").filter(newer).drop("known_at")
-     .hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path))
+    with key_filters(spark):
+        (incoming.join(known, "id", "left").filter(newer).drop("known_at")
+         .hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path))
 
     accepted = spark.read.schema(STORED).parquet(path)
 
@@ -95,12 +95,10 @@ def profiles_kept_current(spark: SparkSession, tables_dir: str, table_dir: str |
     """Apply the feed's deliveries, one upload date at a time, and return the
     duration profiles of the current trips."""
     table_dir = table_dir or session.new_run_dir(spark, "profiles_kept_current")
-    feed = common.trips(spark, tables_dir)
-    days = feed.select(F.to_date("uploaded_at").alias("day")).distinct().orderBy("day").collect()
-    for (day,) in days:
-        # A range of upload times, so the scan skips the feed's other parts.
-        start, end = (F.lit(str(d)).cast("timestamp_ntz") for d in (day, day + timedelta(days=1)))
-        apply_delivery(spark, table_dir, feed.filter((F.col("uploaded_at") >= start) & (F.col("uploaded_at") < end)))
+    feed = common.trips(spark, tables_dir).select("id", "uploaded_at", "pickup_datetime", "trip_duration",
+                                                  *clean.COORDS)
+    for delivery in common.deliveries(feed, table_dir):
+        apply_delivery(spark, table_dir, delivery)
     return read_profiles(spark, table_dir)
 
 
